@@ -48,13 +48,24 @@ def spark_rows(df: DataFrame) -> tuple[list[str], list[tuple]]:
     return df.columns, [tuple(r) for r in rows]
 
 
-def assert_same(df: DataFrame, sql: str, folder: str, digits: int = 9) -> int:
+def _close(x, y, rel: float) -> bool:
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=rel, abs_tol=rel)
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(_close(a, b, rel) for a, b in zip(x, y))
+    return x == y
+
+
+def assert_same(df: DataFrame, sql: str, folder: str, digits: int = 6, rel: float = 1e-9) -> int:
+    """Same columns and the same multiset of rows; floats equal within ``rel``."""
     s_cols, s_rows = spark_rows(df)
     d_cols, d_rows = duckdb_rows(sql, folder)
     assert [c.lower() for c in s_cols] == [c.lower() for c in d_cols], (s_cols, d_cols)
-    a = sorted((tuple(_norm(v, digits) for v in r) for r in s_rows), key=repr)
-    b = sorted((tuple(_norm(v, digits) for v in r) for r in d_rows), key=repr)
+    raw_a = [tuple(_norm(v, 15) for v in r) for r in s_rows]
+    raw_b = [tuple(_norm(v, 15) for v in r) for r in d_rows]
+    a = sorted(raw_a, key=lambda r: repr(tuple(_norm(v, digits) for v in r)))
+    b = sorted(raw_b, key=lambda r: repr(tuple(_norm(v, digits) for v in r)))
     assert len(a) == len(b), f"row counts differ: spark {len(a)} duckdb {len(b)}"
     for x, y in zip(a, b):
-        assert x == y, f"first difference: spark {x} duckdb {y}"
+        assert _close(x, y, rel), f"first difference: spark {x} duckdb {y}"
     return len(a)
