@@ -138,7 +138,9 @@ def approx_similar_products(
     sub = F.pmod(F.xxhash64("id"), F.col("nb"))
     every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("nb") - 1))
     left = sized.withColumn("qs", sub).withColumn("cs", every).select("grp", "qs", "cs", "id", "v")
-    right = sized.withColumn("cs", sub).withColumn("qs", every).select("grp", "qs", "cs", "id", "v")
+    right = sized.withColumn("cs", sub).withColumn("qs", every).select(
+        *[F.col(c).alias(c) for c in ("grp", "qs", "cs", "id", "v")]
+    )
 
     def score(lt: pa.Table, rt: pa.Table) -> pa.Table:
         if lt.num_rows == 0 or rt.num_rows == 0:

@@ -249,6 +249,8 @@ def top_k(
     cb = c.withColumn("cb", F.pmod(F.xxhash64("cid"), F.lit(ncb))).withColumn(
         "qb", F.explode(F.sequence(F.lit(0), F.lit(nqb - 1)).cast("array<long>"))
     )
+    # Fresh column identities: both sides may come from the same table.
+    cb = cb.select(*[F.col(x).alias(x) for x in cb.columns])
 
     def score_blocks(left: pa.Table, right: pa.Table) -> pa.Table:
         if left.num_rows == 0 or right.num_rows == 0:

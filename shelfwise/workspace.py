@@ -17,14 +17,15 @@ _CONF_KEY = "spark.checkpoint.dir"
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and written tables."""
+    """The shared folder for checkpoints and written tables: the session's
+    ``spark.checkpoint.dir``, else the context's checkpoint folder; only when
+    neither is set, a fresh local folder becomes the checkpoint folder."""
     root = spark.conf.get(_CONF_KEY, None)
+    sc = spark.sparkContext
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
+        root = sc.getCheckpointDir()
     if not root:
         root = tempfile.mkdtemp(prefix="shelfwise-")
-        spark.conf.set(_CONF_KEY, root)
-    sc = spark.sparkContext
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root.rstrip("/")
