@@ -135,10 +135,10 @@ def checkout_answers(events: DataFrame, users: DataFrame, items: DataFrame, vect
     Recommendations are computed once per distinct customer and product, then
     attached to the events.
     """
-    requests = events.groupBy("event_id").agg(
-        F.min_by("contact_id", "arrival_time").alias("contact_id"),
-        F.min_by("product_id", "arrival_time").alias("product_id"),
+    first = events.groupBy("event_id").agg(
+        F.min_by(F.struct("contact_id", "product_id"), "arrival_time").alias("e")
     )
+    requests = first.select("event_id", "e.contact_id", "e.product_id")
     customers = requests.select(F.col("contact_id").cast("bigint").alias("id")).where(F.col("id").isNotNull()).distinct()
     for_customer = R.recommend(users.join(customers, "id", "left_semi"), items, k)
     for_product = SIM.similar_products(requests.select("product_id").distinct(), vectors, k)
@@ -180,8 +180,9 @@ _DOT = (
 )
 
 SERVE_CHECKOUT_BATCH_SQL = f"""
-WITH req AS (SELECT event_id, arg_min(contact_id, arrival_time) AS contact_id, arg_min(product_id, arrival_time) AS product_id
-             FROM checkout_events GROUP BY event_id),
+WITH req AS (SELECT event_id, contact_id, product_id FROM (
+               SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY arrival_time) AS copy FROM checkout_events)
+             WHERE copy = 1),
 cust AS (
   SELECT * FROM (
     SELECT u.id AS user_id, i.id AS item_id, round({_DOT}, 6) AS score,

@@ -44,13 +44,15 @@ def stream_dedupe_checkout_events(spark: SparkSession, sf_dir: str) -> DataFrame
     return CK.deduplicated_events(spark, out)
 
 
-STREAM_DEDUPE_CHECKOUT_EVENTS_SQL = """
-SELECT event_id, arg_min(event_time, arrival_time) AS event_time, min(arrival_time) AS arrival_time,
-       arg_min(shop_id, arrival_time) AS shop_id, arg_min(contact_id, arrival_time) AS contact_id,
-       arg_min(product_id, arrival_time) AS product_id, arg_min(quantity, arrival_time) AS quantity
-FROM checkout_events GROUP BY event_id
+# The earliest copy of every event, all columns taken from that copy.
+FIRST_COPIES_SQL = """
+SELECT event_id, event_time, arrival_time, shop_id, contact_id, product_id, quantity FROM (
+  SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY arrival_time) AS copy FROM checkout_events)
+WHERE copy = 1
 """
 
+STREAM_DEDUPE_CHECKOUT_EVENTS_SQL = FIRST_COPIES_SQL
+
 
 def stream_basket_assembly(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Baskets assembled from the scan feed, kept up to date per day."""
@@ -64,17 +66,11 @@ def stream_basket_assembly(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spark.read.parquet(path).select("order_id", "products", "scans", "first_scan", "last_scan")
 
 
-_DISTINCT_EVENTS_SQL = """
-SELECT event_id, arg_min(event_time, arrival_time) AS event_time, arg_min(shop_id, arrival_time) AS shop_id,
-       arg_min(contact_id, arrival_time) AS contact_id, arg_min(product_id, arrival_time) AS product_id
-FROM checkout_events GROUP BY event_id
-"""
-
 STREAM_BASKET_ASSEMBLY_SQL = f"""
 SELECT strftime(timezone('UTC', event_time)::DATE, '%Y-%m-%d') || '_' || shop_id || '_' || contact_id AS order_id,
        list(product_id ORDER BY product_id) AS products, count(*)::BIGINT AS scans,
        min(event_time) AS first_scan, max(event_time) AS last_scan
-FROM ({_DISTINCT_EVENTS_SQL}) WHERE contact_id IS NOT NULL GROUP BY 1
+FROM ({FIRST_COPIES_SQL}) WHERE contact_id IS NOT NULL GROUP BY 1
 """
 
 
@@ -93,7 +89,7 @@ def stream_customer_histories(spark: SparkSession, sf_dir: str) -> DataFrame:
 STREAM_CUSTOMER_HISTORIES_SQL = f"""
 SELECT contact_id, list(product_id ORDER BY product_id) AS products, count(*)::BIGINT AS events,
        max(event_time) AS last_event_time
-FROM ({_DISTINCT_EVENTS_SQL}) WHERE contact_id IS NOT NULL GROUP BY contact_id
+FROM ({FIRST_COPIES_SQL}) WHERE contact_id IS NOT NULL GROUP BY contact_id
 """
 
 
