@@ -59,9 +59,13 @@ def drop_sentinel_rows(sales: DataFrame) -> DataFrame:
     return sales.where(cond)
 
 
-def clean_sales(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(clean typed lines, quarantined raw lines) from receipt text lines."""
-    parsed = parse_sales(raw)
+def split_parsed(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(clean typed lines, quarantined raw lines) from the output of ``parse_sales``."""
     good = parsed.where(F.col("parsed")).select(*[F.col(f"_{c}").alias(c) for c in SALES_COLUMNS])
     bad = parsed.where(~F.col("parsed")).select(*RAW_SALES_COLUMNS)
     return drop_sentinel_rows(good), bad
+
+
+def clean_sales(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(clean typed lines, quarantined raw lines) from receipt text lines."""
+    return split_parsed(parse_sales(raw))
