@@ -193,6 +193,12 @@ def sweep(points: DataFrame, ks: list[int], *, vec: str = "vector", max_iter: in
         cached.unpersist()
 
 
+def best_cluster_counts(scores: DataFrame, n: int = 5) -> DataFrame:
+    """The n values of k with the highest silhouette, best first, smaller k on
+    ties; the first row is the chosen number of clusters."""
+    return scores.orderBy(F.desc("score"), F.asc("n_clusters")).limit(n)
+
+
 def largest_cluster(assigned: DataFrame, cluster: str = "cluster") -> DataFrame:
     """One-row DataFrame holding the cluster with most members, smaller id on ties."""
     return assigned.groupBy(cluster).count().orderBy(F.desc("count"), F.asc(cluster)).limit(1).select(cluster)

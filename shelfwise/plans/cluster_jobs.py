@@ -127,9 +127,12 @@ def train_product_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
     return train_clusters(tables.product_vectors(spark, sf_dir), job_dir(spark, sf_dir, "product_clusters"))
 
 
-def two_level_clusters(vectors: DataFrame, out_dir: str, k: int = K.K, sub_k: int = K.SUB_K) -> DataFrame:
-    """Level-1 clusters for all products, and level-2 clusters fitted on and
-    applied to the members of the largest level-1 cluster only."""
+def two_level_clusters(
+    vectors: DataFrame, out_dir: str, k: int = K.K, sub_k: int = K.SUB_K, assign_all: bool = False
+) -> DataFrame:
+    """Level-1 clusters for all products, and level-2 clusters fitted on the
+    members of the largest level-1 cluster. The level-2 model is applied to
+    those members only, or to every product with ``assign_all``."""
     spark = vectors.sparkSession
     pts = vectors.select("product_id", F.col("vector").cast("array<double>").alias("vector")).persist()
     try:
@@ -147,7 +150,7 @@ def two_level_clusters(vectors: DataFrame, out_dir: str, k: int = K.K, sub_k: in
         if k2 >= 2:
             sub = K.fit_kmeans(members, k2)
             sub.write().overwrite().save(f"{out_dir}/level2")
-            level2 = K.assign_nearest(members, K.model_centres(sub, spark)).select(
+            level2 = K.assign_nearest(pts if assign_all else members, K.model_centres(sub, spark)).select(
                 "product_id", F.col("cluster_id").alias("sub_cluster")
             )
         else:

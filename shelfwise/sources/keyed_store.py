@@ -53,6 +53,14 @@ def read_latest(spark: SparkSession, path: str, schema: str | None = None) -> Da
     return None
 
 
+def read(spark: SparkSession, path: str, fmt: str = "parquet", options: dict[str, str] | None = None) -> DataFrame | None:
+    """The keyed table as it stands: the newest snapshot on Parquet, or a
+    plain read of another keyed format through its Spark connector."""
+    if fmt != "parquet":
+        return spark.read.format(fmt).options(**(options or {})).load()
+    return read_latest(spark, path)
+
+
 def write_snapshot(df: DataFrame, path: str) -> int:
     """Write ``df`` as the next snapshot and return its number."""
     spark = df.sparkSession

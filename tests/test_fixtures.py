@@ -182,3 +182,19 @@ def test_cosine_neighbours_and_silhouette(spark):
     assert math.isclose(sil.silhouette, 0.708571, abs_tol=1e-6)
     with pytest.raises(ValueError):
         K.silhouette(points.where(F.col("cluster_id") == 0)).first()
+
+
+def test_swapped_metric_arguments(spark):
+    lists = spark.createDataFrame(
+        [(1, [1, 2, 3, 4, 5], [2, 9]), (2, [1, 2, 3, 4, 5], [5, 5, 7, 8, 9, 6, 1]), (3, [1, 2, 3, 4, 5], [8])],
+        "user_id INT, recs ARRAY<INT>, truth ARRAY<INT>",
+    )
+    row = M.ranking_metrics(lists, swap_arguments=True).first()
+    assert math.isclose(row.precision_at_5, 0.2, abs_tol=1e-6)
+    assert math.isclose(row.ndcg_at_5, 0.297436, abs_tol=1e-6)
+    assert math.isclose(row.map, 0.228571, abs_tol=1e-6)
+
+
+def test_best_cluster_counts(spark):
+    scores = spark.createDataFrame([(5, 0.2), (6, 0.3), (7, 0.3), (8, 0.1)], "n_clusters BIGINT, score DOUBLE")
+    assert [r.n_clusters for r in K.best_cluster_counts(scores, 3).collect()] == [6, 7, 5]
