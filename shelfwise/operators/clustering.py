@@ -172,23 +172,164 @@ def model_centres(model: KMeansModel, spark) -> DataFrame:
     return spark.createDataFrame(rows, "cluster_id INT, center ARRAY<DOUBLE>")
 
 
-def sweep(points: DataFrame, ks: list[int], *, vec: str = "vector", max_iter: int = MAX_ITER, seed: int = SEED, parallelism: int = 8) -> list[tuple[int, float]]:
+_PART_SCHEMA = T.StructType(
+    [
+        T.StructField("model", T.IntegerType()),
+        T.StructField("cluster", T.IntegerType()),
+        T.StructField("n", T.LongType()),
+        T.StructField("q", T.DoubleType()),
+        T.StructField("s", T.ArrayType(T.DoubleType())),
+    ]
+)
+_SUM_SCHEMA = T.StructType(
+    [
+        T.StructField("model", T.IntegerType()),
+        T.StructField("total", T.DoubleType()),
+        T.StructField("points", T.LongType()),
+    ]
+)
+
+
+def _nearest_by_expansion(x: np.ndarray, xx: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    d2 = xx[:, None] - 2.0 * (x @ centres.T) + np.einsum("ij,ij->i", centres, centres)[None, :]
+    return np.argmin(d2, axis=1)
+
+
+def silhouettes_of_models(points: DataFrame, centre_sets: list[np.ndarray], *, vec: str = "vector") -> list[float]:
+    """Mean silhouette (squared Euclidean) of the nearest-centre assignment of
+    every model in ``centre_sets``, in two passes over the points whatever
+    the number of models: one for per-cluster sums, one for the scores. The
+    centre sets are bounded by the models' k, not by the data."""
+    spark = points.sparkSession
+    ship_package(spark)
+    total_cells = sum(c.size for c in centre_sets)
+    if total_cells > MAX_CENTRE_CELLS:
+        raise ValueError("centre sets exceed the shipping bound")
+    dim = centre_sets[0].shape[1]
+    shared = spark.sparkContext.broadcast(centre_sets)
+    pts = points.select(F.col(vec).cast("array<double>").alias("v"))
+
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        models = shared.value
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            x = _as_matrix(batch.column("v"), dim)
+            xx = np.einsum("ij,ij->i", x, x)
+            for m, centres in enumerate(models):
+                k = centres.shape[0]
+                own = _nearest_by_expansion(x, xx, centres)
+                n = np.bincount(own, minlength=k)
+                q = np.bincount(own, weights=xx, minlength=k)
+                sums = np.zeros((k, dim))
+                np.add.at(sums, own, x)
+                used = np.flatnonzero(n)
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(np.full(used.size, m, dtype=np.int32)),
+                        pa.array(used.astype(np.int32)),
+                        pa.array(n[used].astype(np.int64)),
+                        pa.array(q[used]),
+                        pa.array(list(sums[used]), type=pa.list_(pa.float64())),
+                    ],
+                    names=["model", "cluster", "n", "q", "s"],
+                )
+
+    stats = (
+        pts.mapInArrow(partial_sums, _PART_SCHEMA)
+        .select("model", "cluster", "n", "q", array_to_vector("s").alias("s"))
+        .groupBy("model", "cluster")
+        .agg(F.sum("n").alias("n"), F.sum("q").alias("q"), _vector_sum("s").alias("s"))
+        .select("model", "cluster", "n", "q", vector_to_array("s").alias("s"))
+        .toArrow()
+    )
+    per_model: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]] = {}
+    model_ids = stats.column("model").to_numpy()
+    clusters = stats.column("cluster").to_numpy()
+    ns = stats.column("n").to_numpy().astype(np.float64)
+    qs = stats.column("q").to_numpy()
+    ss = _as_matrix(stats.column("s"), dim)
+    for m in range(len(centre_sets)):
+        k = centre_sets[m].shape[0]
+        rows = np.flatnonzero(model_ids == m)
+        n, q, s = np.zeros(k), np.zeros(k), np.zeros((k, dim))
+        n[clusters[rows]] = ns[rows]
+        q[clusters[rows]] = qs[rows]
+        s[clusters[rows]] = ss[rows]
+        per_model[m] = (n, q, s)
+    shared_stats = spark.sparkContext.broadcast(per_model)
+
+    def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        models = shared.value
+        stats_by_model = shared_stats.value
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            x = _as_matrix(batch.column("v"), dim)
+            xx = np.einsum("ij,ij->i", x, x)
+            rows = np.arange(x.shape[0])
+            totals, counts = [], []
+            for m, centres in enumerate(models):
+                n, q, s = stats_by_model[m]
+                own = _nearest_by_expansion(x, xx, centres)
+                total = n[None, :] * xx[:, None] - 2.0 * (x @ s.T) + q[None, :]
+                n_own = n[own]
+                a = np.maximum(np.where(n_own > 1, total[rows, own] / np.maximum(n_own - 1, 1), 0.0), 0.0)
+                with np.errstate(divide="ignore", invalid="ignore"):
+                    others = np.where(n[None, :] > 0, total / np.where(n > 0, n, 1.0)[None, :], np.inf)
+                others[rows, own] = np.inf
+                b = np.maximum(others.min(axis=1), 0.0)
+                denom = np.maximum(a, b)
+                sil = np.where((n_own > 1) & (denom > 0) & np.isfinite(b), (b - a) / np.where(denom > 0, denom, 1.0), 0.0)
+                totals.append(float(sil.sum()))
+                counts.append(x.shape[0])
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(np.arange(len(models), dtype=np.int32)),
+                    pa.array(totals),
+                    pa.array(np.array(counts, dtype=np.int64)),
+                ],
+                names=["model", "total", "points"],
+            )
+
+    summed = (
+        pts.mapInArrow(scores, _SUM_SCHEMA)
+        .groupBy("model")
+        .agg((F.sum("total") / F.sum("points")).alias("silhouette"))
+        .collect()
+    )
+    by_model = {r["model"]: float(r["silhouette"]) for r in summed}
+    return [by_model[m] for m in range(len(centre_sets))]
+
+
+def sweep(
+    points: DataFrame,
+    ks: list[int],
+    *,
+    vec: str = "vector",
+    max_iter: int = MAX_ITER,
+    seed: int = SEED,
+    parallelism: int | None = None,
+) -> list[tuple[int, float]]:
     """(k, silhouette of the fitted model's nearest-centre assignment) for every k.
 
     The vectors are persisted once for all fits; fits run concurrently, each
-    as its own set of Spark jobs, as MLlib's tuning utilities do.
+    as its own set of Spark jobs, as MLlib's tuning utilities do; all models
+    are then scored together in two passes over the vectors.
     """
-    cached = points.select(F.col("product_id"), F.col(vec).cast("array<double>").alias("vector")).persist()
+    if parallelism is None:
+        # Small fits are bound by job latency, so run more of them than cores.
+        parallelism = min(32, max(4, 2 * points.sparkSession.sparkContext.defaultParallelism))
+    cached = points.select(F.col(vec).cast("array<double>").alias("vector")).persist()
     try:
-        def one(k: int) -> tuple[int, float]:
+        def centres_of(k: int) -> np.ndarray:
             model = fit_kmeans(cached, k, max_iter=max_iter, seed=seed)
-            centres = model_centres(model, cached.sparkSession)
-            assigned = assign_nearest(cached, centres).join(cached, "product_id")
-            row = silhouette(assigned).first()
-            return k, float(row["silhouette"])
+            return np.array([np.asarray(c, dtype=np.float64) for c in model.clusterCenters()])
 
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            return list(pool.map(one, ks))
+            centre_sets = list(pool.map(centres_of, ks))
+        scores = silhouettes_of_models(cached, centre_sets) if ks else []
+        return list(zip(ks, scores))
     finally:
         cached.unpersist()
 
