@@ -170,7 +170,7 @@ def train_sub_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
 def sweep_cluster_counts(spark: SparkSession, sf_dir: str, k_from: int = 5, k_to: int = 199) -> DataFrame:
     """Silhouette of K-means for every k in [k_from, k_to] below the number of
     distinct vectors; ``chosen`` marks the best (smallest k on ties)."""
-    vectors = tables.product_vectors(spark, sf_dir)
+    vectors = tables.word_vectors(spark, sf_dir).select(F.col("vector").cast("array<double>").alias("vector"))
     distinct = vectors.select("vector").distinct().count()
     ks = [k for k in range(k_from, k_to + 1) if k < distinct]
     scores = K.sweep(vectors, ks) if ks else []

@@ -3,7 +3,8 @@
 The root is the cluster's shared checkpoint folder, read from the session
 (``spark.checkpoint.dir``). Only when the session names none, as in a local
 run, a fresh folder is made for it. Every job writes below
-``<root>/shelfwise/<dataset>/<job>`` so reruns replace their own output.
+``<root>/shelfwise/<layout version>/<dataset>/<job>`` so reruns replace
+their own output.
 """
 
 from __future__ import annotations
@@ -31,35 +32,62 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+# Bumped whenever the layout of written tables or stream progress changes, so
+# a job never resumes from progress written by an incompatible layout.
+LAYOUT_VERSION = "v1"
+
+
 def job_dir(spark: SparkSession, dataset: str, job: str) -> str:
     """Output folder of one job over one dataset folder."""
     tag = os.path.basename(dataset.rstrip("/")) or "data"
-    return f"{shared_root(spark)}/shelfwise/{tag}/{job}"
+    return f"{shared_root(spark)}/shelfwise/{LAYOUT_VERSION}/{tag}/{job}"
 
 
 _SHIPPED: set[str] = set()
 
 
+def _package_archive() -> tuple[bytes, str]:
+    """This package as zip bytes, and a short digest of its content."""
+    import hashlib
+    import io
+    import zipfile
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    base = os.path.dirname(package_dir)
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, dirs, files in os.walk(package_dir):
+            dirs[:] = sorted(d for d in dirs if d != "__pycache__")
+            for name in sorted(files):
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, base))
+    data = buf.getvalue()
+    return data, hashlib.sha1(data).hexdigest()[:12]
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in executor Python workers.
 
-    Operators that run NumPy inside tasks refer to functions of this package;
-    the archive is added once per Spark application with ``addPyFile``, the
-    same way a job ships its code to a cluster.
+    Operators that run NumPy inside tasks refer to functions of this package.
+    Once per Spark application the package is zipped into the shared folder
+    (through Hadoop's file system API, so any cluster file system works) and
+    added with ``addPyFile``, the way a job ships its code to a cluster.
     """
     sc = spark.sparkContext
     app = sc.applicationId
     if app in _SHIPPED:
         return
-    import shutil
-
-    package_dir = os.path.dirname(os.path.abspath(__file__))
-    staging = tempfile.mkdtemp(prefix="shelfwise-code-")
-    archive = shutil.make_archive(
-        os.path.join(staging, "shelfwise"),
-        "zip",
-        root_dir=os.path.dirname(package_dir),
-        base_dir=os.path.basename(package_dir),
-    )
-    sc.addPyFile(archive)
+    data, digest = _package_archive()
+    target = f"{shared_root(spark)}/shelfwise/_code/{digest}/shelfwise.zip"
+    jvm = sc._jvm
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    fs = path.getFileSystem(sc._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        out = fs.create(path, True)
+        try:
+            out.write(bytearray(data))
+        finally:
+            out.close()
+    sc.addPyFile(target)
     _SHIPPED.add(app)

@@ -198,3 +198,18 @@ def test_swapped_metric_arguments(spark):
 def test_best_cluster_counts(spark):
     scores = spark.createDataFrame([(5, 0.2), (6, 0.3), (7, 0.3), (8, 0.1)], "n_clusters BIGINT, score DOUBLE")
     assert [r.n_clusters for r in K.best_cluster_counts(scores, 3).collect()] == [6, 7, 5]
+
+
+def test_csv_export_round_trip(spark, odd):
+    import tempfile
+
+    from shelfwise.plans.catalog_jobs import ingest_sales, read_sales_csv
+    from shelfwise.sources.tables import pos_lines
+
+    folder = tempfile.mkdtemp(prefix="csv-")
+    raw = pos_lines(spark, odd)
+    raw.write.mode("overwrite").csv(f"{folder}/export", header=True, emptyValue="")
+    from_csv = ingest_sales(read_sales_csv(spark, f"{folder}/export"), f"{folder}/from_csv")
+    from_parquet = ingest_sales(raw, f"{folder}/from_parquet")
+    assert from_csv.exceptAll(from_parquet).count() == 0
+    assert from_parquet.exceptAll(from_csv).count() == 0
