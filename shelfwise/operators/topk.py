@@ -132,11 +132,21 @@ def _score_block(
         # Rows whose k-th score is shared by candidates outside the partition
         # need the exact id tie-break over every tied candidate.
         tied = (scores >= kth[:, None]).sum(axis=1) > kk
-        for r in range(rows.size):
-            if tied[r]:
-                cand = np.flatnonzero(scores[r] >= kth[r])
-            else:
-                cand = part[r]
+        plain = np.flatnonzero(~tied)
+        if plain.size:
+            p_idx = part[plain]
+            p_s = part_scores[plain]
+            order = np.lexsort((cands.ids[p_idx], -p_s), axis=1)
+            chosen = np.take_along_axis(p_idx, order, axis=1)
+            s = np.take_along_axis(p_s, order, axis=1)
+            keep = np.isfinite(s)
+            ranks = np.cumsum(keep, axis=1)
+            out_q.append(np.repeat(ids[plain], keep.sum(axis=1)))
+            out_r.append(ranks[keep].astype(np.int32))
+            out_c.append(cands.ids[chosen[keep]])
+            out_s.append(s[keep].astype(np.float64))
+        for r in np.flatnonzero(tied):
+            cand = np.flatnonzero(scores[r] >= kth[r])
             s = scores[r, cand]
             order = np.lexsort((cands.ids[cand], -s))[:kk]
             chosen = cand[order]
@@ -147,6 +157,9 @@ def _score_block(
             out_r.append(np.arange(1, chosen.size + 1, dtype=np.int32))
             out_c.append(cands.ids[chosen])
             out_s.append(s.astype(np.float64))
+    if not out_q:
+        empty = np.zeros(0, dtype=np.int64)
+        return empty, empty.astype(np.int32), empty, empty.astype(np.float64)
     return (
         np.concatenate(out_q),
         np.concatenate(out_r),
