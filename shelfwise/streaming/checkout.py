@@ -4,7 +4,7 @@ Scans arrive as files, in arrival order; about one in a hundred is sent
 again later with the same ``event_id``, and some arrive days late. Every job
 here first reduces a micro-batch to the earliest copy of each event, then
 removes events already recorded by earlier batches, using an event log that
-the job keeps (``batch_id=N/event_date=D`` folders). Looking up earlier
+the job keeps (``event_date=D/batch_id=N`` folders). Looking up earlier
 events reads only the log's date folders that the batch touches, because
 resent copies carry the same event time.
 
@@ -38,17 +38,35 @@ def earliest_copies(batch: DataFrame) -> DataFrame:
 
 
 class EventLog:
-    """Deduplicated scans, written per micro-batch."""
+    """Deduplicated scans, kept as ``event_date=D/batch_id=N`` folders.
+
+    Looking up earlier events lists and reads only the date folders a batch
+    touches, so the cost of a micro-batch does not grow with the age of the
+    stream. Writing replaces exactly the batch's own folders.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
 
+    def _date_paths(self, dates: list) -> list[str]:
+        fs, _, jvm = keyed_store._fs(self.spark, self.path)
+        paths = []
+        for d in sorted(set(dates)):
+            p = f"{self.path}/event_date={d}"
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(p)):
+                paths.append(p)
+        return paths
+
     def earlier(self, batch_id: int, dates: list) -> DataFrame | None:
-        if not keyed_store.exists(self.spark, self.path) or not dates:
+        """Logged events of the given dates written by batches before ``batch_id``."""
+        if not dates or not keyed_store.exists(self.spark, self.path):
+            return None
+        paths = self._date_paths(dates)
+        if not paths:
             return None
-        log = self.spark.read.parquet(self.path)
-        return log.where((F.col("batch_id") < batch_id) & F.col("event_date").isin(dates))
+        log = self.spark.read.option("basePath", self.path).parquet(*paths)
+        return log.where(F.col("batch_id") < batch_id)
 
     def new_events(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Earliest copies of this batch's events that no earlier batch recorded."""
@@ -60,7 +78,13 @@ class EventLog:
         return first.join(prior.select("event_date", "event_id"), ["event_date", "event_id"], "left_anti")
 
     def write(self, events: DataFrame, batch_id: int) -> None:
-        events.write.mode("overwrite").partitionBy("event_date").parquet(f"{self.path}/batch_id={batch_id}")
+        (
+            events.withColumn("batch_id", F.lit(batch_id))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("event_date", "batch_id")
+            .parquet(self.path)
+        )
 
     def read(self) -> DataFrame | None:
         if not keyed_store.exists(self.spark, self.path):
@@ -145,46 +169,99 @@ def basket_updater(out_dir: str) -> Callable[[DataFrame, int, EventLog], None]:
 
 # --- customer histories ---------------------------------------------------------
 
+HISTORY_BUCKETS = 256
+
+
+def _bucket_versions(spark: SparkSession, path: str) -> dict[int, list[int]]:
+    """Finished versions of every history bucket folder ``bucket=b/v=n``."""
+    fs, hpath, jvm = keyed_store._fs(spark, path)
+    found: dict[int, list[int]] = {}
+    if not fs.exists(hpath):
+        return found
+    for b_status in fs.listStatus(hpath):
+        b_name = b_status.getPath().getName()
+        if not (b_status.isDirectory() and b_name.startswith("bucket=")):
+            continue
+        bucket = int(b_name.split("=", 1)[1])
+        for v_status in fs.listStatus(b_status.getPath()):
+            v_name = v_status.getPath().getName()
+            if v_status.isDirectory() and v_name.startswith("v=") and v_name[2:].isdigit():
+                found.setdefault(bucket, []).append(int(v_name[2:]))
+    return {b: sorted(vs) for b, vs in found.items()}
 
-def history_updater(out_dir: str) -> Callable[[DataFrame, int, EventLog], None]:
+
+def _read_versions(spark: SparkSession, path: str, chosen: dict[int, int]) -> DataFrame | None:
+    if not chosen:
+        return None
+    paths = [f"{path}/bucket={b}/v={v}" for b, v in sorted(chosen.items())]
+    return spark.read.option("basePath", path).parquet(*paths).drop("v")
+
+
+def history_updater(out_dir: str, buckets: int = HISTORY_BUCKETS) -> Callable[[DataFrame, int, EventLog], None]:
     """Merge a batch's new events into the customer history table keyed on
-    contact_id. Each batch writes a complete new snapshot derived from the
-    snapshot before it, so a replayed batch rebuilds the same snapshot."""
+    contact_id.
+
+    Customers are hashed into ``buckets`` folders, and each folder keeps
+    numbered versions. Batch N rewrites only the buckets its customers fall
+    in, as version N built from each bucket's newest version before N, so a
+    replayed batch rebuilds exactly the same versions and the cost of a batch
+    follows the customers it touches rather than the whole table.
+    """
 
     def update(new: DataFrame, batch_id: int, log: EventLog) -> None:
         spark = new.sparkSession
         path = f"{out_dir}/histories"
+        bucket = F.pmod(F.xxhash64("contact_id"), F.lit(buckets)).cast("int")
         carded = new.where(F.col("contact_id").isNotNull())
         delta = carded.groupBy("contact_id").agg(
             F.collect_list("product_id").alias("new_products"),
             F.count("*").alias("new_events"),
             F.max("event_time").alias("new_last"),
-        )
-        base_versions = [v for v in keyed_store.versions(spark, path) if v < batch_id]
-        if base_versions:
-            base = spark.read.parquet(f"{path}/v={base_versions[-1]}")
-            merged = base.join(delta, "contact_id", "full_outer").select(
-                "contact_id",
-                F.array_sort(
-                    F.concat(
-                        F.coalesce("products", F.array().cast("array<int>")),
-                        F.coalesce("new_products", F.array().cast("array<int>")),
-                    )
-                ).alias("products"),
-                (F.coalesce("events", F.lit(0)) + F.coalesce("new_events", F.lit(0))).alias("events"),
-                F.greatest("last_event_time", "new_last").alias("last_event_time"),
-            )
-        else:
-            merged = delta.select(
-                "contact_id",
-                F.array_sort("new_products").alias("products"),
-                F.col("new_events").alias("events"),
-                F.col("new_last").alias("last_event_time"),
+        ).withColumn("bucket", bucket).persist()
+        try:
+            touched = sorted(r[0] for r in delta.select("bucket").distinct().collect())
+            if not touched:
+                return
+            versions = _bucket_versions(spark, path)
+            base_of = {}
+            for b in touched:
+                earlier = [v for v in versions.get(b, []) if v < batch_id]
+                if earlier:
+                    base_of[b] = earlier[-1]
+            base = _read_versions(spark, path, base_of)
+            empty = F.array().cast("array<int>")
+            if base is not None:
+                merged = base.join(delta, ["bucket", "contact_id"], "full_outer").select(
+                    "bucket",
+                    "contact_id",
+                    F.array_sort(F.concat(F.coalesce("products", empty), F.coalesce("new_products", empty))).alias("products"),
+                    (F.coalesce("events", F.lit(0)) + F.coalesce("new_events", F.lit(0))).alias("events"),
+                    F.greatest("last_event_time", "new_last").alias("last_event_time"),
+                )
+            else:
+                merged = delta.select(
+                    "bucket",
+                    "contact_id",
+                    F.array_sort("new_products").alias("products"),
+                    F.col("new_events").alias("events"),
+                    F.col("new_last").alias("last_event_time"),
+                )
+            (
+                merged.withColumn("v", F.lit(batch_id))
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("bucket", "v")
+                .parquet(path)
             )
-        merged.write.mode("overwrite").parquet(f"{path}/v={batch_id}")
+        finally:
+            delta.unpersist()
 
     return update
 
 
 def current_histories(spark: SparkSession, out_dir: str) -> DataFrame | None:
-    return keyed_store.read_latest(spark, f"{out_dir}/histories")
+    """The history table as it stands: the newest version of every bucket."""
+    path = f"{out_dir}/histories"
+    latest = {b: vs[-1] for b, vs in _bucket_versions(spark, path).items() if vs}
+    hist = _read_versions(spark, path, latest)
+    return None if hist is None else hist.drop("bucket")
