@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.functions.columns import receipt_id
+from shelfwise.functions.columns import receipt_id, utc_date
 
 
 def sorted_multiset(df: DataFrame, group_cols: list[str | Column], item: str | Column, out: str) -> DataFrame:
@@ -31,6 +31,23 @@ def sorted_multiset(df: DataFrame, group_cols: list[str | Column], item: str | C
     return nested.select(*keys, expanded.alias(out))
 
 
+BASKET_KEY = ["day", "shop_id", "contact_id"]
+
+
+def with_basket_key(sales: DataFrame, ts: str = "sale_date_date") -> DataFrame:
+    """Adds ``day`` (UTC date): with shop_id and contact_id it is the basket
+    key. Grouping on these compact columns keeps shuffles small; the text id
+    is only formatted after aggregation."""
+    return sales.withColumn("day", utc_date(ts))
+
+
+def order_id(day: str = "day") -> Column:
+    """The basket id ``yyyy-MM-dd_<shop>_<contact>`` from the basket key."""
+    return F.concat_ws(
+        "_", F.date_format(day, "yyyy-MM-dd"), F.col("shop_id").cast("string"), F.col("contact_id").cast("string")
+    )
+
+
 def with_receipt_id(sales: DataFrame, ts: str = "sale_date_date") -> DataFrame:
     return sales.withColumn("order_id", receipt_id(ts, "shop_id", "contact_id"))
 
@@ -38,9 +55,9 @@ def with_receipt_id(sales: DataFrame, ts: str = "sale_date_date") -> DataFrame:
 def build_baskets(sales: DataFrame) -> DataFrame:
     """(order_id, actual_products): product ids as text, repeats kept, in
     ascending numeric order; quantity is ignored and one-item baskets kept."""
-    keyed = with_receipt_id(sales)
-    baskets = sorted_multiset(keyed, ["order_id"], "product_id", "ids")
-    return baskets.select("order_id", F.transform("ids", lambda x: x.cast("string")).alias("actual_products"))
+    keyed = with_basket_key(sales)
+    baskets = sorted_multiset(keyed, BASKET_KEY, "product_id", "ids")
+    return baskets.select(order_id().alias("order_id"), F.transform("ids", lambda x: x.cast("string")).alias("actual_products"))
 
 
 def user_histories(sales: DataFrame, user: str = "contact_id", item: str = "product_id") -> DataFrame:
@@ -50,5 +67,5 @@ def user_histories(sales: DataFrame, user: str = "contact_id", item: str = "prod
 
 
 def basket_members(sales: DataFrame) -> DataFrame:
-    """Distinct (order_id, product_id) pairs: baskets as sets."""
-    return with_receipt_id(sales).select("order_id", "product_id").distinct()
+    """Distinct (day, shop_id, contact_id, product_id): baskets as sets."""
+    return with_basket_key(sales).select(*BASKET_KEY, "product_id").distinct()

@@ -10,7 +10,7 @@ from shelfwise.operators import catalog as C
 from shelfwise.operators import recommend as R
 from shelfwise.operators import similarity as SIM
 from shelfwise.operators import splits as S
-from shelfwise.operators.baskets import basket_members
+from shelfwise.operators.baskets import BASKET_KEY, basket_members
 from shelfwise.sources import tables
 from shelfwise.workspace import job_dir
 
@@ -91,12 +91,12 @@ def holdout_hit_rate(sales: DataFrame, vectors: DataFrame, k: int = 5) -> DataFr
     """
     usable = SIM.usable_vectors(vectors).select("product_id")
     members = basket_members(sales).join(usable, "product_id", "left_semi")
-    sizes = members.groupBy("order_id").agg(F.count("*").alias("size"))
-    kept = members.join(sizes.where(F.col("size") >= 2), "order_id").select("order_id", "product_id")
+    sizes = members.groupBy(*BASKET_KEY).agg(F.count("*").alias("size"))
+    kept = members.join(sizes.where(F.col("size") >= 2), BASKET_KEY).select(*BASKET_KEY, "product_id")
     nbrs = SIM.similar_products(kept.select("product_id").distinct(), vectors, k)
     offered = kept.join(nbrs.select(F.col("query_id").alias("product_id"), F.col("product_id").alias("nb")), "product_id")
-    others = kept.select("order_id", F.col("product_id").alias("nb"))
-    hit_pairs = offered.join(others, ["order_id", "nb"], "left_semi").select("order_id", "product_id").distinct()
+    others = kept.select(*BASKET_KEY, F.col("product_id").alias("nb"))
+    hit_pairs = offered.join(others, [*BASKET_KEY, "nb"], "left_semi").select(*BASKET_KEY, "product_id").distinct()
     trials = kept.agg(F.count("*").alias("trials"))
     hits = hit_pairs.agg(F.count("*").alias("hits"))
     return trials.join(hits, how="inner").select(
