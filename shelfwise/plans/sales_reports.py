@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.functions.columns import utc_date
 from shelfwise.operators import baskets as B
 from shelfwise.operators import catalog as C
 from shelfwise.operators import interactions as I
