@@ -56,10 +56,19 @@ def distinct_counts(df: DataFrame) -> DataFrame:
     return _stack(df.agg(*aggs), [(c, f"d{i}") for i, c in enumerate(df.columns)], "column_name", "distinct")
 
 
-def approx_distinct_counts(df: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """(column_name, estimate): HyperLogLog++ sketches of every column in one pass,
-    merged across partitions, so no value set is ever shuffled."""
-    aggs = [F.approx_count_distinct(c, rsd).alias(f"a{i}") for i, c in enumerate(df.columns)]
+def approx_distinct_counts(df: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """(column_name, estimate): one HyperLogLog sketch per column, built in a
+    single pass and merged across partitions, so no value set is shuffled.
+
+    Values are hashed to 64 bits first so every column type fits the sketch;
+    NULL stays NULL and is not counted. ``lg_config_k = 14`` gives about
+    0.8% relative standard error with a 16 KB sketch per column and task.
+    """
+    def sketch(c: str):
+        hashed = F.when(F.col(c).isNotNull(), F.xxhash64(c))
+        return F.hll_sketch_estimate(F.hll_sketch_agg(hashed, lg_config_k))
+
+    aggs = [sketch(c).alias(f"a{i}") for i, c in enumerate(df.columns)]
     return _stack(df.agg(*aggs), [(c, f"a{i}") for i, c in enumerate(df.columns)], "column_name", "estimate")
 
 
