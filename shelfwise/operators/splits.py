@@ -64,7 +64,7 @@ def with_recent_weeks_side(
 ) -> DataFrame:
     """'recent' when the ISO week number is at least (largest week number) - n.
 
-    The year is ignored, as in the original analysis: n + 1 week numbers are
+    The year is ignored on purpose (week numbers only): n + 1 week numbers are
     recent, and late-December days numbered week 1 fall in 'before'.
     """
     weeks = with_week(sales, ts)

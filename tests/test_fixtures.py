@@ -39,7 +39,7 @@ RAW = [
     ("2018-12-07", "3", "10", "101", "B", "404", "-1", "7", "1,0"),
 ]
 
-# Lines that must not parse: other date formats, NULL ids, ids like 123.0,
+# Made-up lines that must not parse: other date formats, NULL ids, ids like 123.0,
 # ids beyond 32 bits and an impossible day.
 UNPARSEABLE = [
     ("07.12.2018", "1", "10", "100", "A", "906", "205", "-1", "1"),
