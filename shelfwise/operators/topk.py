@@ -9,9 +9,10 @@ k best candidates per query.
 Two physical strategies, chosen by a size check on the candidate side:
 
 * **broadcast**: when ``candidates x dim x 8 bytes`` is at most
-  ``broadcast_limit_bytes``, the candidate matrix is shipped once to every
-  executor and the query table is scored where it lies with ``mapInArrow``;
-  queries are never shuffled.
+  ``broadcast_limit_bytes`` (128 MB by default; every Python worker of an
+  executor holds its own copy), the candidate matrix is shipped once to
+  every executor and the query table is scored where it lies with
+  ``mapInArrow``; queries are never shuffled.
 * **blocked**: otherwise both sides are hashed into blocks of about
   ``block_rows`` rows. Each query block meets each candidate block in one
   cogrouped task; every task keeps the k best per query, and a window merges
@@ -206,7 +207,7 @@ def top_k(
     exclude_self: bool = False,
     normalize: bool = False,
     digits: int | None = 6,
-    broadcast_limit_bytes: int = 256 << 20,
+    broadcast_limit_bytes: int = 128 << 20,
     block_rows: int = 8192,
 ) -> DataFrame:
     """The k best candidates of every query.
