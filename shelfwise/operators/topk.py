@@ -251,11 +251,6 @@ def top_k(
                     *_score_block(q_ids, q_mat, offs, vals, cands, k, digits, normalize, exclude_self)
                 )
 
-        # Scoring is compute-heavy: a query table read as fewer partitions
-        # than the cluster has cores (a few large files) is spread first.
-        parallelism = spark.sparkContext.defaultParallelism
-        if q.rdd.getNumPartitions() < parallelism:
-            q = q.repartition(parallelism)
         return q.mapInArrow(score_partition, RESULT_SCHEMA)
 
     # Blocked strategy: bounded tasks over (query block, candidate block).
