@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators import catalog as C
-from shelfwise.operators.cleaning import parse_sales, split_parsed
+from shelfwise.operators.cleaning import write_clean_and_quarantine
 from shelfwise.sources import keyed_store, tables
 from shelfwise.workspace import job_dir
 
@@ -19,22 +18,7 @@ def ingest_sales(raw: DataFrame, out_dir: str, partition_by_month: bool = False)
     ``<out_dir>/sales`` and the unparseable lines to ``<out_dir>/quarantine``,
     both replacing earlier runs. Returns the clean table as read back."""
     spark = raw.sparkSession
-    # Parsing is the costly step; a coarse input (a few large files) is first
-    # spread over the cluster's cores, and the parsed rows feed both outputs.
-    parallelism = spark.sparkContext.defaultParallelism
-    if raw.rdd.getNumPartitions() < parallelism:
-        raw = raw.repartition(parallelism)
-    parsed = parse_sales(raw).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        good, bad = split_parsed(parsed)
-        writer = good.write.mode("overwrite")
-        if partition_by_month:
-            good = good.withColumn("sale_month", F.date_format("sale_date_date", "yyyy-MM"))
-            writer = good.write.mode("overwrite").partitionBy("sale_month")
-        writer.parquet(f"{out_dir}/sales")
-        bad.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    finally:
-        parsed.unpersist()
+    write_clean_and_quarantine(raw, f"{out_dir}/sales", f"{out_dir}/quarantine", partition_by_month)
     back = spark.read.parquet(f"{out_dir}/sales")
     return back.drop("sale_month") if partition_by_month else back
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.operators.cleaning import clean_sales
+from shelfwise.operators.cleaning import write_clean_and_quarantine
 from shelfwise.sources.tables import RAW_SALES_SCHEMA
 from shelfwise.streaming.common import read_batches, read_stream, run_batches
 
@@ -31,13 +31,9 @@ def ingest_stream(
     stream = read_stream(spark, source, RAW_SALES_SCHEMA, fmt, max_files_per_trigger, options)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            good, bad = clean_sales(batch)
-            good.write.mode("overwrite").parquet(f"{out_dir}/sales/batch_id={batch_id}")
-            bad.write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch_id={batch_id}")
-        finally:
-            batch.unpersist()
+        write_clean_and_quarantine(
+            batch, f"{out_dir}/sales/batch_id={batch_id}", f"{out_dir}/quarantine/batch_id={batch_id}"
+        )
 
     return run_batches(stream, handle, f"{out_dir}/_checkpoint", available_now=available_now)
 
