@@ -82,21 +82,9 @@ def test_matches_sql(spark, sf001, module, name):
     assert_same(df, sql, sf001)
 
 
-# The odd copy holds NULLs, repeated rows and repeated keys.
-ODD_CASES = [
-    (sales_reports, "null_counts"),
-    (sales_reports, "user_histories"),
-    (sales_reports, "build_baskets"),
-    (sales_reports, "profile_sales"),
-    (catalog_jobs, "ingest_raw_sales"),
-    (catalog_jobs, "upsert_catalog_batch"),
-    (catalog_jobs, "lookup_product_names"),
-    (factor_jobs, "exclude_purchased_recommendations"),
-    (similarity_jobs, "similar_products_named"),
-    (basket_jobs, "copurchase_top_partners"),
-    (similarity_jobs, "serve_checkout_batch"),
-    (stream_jobs, "stream_dedupe_checkout_events"),
-]
+# The odd copy holds NULLs, repeated rows and repeated keys; every job must
+# still give exactly what its SQL states.
+ODD_CASES = CASES
 
 
 @pytest.mark.parametrize("module,name", ODD_CASES, ids=[n for _, n in ODD_CASES])
