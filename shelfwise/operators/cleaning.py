@@ -3,8 +3,8 @@
 Each text column is parsed with a strict rule. A line that does not parse is
 not guessed at: it goes to a quarantine table with its raw text, so nothing
 is lost silently. Parsed lines with a ``-1`` ("unknown") quantity, product
-or category are dropped; an unknown brand, other negatives and a missing
-quantity stay. All of it is row-local, so it runs in a single pass without a
+or category are left out of the clean table and quarantined with their
+reason; an unknown brand, other negatives and a missing quantity stay. All of it is row-local, so it runs in a single pass without a
 shuffle and gives the same result for any file split or row order.
 """
 
@@ -51,20 +51,33 @@ def parse_sales(raw: DataFrame) -> DataFrame:
     return out.withColumn("parsed", ok)
 
 
+def sentinel_free(c_prefix: str = "") -> Column:
+    """True when none of quantity, product or category is -1 (NULL-safe: a
+    missing quantity is not -1)."""
+    cond = F.lit(True)
+    for c in SENTINEL_DROP_COLUMNS:
+        cond = cond & ~F.col(f"{c_prefix}{c}").eqNullSafe(F.lit(-1))
+    return cond
+
+
 def drop_sentinel_rows(sales: DataFrame) -> DataFrame:
     """Remove lines whose quantity, product or category is -1 (NULL-safe: a
     missing quantity stays)."""
-    cond = F.lit(True)
-    for c in SENTINEL_DROP_COLUMNS:
-        cond = cond & ~F.col(c).eqNullSafe(F.lit(-1))
-    return sales.where(cond)
+    return sales.where(sentinel_free())
 
 
 def split_parsed(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(clean typed lines, quarantined raw lines) from the output of ``parse_sales``."""
-    good = parsed.where(F.col("parsed")).select(*[F.col(f"_{c}").alias(c) for c in SALES_COLUMNS])
-    bad = parsed.where(~F.col("parsed")).select(*RAW_SALES_COLUMNS)
-    return drop_sentinel_rows(good), bad
+    """(clean typed lines, quarantined raw lines) from the output of ``parse_sales``.
+
+    Every input line lands in exactly one of the two: a line that does not
+    parse is quarantined with reason 'unparseable', a parsed line with an
+    unknown (-1) quantity, product or category with reason 'unknown_value'.
+    """
+    usable = F.col("parsed") & sentinel_free("_")
+    good = parsed.where(usable).select(*[F.col(f"_{c}").alias(c) for c in SALES_COLUMNS])
+    reason = F.when(~F.col("parsed"), F.lit("unparseable")).otherwise(F.lit("unknown_value"))
+    bad = parsed.where(~usable).select(*RAW_SALES_COLUMNS, reason.alias("reason"))
+    return good, bad
 
 
 def clean_sales(raw: DataFrame) -> tuple[DataFrame, DataFrame]:

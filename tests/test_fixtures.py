@@ -66,7 +66,9 @@ def test_cleaning_keeps_first_eight_rows(clean):
     assert sum(1 for r in rows if r.brand_id == -1) == 5
     assert sorted((r.quantity is None, r.quantity) for r in rows if r.contact_id == 3) == [(False, -2.0)]
     assert any(r.quantity is None for r in rows)
-    assert bad.count() == len(UNPARSEABLE)
+    reasons = {r.reason: r["count"] for r in bad.groupBy("reason").count().collect()}
+    assert reasons == {"unparseable": len(UNPARSEABLE), "unknown_value": 4}
+    assert good.count() + bad.count() == len(RAW) + len(UNPARSEABLE)
 
 
 def test_spaces_around_ids_are_ignored(spark):

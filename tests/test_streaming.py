@@ -96,4 +96,7 @@ def test_ingest_stream_survives_restart(spark, odd):
     ingest_stream(spark, landing, out)
     assert_same(ingested_sales(spark, out), catalog_jobs.INGEST_RAW_SALES_SQL, odd)
     _, bad = clean_sales(raw)
-    assert quarantined_lines(spark, out).count() == bad.count()
+    quarantined = quarantined_lines(spark, out)
+    assert quarantined.count() == bad.count()
+    # Every input line is either a clean row or a quarantined one, once.
+    assert ingested_sales(spark, out).count() + quarantined.count() == raw.count()
