@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwise.operators import catalog as C
@@ -198,3 +198,15 @@ def save_load_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 SAVE_LOAD_CLUSTERS_SQL = "SELECT cluster_id, center, 21 AS k, 20 AS max_iter, 3::BIGINT AS seed FROM kmeans_centers"
+
+
+def best_cluster_counts(spark: SparkSession, sf_dir: str, n: int = 5) -> DataFrame:
+    """The n numbers of clusters with the highest silhouette in the sweep,
+    best first (smaller k on ties); position 1 is the chosen count."""
+    scores = sweep_cluster_counts(spark, sf_dir)
+    top = K.best_cluster_counts(scores, n)
+    return top.select(
+        F.row_number().over(Window.orderBy(F.desc("score"), F.asc("n_clusters"))).cast("int").alias("position"),
+        "n_clusters",
+        "score",
+    )

@@ -123,6 +123,15 @@ def test_sweep_marks_best(spark, sf0001):
     assert all(-1 <= r.score <= 1 for r in rows)
 
 
+def test_best_cluster_counts_follow_the_sweep(spark, sf0001):
+    sweep = cluster_jobs.sweep_cluster_counts(spark, sf0001).collect()
+    best = cluster_jobs.best_cluster_counts(spark, sf0001).collect()
+    want = sorted(sweep, key=lambda r: (-r.score, r.n_clusters))[:5]
+    assert [r.n_clusters for r in best] == [r.n_clusters for r in want]
+    assert [r.position for r in best] == list(range(1, len(want) + 1))
+    assert best[0].n_clusters == [r for r in sweep if r.chosen][0].n_clusters
+
+
 def test_sweep_recovers_planted_clusters(spark):
     # Made-up points: three well separated groups of twenty.
     rng = np.random.default_rng(1)
