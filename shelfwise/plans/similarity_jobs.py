@@ -127,13 +127,23 @@ SELECT count(*)::BIGINT AS trials, count_if(hit)::BIGINT AS hits, count_if(hit)
 """
 
 
-def checkout_answers(events: DataFrame, users: DataFrame, items: DataFrame, vectors: DataFrame, catalog: DataFrame, k: int = 3) -> DataFrame:
+def checkout_answers(
+    events: DataFrame,
+    users: DataFrame,
+    items: DataFrame,
+    vectors: DataFrame,
+    catalog: DataFrame,
+    k: int = 3,
+    neighbours: DataFrame | None = None,
+) -> DataFrame:
     """Answers for till scans: ``(event_id, source, rank, product_id, name, score)``.
 
     'customer' rows are the k best products for the scan's customer by factor
     score; 'product' rows the k most similar products to the scanned one.
     Recommendations are computed once per distinct customer and product, then
-    attached to the events.
+    attached to the events. ``neighbours`` may hold the k nearest products of
+    every product computed beforehand ``(query_id, rank, product_id,
+    similarity)``, as a stream does once for all its micro-batches.
     """
     first = events.groupBy("event_id").agg(
         F.min_by(F.struct("contact_id", "product_id"), "arrival_time").alias("e")
@@ -141,7 +151,12 @@ def checkout_answers(events: DataFrame, users: DataFrame, items: DataFrame, vect
     requests = first.select("event_id", "e.contact_id", "e.product_id")
     customers = requests.select(F.col("contact_id").cast("bigint").alias("id")).where(F.col("id").isNotNull()).distinct()
     for_customer = R.recommend(users.join(customers, "id", "left_semi"), items, k)
-    for_product = SIM.similar_products(requests.select("product_id").distinct(), vectors, k)
+    if neighbours is None:
+        for_product = SIM.similar_products(requests.select("product_id").distinct(), vectors, k)
+    else:
+        for_product = neighbours.join(
+            requests.select(F.col("product_id").alias("query_id")).distinct(), "query_id", "left_semi"
+        )
     by_customer = requests.withColumn("user_key", F.col("contact_id").cast("bigint")).join(
         for_customer.select(F.col("user_id").alias("user_key"), "rank", F.col("item_id").alias("rec"), "score"),
         "user_key",

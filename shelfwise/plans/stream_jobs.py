@@ -9,9 +9,9 @@ processes files it has not seen.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfwise.operators import catalog as C
+from shelfwise.operators import similarity as SIM
 from shelfwise.plans.catalog_jobs import INGEST_RAW_SALES_SQL
 from shelfwise.plans.similarity_jobs import SERVE_CHECKOUT_BATCH_SQL, checkout_answers
 from shelfwise.sources import keyed_store, tables
@@ -93,26 +93,50 @@ FROM ({FIRST_COPIES_SQL}) WHERE contact_id IS NOT NULL GROUP BY contact_id
 """
 
 
-def serve_checkout_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Suggestions for till scans answered as they arrive, each answer once."""
+def serve_stream(
+    spark: SparkSession,
+    source: str,
+    out_dir: str,
+    users: DataFrame,
+    items: DataFrame,
+    vectors: DataFrame,
+    catalog: DataFrame,
+    k: int = 3,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Answer the scans landing at ``source`` and append the answers, once
+    each, to ``<out_dir>/answers``; returns all answers so far."""
     ship_package(spark)
-    out = job_dir(spark, sf_dir, "serve_checkout_stream")
-    users = tables.user_factors(spark, sf_dir)
-    items = tables.item_factors(spark, sf_dir)
-    vectors = tables.product_vectors(spark, sf_dir)
-    catalog = C.dictionary_as_catalog(tables.product_dictionary(spark, sf_dir))
+    # Vectors are fixed for the life of the stream: the k nearest products of
+    # every product are computed once and stored, and each micro-batch only
+    # looks up the products it scanned.
+    SIM.all_similar_products(vectors, k).write.mode("overwrite").parquet(f"{out_dir}/product_neighbours")
+    neighbours = spark.read.parquet(f"{out_dir}/product_neighbours")
 
     def answer(new: DataFrame, batch_id: int, log: CK.EventLog) -> None:
-        answers = checkout_answers(new, users, items, vectors, catalog)
-        answers.write.mode("overwrite").parquet(f"{out}/answers/batch_id={batch_id}")
+        answers = checkout_answers(new, users, items, vectors, catalog, k, neighbours=neighbours)
+        answers.write.mode("overwrite").parquet(f"{out_dir}/answers/batch_id={batch_id}")
 
-    CK.run_checkout_stream(spark, _checkout_source(sf_dir), out, answer)
-    result = read_batches(spark, f"{out}/answers")
+    CK.run_checkout_stream(spark, source, out_dir, answer, max_files_per_trigger=max_files_per_trigger)
+    result = read_batches(spark, f"{out_dir}/answers")
     if result is None:
         return spark.createDataFrame(
             [], "event_id BIGINT, source STRING, rank INT, product_id INT, name STRING, score DOUBLE"
         )
-    return result.select("event_id", "source", "rank", "product_id", "name", F.col("score"))
+    return result.select("event_id", "source", "rank", "product_id", "name", "score")
+
+
+def serve_checkout_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Suggestions for till scans answered as they arrive, each answer once."""
+    return serve_stream(
+        spark,
+        _checkout_source(sf_dir),
+        job_dir(spark, sf_dir, "serve_checkout_stream"),
+        tables.user_factors(spark, sf_dir),
+        tables.item_factors(spark, sf_dir),
+        tables.product_vectors(spark, sf_dir),
+        C.dictionary_as_catalog(tables.product_dictionary(spark, sf_dir)),
+    )
 
 
 SERVE_CHECKOUT_STREAM_SQL = SERVE_CHECKOUT_BATCH_SQL

@@ -100,3 +100,22 @@ def test_ingest_stream_survives_restart(spark, odd):
     assert quarantined.count() == bad.count()
     # Every input line is either a clean row or a quarantined one, once.
     assert ingested_sales(spark, out).count() + quarantined.count() == raw.count()
+
+
+def test_serving_stream_survives_restart(spark, sf001):
+    from shelfwise.operators import catalog as C
+
+    root = tempfile.mkdtemp(prefix="stream-")
+    staged = _land(tables.checkout_events(spark, sf001), root, 2, "arrival_time")
+    landing, out = f"{root}/landing", f"{root}/out"
+    lookups = (
+        tables.user_factors(spark, sf001),
+        tables.item_factors(spark, sf001),
+        tables.product_vectors(spark, sf001),
+        C.dictionary_as_catalog(tables.product_dictionary(spark, sf001)),
+    )
+    _move_in(spark, staged[0], landing, "a")
+    stream_jobs.serve_stream(spark, landing, out, *lookups)
+    _move_in(spark, staged[1], landing, "b")
+    answers = stream_jobs.serve_stream(spark, landing, out, *lookups)
+    assert_same(answers, stream_jobs.SERVE_CHECKOUT_STREAM_SQL, sf001)
