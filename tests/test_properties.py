@@ -40,3 +40,12 @@ def test_lists_ignore_partitioning(spark, odd):
     a = sorted(tuple(r) for r in build_baskets(facts).collect())
     b = sorted(tuple(r) for r in build_baskets(facts.repartition(13, "product_id")).collect())
     assert a == b
+
+
+def test_command_line_lists_every_job():
+    from shelfwise.__main__ import discover_jobs
+
+    jobs = discover_jobs()
+    for name in ("ingest_raw_sales", "recommend_top3_named", "serve_checkout_stream", "similar_products_approx"):
+        assert name in jobs
+    assert all(not n.startswith("_") for n in jobs)
