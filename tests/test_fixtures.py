@@ -215,3 +215,13 @@ def test_csv_export_round_trip(spark, odd):
     from_parquet = ingest_sales(raw, f"{folder}/from_parquet")
     assert from_csv.exceptAll(from_parquet).count() == 0
     assert from_parquet.exceptAll(from_csv).count() == 0
+
+
+def test_keyed_store_reads_newest_snapshot(spark):
+    path = f"{shared_root(spark)}/test-store-{id(spark)}-read"
+    assert keyed_store.read(spark, path) is None
+    first = spark.createDataFrame([(1, "a"), (2, "b")], "product_id INT, name STRING")
+    keyed_store.upsert(spark, path, first, "product_id")
+    keyed_store.upsert(spark, path, spark.createDataFrame([(2, None)], "product_id INT, name STRING"), "product_id")
+    assert sorted(tuple(r) for r in keyed_store.read(spark, path).collect()) == [(1, "a"), (2, None)]
+    assert keyed_store.versions(spark, path) == [0, 1]

@@ -142,3 +142,11 @@ def test_sweep_recovers_planted_clusters(spark):
     points = spark.createDataFrame(rows, "product_id INT, vector ARRAY<DOUBLE>")
     scores = dict(K.sweep(points, [2, 3, 4, 5]))
     assert max(scores, key=scores.get) == 3
+
+
+def test_sub_clusters_can_cover_every_product(spark, sf001):
+    import tempfile
+
+    out = tempfile.mkdtemp(prefix="clusters-")
+    rows = cluster_jobs.two_level_clusters(tables.product_vectors(spark, sf001), out, assign_all=True).collect()
+    assert all(r.sub_cluster is not None and 0 <= r.sub_cluster < 8 for r in rows)
