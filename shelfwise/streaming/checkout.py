@@ -169,7 +169,9 @@ def basket_updater(out_dir: str) -> Callable[[DataFrame, int, EventLog], None]:
 
 # --- customer histories ---------------------------------------------------------
 
-HISTORY_BUCKETS = 256
+# Hash buckets of the customer history table. A table keeps its bucket count
+# for life; larger tables want more buckets, so each batch rewrites less.
+HISTORY_BUCKETS = 64
 
 
 def _bucket_versions(spark: SparkSession, path: str) -> dict[int, list[int]]:
