@@ -48,6 +48,18 @@ def order_id(day: str = "day") -> Column:
     )
 
 
+def to_basket_lines(sales: DataFrame, ts: str = "sale_date_date") -> DataFrame:
+    """Sales lines reduced to what baskets need: the UTC day as a date, shop,
+    customer, and the product id as a text token (quantity is not used)."""
+    return sales.select(
+        utc_date(ts).alias("day"),
+        "shop_id",
+        "contact_id",
+        F.col("product_id"),
+        F.col("product_id").cast("string").alias("token"),
+    )
+
+
 def with_receipt_id(sales: DataFrame, ts: str = "sale_date_date") -> DataFrame:
     return sales.withColumn("order_id", receipt_id(ts, "shop_id", "contact_id"))
 

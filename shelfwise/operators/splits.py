@@ -74,6 +74,17 @@ def with_recent_weeks_side(
     )
 
 
+def split_recent_weeks(
+    sales: DataFrame, n: int = RECENT_WEEKS, ts: str = "sale_date_date"
+) -> tuple[DataFrame, DataFrame]:
+    """(before, recent): the lines before the last n + 1 week numbers and the
+    lines within them, by the week-number rule of ``with_recent_weeks_side``."""
+    sided = with_recent_weeks_side(sales, n, ts)
+    before = sided.where(F.col("side") == "before").drop("side")
+    recent = sided.where(F.col("side") == "recent").drop("side")
+    return before, recent
+
+
 def recent_weeks(sales: DataFrame, n: int = RECENT_WEEKS, ts: str = "sale_date_date") -> DataFrame:
     """Only the lines of the recent weeks (week-number rule)."""
     return with_recent_weeks_side(sales, n, ts).where(F.col("side") == "recent").drop("side")

@@ -225,3 +225,14 @@ def test_keyed_store_reads_newest_snapshot(spark):
     keyed_store.upsert(spark, path, spark.createDataFrame([(2, None)], "product_id INT, name STRING"), "product_id")
     assert sorted(tuple(r) for r in keyed_store.read(spark, path).collect()) == [(1, "a"), (2, None)]
     assert keyed_store.versions(spark, path) == [0, 1]
+
+
+def test_recent_split_pair_and_basket_lines(clean):
+    from shelfwise.operators.baskets import to_basket_lines
+    from shelfwise.operators.splits import split_recent_weeks
+
+    before, recent = split_recent_weeks(clean[0])
+    assert (before.count(), recent.count()) == (2, 6)
+    lines = to_basket_lines(clean[0])
+    assert lines.columns == ["day", "shop_id", "contact_id", "product_id", "token"]
+    assert sorted({r.token for r in lines.collect()}) == ["100", "101", "102"]
