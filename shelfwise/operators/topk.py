@@ -223,24 +223,28 @@ def top_k(
     q = queries.select(*q_cols)
     c = candidates.select(F.col(cand_id).cast("long").alias("cid"), F.col(cand_vec).alias("vec"))
 
-    stats = c.agg(
-        F.count("*").alias("n"), F.min(F.size("vec")).alias("dmin"), F.max(F.size("vec")).alias("dmax")
-    ).first()
-    n_c, dim = int(stats["n"]), int(stats["dmax"] or 0)
-    if n_c and stats["dmin"] != dim:
-        raise ValueError("candidate vectors differ in length")
     has_excl = exclude is not None
     spark = queries.sparkSession
-
-    if n_c * max(dim, 1) * 8 <= broadcast_limit_bytes:
-        table = c.toArrow()
-        ids = table.column("cid").to_numpy().astype(np.int64) if n_c else np.zeros(0, np.int64)
-        shared = spark.sparkContext.broadcast(
-            _Candidates(ids, _as_matrix(table.column("vec"), dim), normalize)
-        )
+    # One row tells the vector length; then at most the broadcast bound (plus
+    # one row) is collected: if that much fits, it is the broadcast itself.
+    first = c.select(F.size("vec").alias("d")).first()
+    dim = int(first["d"]) if first is not None else 0
+    max_rows = broadcast_limit_bytes // (max(dim, 1) * 8)
+    sample = c.limit(max_rows + 1).toArrow() if first is not None else None
+    fits = first is None or sample.num_rows <= max_rows
+
+    if fits:
+        if first is None:
+            ids, mat = np.zeros(0, np.int64), np.zeros((0, 0))
+        else:
+            ids = sample.column("cid").to_numpy().astype(np.int64)
+            mat = _as_matrix(sample.column("vec"), dim)
+        shared = spark.sparkContext.broadcast(_Candidates(ids, mat, normalize))
 
         def score_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             cands = shared.value
+            if cands.ids.size == 0:
+                return
             for batch in batches:
                 if batch.num_rows == 0:
                     continue
@@ -254,6 +258,7 @@ def top_k(
         return q.mapInArrow(score_partition, RESULT_SCHEMA)
 
     # Blocked strategy: bounded tasks over (query block, candidate block).
+    n_c = c.count()
     n_q = q.count()
     nqb = max(1, math.ceil(n_q / block_rows))
     ncb = max(1, math.ceil(n_c / block_rows))

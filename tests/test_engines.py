@@ -90,3 +90,9 @@ def test_approx_distinct_within_bound(spark, sf001, odd):
         assert exact.keys() == approx.keys()
         for c, n in exact.items():
             assert abs(approx[c] - n) <= 0.05 * n + 1, c
+
+
+def test_no_candidates_give_no_rows(spark, sf001):
+    users = tables.user_factors(spark, sf001)
+    none = tables.item_factors(spark, sf001).where(F.lit(False))
+    assert R.recommend(users, none, 3).count() == 0
