@@ -14,7 +14,7 @@ from shelfwise.operators import catalog as C
 from shelfwise.operators import similarity as SIM
 from shelfwise.plans.catalog_jobs import INGEST_RAW_SALES_SQL
 from shelfwise.plans.similarity_jobs import SERVE_CHECKOUT_BATCH_SQL, checkout_answers
-from shelfwise.sources import keyed_store, tables
+from shelfwise.sources import tables
 from shelfwise.sources.tables import SALES_SCHEMA, table_path
 from shelfwise.streaming import checkout as CK
 from shelfwise.streaming.common import read_batches
@@ -58,12 +58,12 @@ def stream_basket_assembly(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Baskets assembled from the scan feed, kept up to date per day."""
     out = job_dir(spark, sf_dir, "stream_basket_assembly")
     CK.run_checkout_stream(spark, _checkout_source(sf_dir), out, CK.basket_updater(out))
-    path = f"{out}/baskets"
-    if not keyed_store.exists(spark, path):
+    baskets = CK.current_baskets(spark, out)
+    if baskets is None:
         return spark.createDataFrame(
             [], "order_id STRING, products ARRAY<INT>, scans BIGINT, first_scan TIMESTAMP, last_scan TIMESTAMP"
         )
-    return spark.read.parquet(path).select("order_id", "products", "scans", "first_scan", "last_scan")
+    return baskets
 
 
 STREAM_BASKET_ASSEMBLY_SQL = f"""

@@ -132,11 +132,17 @@ def deduplicated_events(spark: SparkSession, out_dir: str) -> DataFrame | None:
 # --- baskets ------------------------------------------------------------------
 
 
+BASKET_BUCKETS = 64
+
+
 def basket_rows(events: DataFrame) -> DataFrame:
-    """Baskets of carded customers from deduplicated events."""
+    """Baskets of carded customers from deduplicated events, with the columns
+    that place them in the basket table (day and customer bucket)."""
     carded = events.where(F.col("contact_id").isNotNull())
-    keyed = carded.withColumn("order_id", receipt_id("event_time", "shop_id", "contact_id"))
-    return keyed.groupBy("event_date", "order_id").agg(
+    keyed = carded.withColumn("order_id", receipt_id("event_time", "shop_id", "contact_id")).withColumn(
+        "cb", F.pmod(F.xxhash64("contact_id"), F.lit(BASKET_BUCKETS)).cast("int")
+    )
+    return keyed.groupBy("event_date", "cb", "order_id").agg(
         F.array_sort(F.collect_list("product_id")).alias("products"),
         F.count("*").alias("scans"),
         F.min("event_time").alias("first_scan"),
@@ -144,29 +150,108 @@ def basket_rows(events: DataFrame) -> DataFrame:
     )
 
 
+def _basket_versions(spark: SparkSession, path: str, dates: list | None = None) -> dict[tuple, list[int]]:
+    """Versions of every ``event_date=D/cb=b`` folder (only the given days, if any)."""
+    fs, hpath, jvm = keyed_store._fs(spark, path)
+    found: dict[tuple, list[int]] = {}
+    if not fs.exists(hpath):
+        return found
+    if dates is None:
+        day_dirs = [st.getPath() for st in fs.listStatus(hpath) if st.getPath().getName().startswith("event_date=")]
+    else:
+        day_dirs = [jvm.org.apache.hadoop.fs.Path(f"{path}/event_date={d}") for d in sorted(set(dates))]
+        day_dirs = [p for p in day_dirs if fs.exists(p)]
+    for day in day_dirs:
+        d = day.getName().split("=", 1)[1]
+        for b_status in fs.listStatus(day):
+            b_name = b_status.getPath().getName()
+            if not (b_status.isDirectory() and b_name.startswith("cb=")):
+                continue
+            b = int(b_name.split("=", 1)[1])
+            for v_status in fs.listStatus(b_status.getPath()):
+                v_name = v_status.getPath().getName()
+                if v_status.isDirectory() and v_name.startswith("v=") and v_name[2:].isdigit():
+                    found.setdefault((d, b), []).append(int(v_name[2:]))
+    return {k: sorted(vs) for k, vs in found.items()}
+
+
+def _read_basket_versions(spark: SparkSession, path: str, chosen: dict[tuple, int]) -> DataFrame | None:
+    if not chosen:
+        return None
+    paths = [f"{path}/event_date={d}/cb={b}/v={v}" for (d, b), v in sorted(chosen.items())]
+    return spark.read.option("basePath", path).parquet(*paths).drop("v")
+
+
 def basket_updater(out_dir: str) -> Callable[[DataFrame, int, EventLog], None]:
-    """Rebuild the baskets of the days a batch touches from the event log and
-    replace exactly those day folders of the basket table."""
+    """Merge a batch's new events into the basket table.
+
+    Baskets sit in ``event_date=D/cb=b`` partitions (day and customer hash
+    bucket), each with numbered versions. Batch N aggregates only its new
+    events, reads the newest version before N of just the partitions they
+    touch, merges, and writes those partitions as version N. A replayed batch
+    rebuilds the same versions, and a batch costs the baskets of the
+    partitions it touches, not every event of the days it touches.
+    """
 
     def update(new: DataFrame, batch_id: int, log: EventLog) -> None:
-        dates = [r[0] for r in new.select("event_date").distinct().collect()]
-        if not dates:
-            return
-        earlier = log.earlier(batch_id, dates)
-        current = new.select(*EVENT_COLUMNS, "event_date")
-        if earlier is not None:
-            current = current.unionByName(earlier.select(*EVENT_COLUMNS, "event_date"))
-        (
-            basket_rows(current)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("event_date")
-            .parquet(f"{out_dir}/baskets")
-        )
+        spark = new.sparkSession
+        path = f"{out_dir}/baskets"
+        delta = basket_rows(new).withColumn("event_date", F.col("event_date").cast("string")).persist()
+        try:
+            touched = sorted({(r[0], r[1]) for r in delta.select("event_date", "cb").distinct().collect()})
+            if not touched:
+                return
+            versions = _basket_versions(spark, path, [d for d, _ in touched])
+            base_of = {}
+            for key in touched:
+                earlier = [v for v in versions.get(key, []) if v < batch_id]
+                if earlier:
+                    base_of[key] = earlier[-1]
+            base = _read_basket_versions(spark, path, base_of)
+            renamed = delta.select(
+                "event_date", "cb", "order_id",
+                F.col("products").alias("new_products"),
+                F.col("scans").alias("new_scans"),
+                F.col("first_scan").alias("new_first"),
+                F.col("last_scan").alias("new_last"),
+            )
+            if base is not None:
+                empty = F.array().cast("array<int>")
+                base = base.withColumn("event_date", F.col("event_date").cast("string"))
+                merged = base.join(renamed, ["event_date", "cb", "order_id"], "full_outer").select(
+                    "event_date",
+                    "cb",
+                    "order_id",
+                    F.array_sort(F.concat(F.coalesce("products", empty), F.coalesce("new_products", empty))).alias(
+                        "products"
+                    ),
+                    (F.coalesce("scans", F.lit(0)) + F.coalesce("new_scans", F.lit(0))).alias("scans"),
+                    F.least("first_scan", "new_first").alias("first_scan"),
+                    F.greatest("last_scan", "new_last").alias("last_scan"),
+                )
+            else:
+                merged = delta
+            (
+                merged.withColumn("v", F.lit(batch_id))
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("event_date", "cb", "v")
+                .parquet(path)
+            )
+        finally:
+            delta.unpersist()
 
     return update
 
 
+def current_baskets(spark: SparkSession, out_dir: str) -> DataFrame | None:
+    """The basket table as it stands: the newest version of every partition."""
+    path = f"{out_dir}/baskets"
+    latest = {k: vs[-1] for k, vs in _basket_versions(spark, path).items() if vs}
+    baskets = _read_basket_versions(spark, path, latest)
+    return None if baskets is None else baskets.select("order_id", "products", "scans", "first_scan", "last_scan")
+
+
 # --- customer histories ---------------------------------------------------------
 
 # Hash buckets of the customer history table. A table keeps its bucket count

@@ -67,7 +67,7 @@ def test_histories_and_baskets_survive_restart(spark, sf001):
         CK.run_checkout_stream(spark, landing, basket_out, CK.basket_updater(basket_out), max_files_per_trigger=1)
     hist = CK.current_histories(spark, hist_out).select("contact_id", "products", "events", "last_event_time")
     assert_same(hist, stream_jobs.STREAM_CUSTOMER_HISTORIES_SQL, sf001)
-    baskets = spark.read.parquet(f"{basket_out}/baskets").select("order_id", "products", "scans", "first_scan", "last_scan")
+    baskets = CK.current_baskets(spark, basket_out)
     assert_same(baskets, stream_jobs.STREAM_BASKET_ASSEMBLY_SQL, sf001)
 
 
