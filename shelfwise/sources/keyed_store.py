@@ -24,6 +24,16 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
 
 
+def glob_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths matching a Hadoop glob, listed by the file system in one call
+    (instead of one listing per folder level)."""
+    fs, hpath, _ = _fs(spark, pattern)
+    statuses = fs.globStatus(hpath)
+    if statuses is None:
+        return []
+    return [str(st.getPath().toString()) for st in statuses]
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     fs, hpath, _ = _fs(spark, path)
     return bool(fs.exists(hpath))

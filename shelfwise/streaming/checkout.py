@@ -132,7 +132,9 @@ def deduplicated_events(spark: SparkSession, out_dir: str) -> DataFrame | None:
 # --- baskets ------------------------------------------------------------------
 
 
-BASKET_BUCKETS = 64
+# Customer hash buckets per day of the basket table: a batch rewrites only
+# the (day, bucket) partitions it touches. A table keeps this count for life.
+BASKET_BUCKETS = 8
 
 
 def basket_rows(events: DataFrame) -> DataFrame:
@@ -152,26 +154,14 @@ def basket_rows(events: DataFrame) -> DataFrame:
 
 def _basket_versions(spark: SparkSession, path: str, dates: list | None = None) -> dict[tuple, list[int]]:
     """Versions of every ``event_date=D/cb=b`` folder (only the given days, if any)."""
-    fs, hpath, jvm = keyed_store._fs(spark, path)
+    days = "*" if dates is None else "{" + ",".join(sorted({str(d) for d in dates})) + "}"
     found: dict[tuple, list[int]] = {}
-    if not fs.exists(hpath):
-        return found
-    if dates is None:
-        day_dirs = [st.getPath() for st in fs.listStatus(hpath) if st.getPath().getName().startswith("event_date=")]
-    else:
-        day_dirs = [jvm.org.apache.hadoop.fs.Path(f"{path}/event_date={d}") for d in sorted(set(dates))]
-        day_dirs = [p for p in day_dirs if fs.exists(p)]
-    for day in day_dirs:
-        d = day.getName().split("=", 1)[1]
-        for b_status in fs.listStatus(day):
-            b_name = b_status.getPath().getName()
-            if not (b_status.isDirectory() and b_name.startswith("cb=")):
-                continue
-            b = int(b_name.split("=", 1)[1])
-            for v_status in fs.listStatus(b_status.getPath()):
-                v_name = v_status.getPath().getName()
-                if v_status.isDirectory() and v_name.startswith("v=") and v_name[2:].isdigit():
-                    found.setdefault((d, b), []).append(int(v_name[2:]))
+    for p in keyed_store.glob_paths(spark, f"{path}/event_date={days}/cb=*/v=*"):
+        parts = p.rstrip("/").split("/")
+        day = parts[-3].split("=", 1)[1]
+        bucket, version = parts[-2].split("=", 1)[1], parts[-1].split("=", 1)[1]
+        if bucket.isdigit() and version.isdigit():
+            found.setdefault((day, int(bucket)), []).append(int(version))
     return {k: sorted(vs) for k, vs in found.items()}
 
 
@@ -260,20 +250,13 @@ HISTORY_BUCKETS = 64
 
 
 def _bucket_versions(spark: SparkSession, path: str) -> dict[int, list[int]]:
-    """Finished versions of every history bucket folder ``bucket=b/v=n``."""
-    fs, hpath, jvm = keyed_store._fs(spark, path)
+    """Versions of every history bucket folder ``bucket=b/v=n``."""
     found: dict[int, list[int]] = {}
-    if not fs.exists(hpath):
-        return found
-    for b_status in fs.listStatus(hpath):
-        b_name = b_status.getPath().getName()
-        if not (b_status.isDirectory() and b_name.startswith("bucket=")):
-            continue
-        bucket = int(b_name.split("=", 1)[1])
-        for v_status in fs.listStatus(b_status.getPath()):
-            v_name = v_status.getPath().getName()
-            if v_status.isDirectory() and v_name.startswith("v=") and v_name[2:].isdigit():
-                found.setdefault(bucket, []).append(int(v_name[2:]))
+    for p in keyed_store.glob_paths(spark, f"{path}/bucket=*/v=*"):
+        parts = p.rstrip("/").split("/")
+        bucket, version = parts[-2].split("=", 1)[1], parts[-1].split("=", 1)[1]
+        if bucket.isdigit() and version.isdigit():
+            found.setdefault(int(bucket), []).append(int(version))
     return {b: sorted(vs) for b, vs in found.items()}
 
 

@@ -34,7 +34,7 @@ def shared_root(spark: SparkSession) -> str:
 
 # Bumped whenever the layout of written tables or stream progress changes, so
 # a job never resumes from progress written by an incompatible layout.
-LAYOUT_VERSION = "v5"
+LAYOUT_VERSION = "v6"
 
 
 def job_dir(spark: SparkSession, dataset: str, job: str) -> str:
