@@ -97,9 +97,9 @@ def holdout_hit_rate(sales: DataFrame, vectors: DataFrame, k: int = 5) -> DataFr
     offered = kept.join(nbrs.select(F.col("query_id").alias("product_id"), F.col("product_id").alias("nb")), "product_id")
     others = kept.select(*BASKET_KEY, F.col("product_id").alias("nb"))
     hit_pairs = offered.join(others, [*BASKET_KEY, "nb"], "left_semi").select(*BASKET_KEY, "product_id").distinct()
-    trials = kept.agg(F.count("*").alias("trials"))
-    hits = hit_pairs.agg(F.count("*").alias("hits"))
-    return trials.join(hits, how="inner").select(
+    hits = hit_pairs.agg(F.count("*")).scalar()
+    trials = kept.agg(F.count("*").alias("trials")).withColumn("hits", hits)
+    return trials.select(
         "trials", "hits", F.try_divide(F.col("hits").cast("double"), F.col("trials").cast("double")).alias("hit_rate")
     )
 
