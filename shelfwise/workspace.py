@@ -1,32 +1,46 @@
 """Where jobs keep the tables, models and stream progress they write.
 
 The root is the cluster's shared checkpoint folder, read from the session
-(``spark.checkpoint.dir``). Only when the session names none, as in a local
-run, a fresh folder is made for it. Every job writes below
+(``spark.checkpoint.dir``), or the folder named by ``shelfwise.output.dir``.
+Only a session on a ``local`` master may do without: it gets a fresh folder,
+kept for as long as the application runs. Every job writes below
 ``<root>/shelfwise/<layout version>/<dataset>/<job>`` so reruns replace
 their own output.
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-_CONF_KEY = "spark.checkpoint.dir"
+_CHECKPOINT_CONF = "spark.checkpoint.dir"
+_OUTPUT_CONF = "shelfwise.output.dir"
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and written tables: the session's
-    ``spark.checkpoint.dir``, else the context's checkpoint folder; only when
-    neither is set, a fresh local folder becomes the checkpoint folder."""
-    root = spark.conf.get(_CONF_KEY, None)
+    """The shared folder for checkpoints and written tables.
+
+    In this order: the session's ``spark.checkpoint.dir``, its
+    ``shelfwise.output.dir``, the folder given to ``setCheckpointDir`` (without
+    the per-session id that Spark appends), and on a local master a new folder,
+    remembered in the session. A cluster with none of these gets an error,
+    since a machine-local folder would be invisible to the other machines.
+    """
     sc = spark.sparkContext
+    root = spark.conf.get(_CHECKPOINT_CONF, None) or spark.conf.get(_OUTPUT_CONF, None)
+    if not root and sc.getCheckpointDir():
+        root = sc.getCheckpointDir().rstrip("/").rpartition("/")[0]
     if not root:
-        root = sc.getCheckpointDir()
-    if not root:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError(
+                f"set {_CHECKPOINT_CONF} or {_OUTPUT_CONF} to a folder that all machines of the cluster share"
+            )
         root = tempfile.mkdtemp(prefix="shelfwise-")
+        spark.conf.set(_OUTPUT_CONF, root)
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root.rstrip("/")
@@ -34,13 +48,37 @@ def shared_root(spark: SparkSession) -> str:
 
 # Bumped whenever the layout of written tables or stream progress changes, so
 # a job never resumes from progress written by an incompatible layout.
-LAYOUT_VERSION = "v6"
+LAYOUT_VERSION = "v7"
+
+
+def dataset_tag(spark: SparkSession, dataset: str) -> str:
+    """A folder name for one dataset: its last path part, readable, and a
+    digest of its full qualified path, so that two datasets never share one."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(dataset)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    full = fs.makeQualified(path).toString().rstrip("/")
+    name = os.path.basename(full) or "data"
+    return f"{name}-{hashlib.sha256(full.encode()).hexdigest()[:12]}"
 
 
 def job_dir(spark: SparkSession, dataset: str, job: str) -> str:
     """Output folder of one job over one dataset folder."""
-    tag = os.path.basename(dataset.rstrip("/")) or "data"
-    return f"{shared_root(spark)}/shelfwise/{LAYOUT_VERSION}/{tag}/{job}"
+    return f"{shared_root(spark)}/shelfwise/{LAYOUT_VERSION}/{dataset_tag(spark, dataset)}/{job}"
+
+
+def scratch_dir(spark: SparkSession, label: str) -> str:
+    """A new folder in the shared root for an intermediate result of this
+    application. Folders below ``_work`` can go once the application ended."""
+    return f"{shared_root(spark)}/shelfwise/_work/{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def written(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` as a Parquet table in the shared root and read it back: the
+    later steps start from files that survive the loss of any executor."""
+    spark = df.sparkSession
+    target = scratch_dir(spark, label)
+    df.write.option("compression", "zstd").parquet(target)
+    return spark.read.schema(df.schema).parquet(target)
 
 
 _SHIPPED: set[str] = set()
@@ -48,7 +86,6 @@ _SHIPPED: set[str] = set()
 
 def _package_archive() -> tuple[bytes, str]:
     """This package as zip bytes, and a short digest of its content."""
-    import hashlib
     import io
     import zipfile
 
