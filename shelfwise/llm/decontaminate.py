@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.workspace import written
+
 WINDOW = 5
 MIN_COVERAGE = 0.8
 MIN_LITERALS = 2
@@ -40,11 +42,12 @@ def template_of(token: Column) -> Column:
     return F.when(token == lower, number_or_word).when(token.rlike(r"^\p{Lu}\p{Ll}*$"), NAME).otherwise(lower)
 
 
-def _windows(template: str, window: int) -> Column:
-    """Hashes of all windows; a shorter text is one window, an empty one has none."""
-    last = F.greatest(F.size(template) - window, F.lit(0))
-    hashes = F.transform(F.sequence(F.lit(0), last), lambda at: F.xxhash64(*[F.get(template, at + n) for n in range(window)]))
-    return F.when(F.size(template) > 0, hashes)
+def _windows(hashes: str, window: int) -> Column:
+    """One hash for each window of word hashes; a shorter text is one window, an
+    empty one has none."""
+    last = F.greatest(F.size(hashes) - window, F.lit(0))
+    joined = F.transform(F.sequence(F.lit(0), last), lambda at: F.xxhash64(*[F.get(hashes, at + n) for n in range(window)]))
+    return F.when(F.size(hashes) > 0, joined)
 
 
 def find_leaks(
@@ -69,31 +72,31 @@ def find_leaks(
         .select("item_id", tokens_of(F.col("text")).alias("item_tokens"))
         .groupBy("item_tokens").agg(F.min("item_id").alias("item_id"))
         .withColumn("template", F.transform("item_tokens", template_of))
+        .withColumn("hashes", F.transform("template", lambda t: F.xxhash64(t)))
     )
     literals = F.size(F.filter(F.slice("template", F.col("item_at") + 1, window), lambda t: ~t.isin(NUMBER, NAME, UNIT)))
-    item_windows = items.select("item_id", "template", F.posexplode(_windows("template", window)).alias("item_at", "hash")) \
+    item_windows = items.select("item_id", "template", F.posexplode(_windows("hashes", window)).alias("item_at", "hash")) \
         .where(literals >= min_literals).select("item_id", "item_at", "hash")
     sizes = item_windows.groupBy("item_id").agg(F.count("*").alias("item_windows"))
 
     keyed = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
-    doc_windows = keyed.withColumn("template", F.transform(tokens_of(F.col("text")), template_of)) \
-        .select("doc_id", "text_hash", F.posexplode(_windows("template", window)).alias("doc_at", "hash"))
-    found = (
+    doc_windows = keyed.withColumn("hashes", F.transform(tokens_of(F.col("text")), lambda t: F.xxhash64(template_of(t)))) \
+        .select("doc_id", "text_hash", F.posexplode(_windows("hashes", window)).alias("doc_at", "hash"))
+    found = written(
         doc_windows.join(item_windows, "hash")
         .groupBy("doc_id", "text_hash", "item_id")
         .agg(F.collect_set(F.struct("doc_at", "item_at")).alias("places"))
         .join(sizes, "item_id")
         .withColumn("coverage", F.size(F.array_distinct(F.transform("places", lambda p: p.item_at))) / F.col("item_windows"))
         .where(F.col("coverage") >= min_coverage)
+        .drop("item_windows"),
+        "leaks",
     )
 
     # The values behind the placeholders, for documents with a finding only.
-    texts = keyed.dropDuplicates(["doc_id", "text_hash"])
-    aligned = (
-        found.join(items, "item_id")
-        .join(texts, found["doc_id"].eqNullSafe(texts["doc_id"]) & (found["text_hash"] == texts["text_hash"]))
-        .select(found["doc_id"], found["text_hash"], "item_id", "coverage", "places", "item_tokens", "template", tokens_of(F.col("text")).alias("tokens"))
-    )
+    texts = _of(keyed, found, "left_semi").dropDuplicates(["doc_id", "text_hash"])
+    hit = found.join(items, "item_id").withColumnsRenamed({"doc_id": "leak_id", "text_hash": "leak_hash"})
+    aligned = texts.join(hit, _same_row(texts)).withColumn("tokens", tokens_of(F.col("text")))
     # One copy of the item lies on one diagonal; the fullest one is compared.
     shifts = F.transform("places", lambda p: p.doc_at - p.item_at)
     fullest = F.array_max(F.transform(F.array_distinct("shifts"), lambda d: F.struct(F.size(F.filter("shifts", lambda s: s == d)).alias("n"), d.alias("shift"))))
@@ -111,7 +114,15 @@ def find_leaks(
     return aligned.withColumn("shifts", shifts).withColumn("fullest", fullest).withColumn("slots", slots).where(one_to_one).select("doc_id", "text_hash", "item_id", "coverage")
 
 
+def _same_row(docs: DataFrame) -> Column:
+    return docs["doc_id"].eqNullSafe(F.col("leak_id")) & (docs["text_hash"] == F.col("leak_hash"))
+
+
+def _of(keyed: DataFrame, leaks: DataFrame, how: str) -> DataFrame:
+    hit = leaks.select(F.col("doc_id").alias("leak_id"), F.col("text_hash").alias("leak_hash")).distinct()
+    return keyed.join(hit, _same_row(keyed), how)
+
+
 def without_leaks(docs: DataFrame, leaks: DataFrame) -> DataFrame:
     """The rows of ``docs`` in which no benchmark item was found."""
-    hit = leaks.select(F.col("doc_id").alias("leak_id"), F.col("text_hash").alias("leak_hash")).distinct()
-    return docs.join(hit, docs["doc_id"].eqNullSafe(F.col("leak_id")) & (F.xxhash64(docs["text"]) == F.col("leak_hash")), "left_anti")
+    return _of(docs.withColumn("text_hash", F.xxhash64("text")), leaks, "left_anti").select(docs.columns)
