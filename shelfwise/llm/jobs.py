@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import bpe, chat, language, simhash, url_rules, warc
+from shelfwise.llm import bpe, chat, decontaminate, language, lm_score, neighbours, secrets, simhash, url_rules, warc
 from shelfwise.workspace import scratch_dir
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
@@ -45,6 +45,11 @@ def judge_urls(spark: SparkSession, sf_dir: str) -> DataFrame:
     return url_rules.judge(read(spark, sf_dir, "pages"), rules).select("page_id", "host", "path", "rule", "verdict")
 
 
+def scan_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every credential-like string of all documents, judged by a random forest."""
+    return secrets.scan(read(spark, sf_dir, "documents"))
+
+
 def group_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The near-duplicate group of every document."""
     found = simhash.near_duplicates(read(spark, sf_dir, "documents"))
@@ -70,6 +75,25 @@ def identify_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     return language.identify(docs.select("doc_id", "held_out", "text"), model).select("doc_id", "held_out", "lang_pred", "score")
 
 
+def search_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    return neighbours.nearest(read(spark, sf_dir, "embeddings"), lambda vec_id: vec_id % 20 == 0, k=20)
+
+
+def score_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Language-model scores of all documents, learned from six sevenths of them."""
+    rest = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7
+    docs = read(spark, sf_dir, "documents").select("doc_id", "text", F.coalesce(rest != 2, F.lit(True)).alias("learn"))
+    return lm_score.score(docs).select(
+        "doc_id", F.coalesce(rest == 2, F.lit(False)).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
+
+
+def find_benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Documents that contain benchmark items, with the items."""
+    found = decontaminate.find_leaks(read(spark, sf_dir, "documents"), read(spark, sf_dir, "benchmark"))
+    return found.select("doc_id", "item_id", "coverage")
+
+
 def digest_conversations(turns: DataFrame) -> DataFrame:
     """Format conversations and read turns and learned texts back from the result."""
     formatted = chat.format_conversations(turns).withColumn("formatted", chat.full_text("segments")) \

@@ -227,3 +227,14 @@ def near_duplicates(
     smallest = labels.groupBy("component").agg(F.min("first_doc").alias("component_id"))
     return marked.join(labels.join(smallest, "component").select("fingerprint", "component_id"), "fingerprint").select(
         "doc_id", "fingerprint", "component_id")
+
+
+def keep_one_of_each(docs: DataFrame, groups: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that stand for their group in ``groups`` (the result
+    of ``near_duplicates``): the one with the smallest doc_id. Rows without a
+    doc_id stay; of rows that repeat a doc_id one stays."""
+    others = groups.where("doc_id != component_id").select("doc_id").distinct()
+    kept = docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    repeated = groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    return kept.join(repeated, "doc_id", "left_anti").select(docs.columns).union(once)
