@@ -69,9 +69,12 @@ def clean_name(c: str | Column) -> Column:
 
 
 def parse_decimal_comma(c: str | Column) -> Column:
-    """Quantity text with a decimal comma (``"0,5"``) as a double; NULL if it is not a number."""
+    """Quantity text with a decimal comma (``"0,5"``) as a double; NULL for
+    anything but an optional minus sign, ASCII digits and one comma or point
+    (so not for ``+1,5``, ``1e3`` or text with a line break). Surrounding spaces
+    are ignored."""
     text = F.trim(F.replace(_col(c), F.lit(","), F.lit(".")))
-    ok = text.rlike(r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)$")
+    ok = text.rlike(r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z")
     return F.when(ok, text.try_cast("double"))
 
 
@@ -80,7 +83,7 @@ def strict_int(c: str | Column) -> Column:
     ignored) as INT; NULL for anything else, including ``123.0`` or a value
     outside 32 bits."""
     text = F.trim(_col(c))
-    return F.when(text.rlike(r"^-?[0-9]+$"), text.try_cast("int"))
+    return F.when(text.rlike(r"^-?[0-9]+\z"), text.try_cast("int"))
 
 
 def non_zero(vec: str | Column) -> Column:

@@ -60,9 +60,6 @@ def to_basket_lines(sales: DataFrame, ts: str = "sale_date_date") -> DataFrame:
     )
 
 
-def with_receipt_id(sales: DataFrame, ts: str = "sale_date_date") -> DataFrame:
-    return sales.withColumn("order_id", receipt_id(ts, "shop_id", "contact_id"))
-
 
 def build_baskets(sales: DataFrame) -> DataFrame:
     """(order_id, actual_products): product ids as text, repeats kept, in

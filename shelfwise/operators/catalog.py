@@ -43,12 +43,6 @@ def latest_updates(updates: DataFrame, key: str = "product_id", order: str = "lo
     return updates.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r", order)
 
 
-def apply_updates(catalog: DataFrame, updates: DataFrame, key: str = "product_id") -> DataFrame:
-    """Keyed upsert: rows of ``updates`` replace or add their key, all other keys stay."""
-    cols = catalog.columns
-    kept = catalog.join(updates.select(key), key, "left_anti")
-    return kept.unionByName(updates.select(*cols))
-
 
 def uncatalogued(sales: DataFrame, catalog_ids: DataFrame) -> DataFrame:
     """Sold products missing from the catalog, with lines and first/last sale.

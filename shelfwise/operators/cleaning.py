@@ -10,7 +10,6 @@ shuffle and gives the same result for any file split or row order.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -88,25 +87,16 @@ def clean_sales(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 def write_clean_and_quarantine(
     raw: DataFrame, sales_path: str, quarantine_path: str, partition_by_month: bool = False
 ) -> None:
-    """Parse ``raw`` once and write clean lines to ``sales_path`` and
-    unparseable ones to ``quarantine_path``, both replacing what was there.
+    """Write clean lines to ``sales_path`` and all others, with a reason, to
+    ``quarantine_path``, both replacing what was there.
 
-    Parsing is the costly step: an input read as fewer partitions than the
-    cluster has cores (a few large files) is spread first, and the parsed
-    rows are kept for both writes instead of being parsed twice.
+    Each output reads and parses the input by itself, which costs less than
+    keeping a second copy of it.
     """
-    spark = raw.sparkSession
-    parallelism = spark.sparkContext.defaultParallelism
-    if raw.rdd.getNumPartitions() < parallelism:
-        raw = raw.repartition(parallelism)
-    parsed = parse_sales(raw).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        good, bad = split_parsed(parsed)
-        if partition_by_month:
-            good = good.withColumn("sale_month", F.date_format("sale_date_date", "yyyy-MM"))
-            good.write.mode("overwrite").partitionBy("sale_month").parquet(sales_path)
-        else:
-            good.write.mode("overwrite").parquet(sales_path)
-        bad.write.mode("overwrite").parquet(quarantine_path)
-    finally:
-        parsed.unpersist()
+    good, bad = clean_sales(raw)
+    if partition_by_month:
+        good = good.withColumn("sale_month", F.date_format("sale_date_date", "yyyy-MM"))
+        good.write.mode("overwrite").partitionBy("sale_month").parquet(sales_path)
+    else:
+        good.write.mode("overwrite").parquet(sales_path)
+    bad.write.mode("overwrite").parquet(quarantine_path)

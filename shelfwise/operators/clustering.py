@@ -39,13 +39,13 @@ MAX_CENTRE_CELLS = 50_000_000
 
 def _centres(centers: DataFrame, id_col: str = "cluster_id", vec: str = "center") -> tuple[np.ndarray, np.ndarray]:
     """Centre ids (ascending) and matrix, after checking their size."""
-    n = centers.count()
-    table = centers.select(F.col(id_col).cast("long").alias("cid"), F.col(vec).cast("array<double>").alias("c")).toArrow()
-    if n == 0:
+    sizes = centers.agg(F.count("*").alias("n"), F.max(F.size(vec)).alias("dim")).first()
+    if not sizes.n:
         raise ValueError("no cluster centres")
+    if sizes.n * (sizes.dim or 0) > MAX_CENTRE_CELLS:
+        raise ValueError(f"{sizes.n} centres of {sizes.dim} values exceed the shipping bound")
+    table = centers.select(F.col(id_col).cast("long").alias("cid"), F.col(vec).cast("array<double>").alias("c")).toArrow()
     dim = len(table.column("c")[0])
-    if n * dim > MAX_CENTRE_CELLS:
-        raise ValueError(f"{n} centres of {dim} values exceed the shipping bound")
     ids = table.column("cid").to_numpy()
     mat = _as_matrix(table.column("c"), dim)
     order = np.argsort(ids, kind="stable")
@@ -211,24 +211,24 @@ def silhouettes_of_models(points: DataFrame, centre_sets: list[np.ndarray], *, v
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         models = shared.value
+        totals = [(np.zeros(len(c), np.int64), np.zeros(len(c)), np.zeros((len(c), dim))) for c in models]
         for batch in batches:
-            if batch.num_rows == 0:
-                continue
             x = _as_matrix(batch.column("v"), dim)
             xx = np.einsum("ij,ij->i", x, x)
-            for m, centres in enumerate(models):
-                k = centres.shape[0]
+            for centres, (n, q, sums) in zip(models, totals):
                 own = _nearest_by_expansion(x, xx, centres)
-                n = np.bincount(own, minlength=k)
-                q = np.bincount(own, weights=xx, minlength=k)
-                sums = np.zeros((k, dim))
+                n += np.bincount(own, minlength=len(n))
+                q += np.bincount(own, weights=xx, minlength=len(n))
                 np.add.at(sums, own, x)
-                used = np.flatnonzero(n)
+        # One set of sums per task, however many batches it read.
+        for m, (n, q, sums) in enumerate(totals):
+            used = np.flatnonzero(n)
+            if used.size:
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(np.full(used.size, m, dtype=np.int32)),
                         pa.array(used.astype(np.int32)),
-                        pa.array(n[used].astype(np.int64)),
+                        pa.array(n[used]),
                         pa.array(q[used]),
                         pa.array(list(sums[used]), type=pa.list_(pa.float64())),
                     ],

@@ -68,6 +68,10 @@ def all_similar_products(vectors: DataFrame, k: int = 5, **kw) -> DataFrame:
     return similar_products(ids, vectors, k, **kw)
 
 
+# With this many bits and 28 tables, about 95% of neighbours at a cosine of 0.8
+# share a bucket.
+MAX_BITS = 10
+
 _HASH_SCHEMA = T.StructType(
     [
         T.StructField("grp", T.LongType()),
@@ -107,7 +111,7 @@ def approx_similar_products(
     *,
     id_col: str = "product_id",
     vec: str = "vector",
-    tables: int = 12,
+    tables: int = 28,
     bits: int | None = None,
     bucket_target: int = 32,
     block_rows: int = 4096,
@@ -117,7 +121,9 @@ def approx_similar_products(
 
     ``similarity`` is the true cosine of each returned pair (not rounded);
     only the candidate set is approximate. ``bits`` defaults to
-    log2(n / bucket_target) so buckets hold about ``bucket_target`` vectors.
+    log2(n / bucket_target), so that small tables have buckets of about
+    ``bucket_target`` vectors, but to ``MAX_BITS`` at most: from there on the
+    buckets grow with the table and recall stays as it is.
     """
     spark = vectors.sparkSession
     ship_package(spark)
@@ -127,7 +133,7 @@ def approx_similar_products(
     stats = base.agg(F.count("*").alias("n"), F.max(F.size("v")).alias("d")).first()
     n, dim = int(stats["n"]), int(stats["d"] or 0)
     if bits is None:
-        bits = int(min(20, max(1, round(math.log2(max(n, 2) / bucket_target)))))
+        bits = int(min(MAX_BITS, max(1, round(math.log2(max(n, 2) / bucket_target)))))
     hashed = _hash_buckets(base, dim, tables, bits, seed)
     sizes = hashed.groupBy("grp").agg(F.count("*").alias("size"))
     # Large buckets are split into sub-blocks so that no task holds more than

@@ -94,8 +94,7 @@ def with_calendar_side(
     sales: DataFrame, n: int = RECENT_WEEKS, ts: str = "sale_date_date"
 ) -> DataFrame:
     """'recent' when the UTC date is within the last 7n days up to the latest
-    sale date, across year ends. Filtering on the date itself lets Parquet
-    statistics skip old row groups."""
+    sale date, across year ends."""
     latest = sales.select(F.max(utc_date(ts))).scalar()
     recent = utc_date(ts) > F.date_sub(latest, 7 * n)
     return sales.withColumn("side", F.when(recent, "recent").otherwise("before"))

@@ -25,6 +25,7 @@ Ties at the k-th place are resolved exactly, never by sampling.
 
 from __future__ import annotations
 
+from decimal import ROUND_HALF_UP, Decimal
 import math
 from collections.abc import Iterator
 
@@ -66,6 +67,19 @@ def _unit_rows(m: np.ndarray) -> np.ndarray:
     return m / norms[:, None]
 
 
+def round_half_up(values: np.ndarray, digits: int) -> np.ndarray:
+    """Round as Spark's ``round`` does: halves away from zero, judged by the
+    shortest decimal text of the number."""
+    scale = 10.0**digits
+    size = np.abs(values) * scale
+    whole = np.floor(size)
+    rounded = np.copysign((whole + (size - whole >= 0.5)) / scale, values)
+    step = Decimal(1).scaleb(-digits)
+    for at in np.flatnonzero(np.abs(size - whole - 0.5) < 1e-6):
+        rounded.flat[at] = float(Decimal(repr(float(values.flat[at]))).quantize(step, ROUND_HALF_UP))
+    return rounded
+
+
 class _Candidates:
     """Candidate vectors sorted by id, ready for scoring."""
 
@@ -111,7 +125,7 @@ def _score_block(
         ids = q_ids[start:stop]
         scores = q_mat[start:stop] @ cands.mat.T
         if digits is not None:
-            scores = np.round(scores, digits)
+            scores = round_half_up(scores, digits)
         rows = np.arange(stop - start)
         if exclude_self:
             pos, found = _positions(cands.ids, ids)

@@ -97,12 +97,12 @@ LEFT JOIN product_dictionary d ON d.__index_level_0__ = e.product_id
 
 
 def load_catalog(dictionary: DataFrame, store_path: str) -> DataFrame:
-    """Load the dictionary into the keyed catalog at ``store_path``; ids that
+    """Make the dictionary the keyed catalog at ``store_path``; ids that
     do not fit 32 bits go to ``<store_path>_quarantine``. Returns the catalog
     as read back."""
     spark = dictionary.sparkSession
     C.dictionary_rejects(dictionary).write.mode("overwrite").parquet(f"{store_path}_quarantine")
-    return keyed_store.upsert(spark, store_path, C.dictionary_as_catalog(dictionary), "product_id")
+    return keyed_store.replace(spark, store_path, C.dictionary_as_catalog(dictionary), "product_id")
 
 
 def load_product_catalog(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -120,8 +120,9 @@ def upsert_catalog_batch(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The catalog after applying the batch of corrections and additions."""
     store = job_dir(spark, sf_dir, "catalog_with_updates")
     base = C.dictionary_as_catalog(tables.product_dictionary(spark, sf_dir))
-    # Start from the dictionary, then apply the batch: both are keyed writes.
-    keyed_store.upsert(spark, store, base, "product_id")
+    # Start from the dictionary each time, so that an addition which a later
+    # batch no longer holds does not stay.
+    keyed_store.replace(spark, store, base, "product_id")
     batch = C.latest_updates(tables.catalog_updates(spark, sf_dir))
     return keyed_store.upsert(spark, store, batch.select("product_id", "name"), "product_id")
 

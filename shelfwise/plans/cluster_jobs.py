@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from shelfwise.operators import catalog as C
 from shelfwise.operators import clustering as K
 from shelfwise.sources import tables
+from shelfwise.sources import keyed_store
 from shelfwise.workspace import job_dir
 
 _POINTS_SQL = (
@@ -202,8 +203,12 @@ SAVE_LOAD_CLUSTERS_SQL = "SELECT cluster_id, center, 21 AS k, 20 AS max_iter, 3:
 
 def best_cluster_counts(spark: SparkSession, sf_dir: str, n: int = 5) -> DataFrame:
     """The n numbers of clusters with the highest silhouette in the sweep,
-    best first (smaller k on ties); position 1 is the chosen count."""
-    scores = sweep_cluster_counts(spark, sf_dir)
+    best first (smaller k on ties); position 1 is the chosen count. Uses the
+    scores that ``sweep_cluster_counts`` stored for this dataset, and runs the
+    sweep where there are none."""
+    stored = f"{job_dir(spark, sf_dir, 'cluster_count_sweep')}"
+    finished = keyed_store.exists(spark, f"{stored}/_SUCCESS")
+    scores = spark.read.parquet(stored) if finished else sweep_cluster_counts(spark, sf_dir)
     top = K.best_cluster_counts(scores, n)
     return top.select(
         F.row_number().over(Window.orderBy(F.desc("score"), F.asc("n_clusters"))).cast("int").alias("position"),

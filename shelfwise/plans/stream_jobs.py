@@ -9,6 +9,7 @@ processes files it has not seen.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfwise.operators import catalog as C
 from shelfwise.operators import similarity as SIM
@@ -19,6 +20,7 @@ from shelfwise.sources.tables import SALES_SCHEMA, table_path
 from shelfwise.streaming import checkout as CK
 from shelfwise.streaming.common import read_batches
 from shelfwise.streaming.ingest import ingest_stream, ingested_sales
+from shelfwise.sources import keyed_store
 from shelfwise.workspace import job_dir, ship_package
 
 
@@ -107,11 +109,14 @@ def serve_stream(
     """Answer the scans landing at ``source`` and append the answers, once
     each, to ``<out_dir>/answers``; returns all answers so far."""
     ship_package(spark)
-    # Vectors are fixed for the life of the stream: the k nearest products of
-    # every product are computed once and stored, and each micro-batch only
-    # looks up the products it scanned.
-    SIM.all_similar_products(vectors, k).write.mode("overwrite").parquet(f"{out_dir}/product_neighbours")
-    neighbours = spark.read.parquet(f"{out_dir}/product_neighbours")
+    # The k nearest products of every product are computed once for a vector
+    # table, whose checksum names the stored result; starting again reuses it,
+    # and each micro-batch only looks up the products it scanned.
+    state = vectors.agg(F.count("*"), F.coalesce(F.sum(F.hash(*vectors.columns).cast("long")), F.lit(0))).first()
+    stored = f"{out_dir}/product_neighbours/k={k}_rows={state[0]}_sum={state[1]}"
+    if not keyed_store.exists(spark, f"{stored}/_SUCCESS"):
+        SIM.all_similar_products(vectors, k).write.mode("overwrite").parquet(stored)
+    neighbours = spark.read.parquet(stored)
 
     def answer(new: DataFrame, batch_id: int, log: CK.EventLog) -> None:
         answers = checkout_answers(new, users, items, vectors, catalog, k, neighbours=neighbours)

@@ -87,6 +87,13 @@ def check_unique(df: DataFrame, key: str) -> None:
         raise ValueError(f"batch holds key {dup[0][key]!r} more than once")
 
 
+def replace(spark: SparkSession, path: str, rows: DataFrame, key: str) -> DataFrame:
+    """Make ``rows``, unique on ``key``, the whole content of a Parquet store and
+    return it as read back."""
+    check_unique(rows, key)
+    return spark.read.parquet(f"{path}/v={write_snapshot(rows, path)}")
+
+
 def upsert(
     spark: SparkSession,
     path: str,

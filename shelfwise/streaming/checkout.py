@@ -89,7 +89,8 @@ class EventLog:
     def read(self) -> DataFrame | None:
         if not keyed_store.exists(self.spark, self.path):
             return None
-        return self.spark.read.parquet(self.path)
+        columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in CHECKOUT_SCHEMA)
+        return self.spark.read.schema(f"{columns}, event_date date, batch_id long").parquet(self.path)
 
 
 def run_checkout_stream(
