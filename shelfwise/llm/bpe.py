@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.llm.word_blocks import pack, reassemble, words_of
+from shelfwise.llm.word_blocks import BUNDLED, bundled, pack, reassemble, words_of
 from shelfwise.workspace import ship_package
 
 # Unicode's White_Space property; Java's own \s knows ASCII only.
@@ -85,7 +85,7 @@ def encode(docs: DataFrame, ranks_path: str, text: str = "text") -> DataFrame:
             )
 
     words = words_of(packed).select("block", "pos", "word").repartition("word").sortWithinPartitions("word")
-    encoded = words.mapInArrow(encode_words, "block long, pos int, ids binary")
+    encoded = words.mapInArrow(lambda batches: bundled(encode_words(batches)), BUNDLED)
 
     def build(doc_ids, lengths, codes, columns) -> pa.Table:
         found = columns["ids"].take(pa.array(codes))
@@ -96,7 +96,7 @@ def encode(docs: DataFrame, ranks_path: str, text: str = "text") -> DataFrame:
         return pa.table({"doc_id": doc_ids, "ids": lists})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return reassemble(packed, encoded, build, f"doc_id {kind}, ids array<int>")
+    return reassemble(packed, encoded, {"ids": "binary"}, build, f"doc_id {kind}, ids array<int>")
 
 
 def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:

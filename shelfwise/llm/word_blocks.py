@@ -4,7 +4,8 @@ Joining each word occurrence with a global word table would shuffle the corpus
 several times over. Here documents are packed into blocks first: a block holds
 its distinct words once, and its texts as positions in that list. Only the
 distinct words of each block are shuffled to meet the global table; their
-values then return to the block, which puts them back in text order.
+values then return in compressed bundles to the block, which puts them back in
+text order.
 
 A block is bounded by ``tokens_per_block`` and one document, so no task ever
 holds more than that. ``pack`` is evaluated twice (once for the words, once for
@@ -25,6 +26,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 TOKENS_PER_BLOCK = 3_000_000
+BUNDLE_ROWS = 500_000
+BUNDLED = "block long, rows int, data binary"
 
 
 def _shrink(codes: np.ndarray) -> bytes:
@@ -94,35 +97,84 @@ def words_of(packed: DataFrame) -> DataFrame:
     return words.select("block", "pos", F.col("w.words").alias("word"), F.col("w.uses").alias("uses"))
 
 
+def bundled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pack rows of (block, pos, values) for their way back: up to
+    ``BUNDLE_ROWS`` rows at a time, one compressed row per block."""
+    held, rows = [], 0
+    for batch in batches:
+        held.append(batch)
+        rows += batch.num_rows
+        if rows >= BUNDLE_ROWS:
+            yield _bundle(held)
+            held, rows = [], 0
+    if rows:
+        yield _bundle(held)
+
+
+def _bundle(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+    table = pa.Table.from_batches(batches).sort_by([("block", "ascending"), ("pos", "ascending")]).combine_chunks()
+    blocks = table.column("block").to_numpy()
+    starts = np.concatenate([[0], np.nonzero(np.diff(blocks))[0] + 1])
+    sizes = np.diff([*starts, len(blocks)])
+    compressor = zstandard.ZstdCompressor(level=3)
+    data = []
+    for start, size in zip(starts, sizes):
+        part = table.slice(start, size)
+        buffers = [np.diff(part.column("pos").to_numpy(), prepend=0).astype("<i4").tobytes()]
+        for values in part.columns[2:]:
+            if pa.types.is_binary(values.type):
+                buffers.append(pc.binary_length(values).to_numpy().astype("<i4").tobytes())
+                buffers.append(b"".join(values.to_pylist()))
+            else:
+                buffers.append(values.to_numpy().tobytes())
+        data.append(compressor.compress(b"".join(buffers)))
+    return pa.RecordBatch.from_arrays(
+        [pa.array(blocks[starts]), pa.array(sizes.astype(np.int32)), pa.array(data, pa.binary())], names=["block", "rows", "data"])
+
+
+def _unbundle(data: bytes, rows: int, kinds: dict[str, str]) -> pa.Table:
+    """Undo ``_bundle`` for one row; ``kinds`` has the NumPy type of each value
+    column, or ``binary``."""
+    data = zstandard.ZstdDecompressor().decompress(data)
+    columns = {"pos": pa.array(np.cumsum(np.frombuffer(data, "<i4", rows)))}
+    at = 4 * rows
+    for name, kind in kinds.items():
+        if kind == "binary":
+            ends = np.concatenate([[0], np.cumsum(np.frombuffer(data, "<i4", rows, at))]).astype(np.int32)
+            at += 4 * rows
+            columns[name] = pa.Array.from_buffers(pa.binary(), rows, [None, pa.py_buffer(ends), pa.py_buffer(data[at : at + ends[-1]])])
+            at += int(ends[-1])
+        else:
+            columns[name] = pa.array(np.frombuffer(data, kind, rows, at))
+            at += np.dtype(kind).itemsize * rows
+    return pa.table(columns)
+
+
 def reassemble(
     packed: DataFrame,
-    values: DataFrame,
+    bundles: DataFrame,
+    kinds: dict[str, str],
     build: Callable[[pa.Array, np.ndarray, np.ndarray, dict[str, pa.Array]], pa.Table],
     schema: str,
 ) -> DataFrame:
     """Bring word values back to the texts.
 
-    ``values`` has block, pos and any value columns. ``build(ids, lengths,
-    codes, columns)`` gets one block: its document ids, their numbers of tokens,
-    all tokens as positions, and the value columns in order of position; it
-    returns one row per document.
+    ``bundles`` holds the values as ``bundled`` packs them, with columns of
+    ``kinds``. ``build(ids, lengths, codes, columns)`` gets one block: its
+    document ids, their numbers of tokens, all tokens as positions, and the
+    value columns in order of position; it returns one row per document.
     """
-    names = [c for c in values.columns if c not in ("block", "pos")]
 
     def run(left: pa.Table, right: pa.Table) -> pa.Table:
-        tables = []
-        right = right.take(pc.sort_indices(right.column("pos")))
-        columns = {n: right.column(n).combine_chunks() for n in names}
-        for row in range(left.num_rows):
-            codes = _restore(left.column("codes")[row].as_py())
-            if len(codes) and int(codes.max()) >= right.num_rows or left.num_rows > 1:
-                raise ValueError("the packed table changed between two readings; write it to files first")
-            tables.append(
-                build(left.column("ids")[row].values, left.column("lengths")[row].values.to_numpy(), codes, columns)
-            )
-        if not tables:
+        if left.num_rows != 1:
+            raise ValueError("the packed table changed between two readings; write it to files first")
+        codes = _restore(left.column("codes")[0].as_py())
+        parts = [_unbundle(d, n, kinds) for d, n in zip(right.column("data").to_pylist(), right.column("rows").to_pylist())]
+        if len(codes) and int(codes.max()) + 1 != sum(p.num_rows for p in parts):
             raise ValueError("the packed table changed between two readings; write it to files first")
-        return pa.concat_tables(tables)
+        values = pa.concat_tables(parts).sort_by("pos").combine_chunks() if parts else _unbundle(zstandard.ZstdCompressor().compress(b""), 0, kinds)
+        columns = {n: values.column(n).combine_chunks() for n in kinds}
+        return build(left.column("ids")[0].values, left.column("lengths")[0].values.to_numpy(), codes, columns)
 
     texts = packed.select("block", "ids", "lengths", "codes")
-    return texts.groupBy("block").cogroup(values.groupBy("block")).applyInArrow(run, schema)
+    return texts.groupBy("block").cogroup(bundles.groupBy("block")).applyInArrow(run, schema)
