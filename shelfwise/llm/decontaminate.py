@@ -10,6 +10,8 @@ and the other way round, as in a question that was given new parameters.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -97,21 +99,41 @@ def find_leaks(
     texts = _of(keyed, found, "left_semi").dropDuplicates(["doc_id", "text_hash"])
     hit = found.join(items, "item_id").withColumnsRenamed({"doc_id": "leak_id", "text_hash": "leak_hash"})
     aligned = texts.join(hit, _same_row(texts)).withColumn("tokens", tokens_of(F.col("text")))
-    # One copy of the item lies on one diagonal; the fullest one is compared.
+    return aligned.where(_consistent(window)).select("doc_id", "text_hash", "item_id", "coverage")
+
+
+def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _consistent(window: int) -> Column:
+    """Whether item and document values match one to one behind the placeholders.
+
+    One copy of the item lies on one diagonal; the fullest one is compared.
+    """
+
+    def fullest(shifts: Column) -> Column:
+        sizes = F.transform(F.array_distinct(shifts), lambda d: F.struct(F.size(F.filter(shifts, lambda s: s == d)).alias("n"), d.alias("shift")))
+        return F.array_max(sizes).shift
+
+    def slots(shift: Column) -> Column:
+        on_it = F.filter("places", lambda p: p.doc_at - p.item_at == shift)
+        return F.array_distinct(F.flatten(F.transform(on_it, lambda p: F.filter(
+            F.arrays_zip(
+                F.slice("template", p.item_at + 1, window).alias("kind"),
+                F.slice("item_tokens", p.item_at + 1, window).alias("item_value"),
+                F.slice("tokens", p.doc_at + 1, window).alias("doc_value"),
+            ),
+            lambda s: s.kind.isin(NUMBER, NAME, UNIT),
+        ))))
+
+    def one_to_one(slots: Column) -> Column:
+        different = lambda value: F.size(F.array_distinct(F.transform(slots, value)))
+        return (F.size(slots) == different(lambda s: s.item_value)) & (F.size(slots) == different(lambda s: s.doc_value))
+
     shifts = F.transform("places", lambda p: p.doc_at - p.item_at)
-    fullest = F.array_max(F.transform(F.array_distinct("shifts"), lambda d: F.struct(F.size(F.filter("shifts", lambda s: s == d)).alias("n"), d.alias("shift"))))
-    on_it = F.filter("places", lambda p: p.doc_at - p.item_at == F.col("fullest.shift"))
-    slots = F.array_distinct(F.flatten(F.transform(on_it, lambda p: F.filter(
-        F.arrays_zip(
-            F.slice("template", p.item_at + 1, window).alias("kind"),
-            F.slice("item_tokens", p.item_at + 1, window).alias("item_value"),
-            F.slice("tokens", p.doc_at + 1, window).alias("doc_value"),
-        ),
-        lambda s: s.kind.isin(NUMBER, NAME, UNIT),
-    ))))
-    one_to_one = (F.size("slots") == F.size(F.array_distinct(F.transform("slots", lambda s: s.item_value)))) \
-        & (F.size("slots") == F.size(F.array_distinct(F.transform("slots", lambda s: s.doc_value))))
-    return aligned.withColumn("shifts", shifts).withColumn("fullest", fullest).withColumn("slots", slots).where(one_to_one).select("doc_id", "text_hash", "item_id", "coverage")
+    return _bind(shifts, lambda all_shifts: _bind(fullest(all_shifts), lambda shift: _bind(slots(shift), one_to_one)))
 
 
 def _same_row(docs: DataFrame) -> Column:

@@ -25,8 +25,9 @@ ROUNDS = 6
 TREES = 3
 LEAF_SIZE = 400
 GROUP_SIZE = 8_000
-POOL = 120
-SEARCH_ROUNDS = 3
+POOL = 200
+EXPANDED = 150
+SEARCH_ROUNDS = 8
 SEED = 11
 
 _LISTS = "node long, near array<long>, scores array<float>"
@@ -157,18 +158,21 @@ def search(queries: DataFrame, graph: DataFrame, points: DataFrame, count: int,
     """The best nodes found for each query, as lists of up to ``pool``.
 
     ``queries`` has query, vector and start (a node to begin at). Each round
-    expands every node of a query's pool that was not expanded before.
+    expands those of a query's ``EXPANDED`` best nodes that were not expanded
+    before, until there are none or ``rounds`` have passed.
     """
     parts = max(1, -(-count // GROUP_SIZE))
     asked = queries.withColumn("group", F.pmod(F.xxhash64("query"), F.lit(parts)))
     found = asked.select(F.col("query").alias("node"), F.array("start").alias("near"), F.array(F.lit(0.0).cast("float")).alias("scores"))
     done = None
-    for _ in range(rounds + 1):
-        frontier = found.select(F.col("node").alias("query"), F.explode("near").alias("node"))
+    for _ in range(rounds):
+        frontier = found.select(F.col("node").alias("query"), F.explode(F.slice("near", 1, EXPANDED)).alias("node"))
         if done is not None:
             frontier = frontier.join(done, ["query", "node"], "left_anti")
-        done = written(frontier if done is None else frontier.union(done), "expanded")
         frontier = written(frontier, "frontier")
+        if frontier.isEmpty():
+            break
+        done = frontier if done is None else frontier.union(done)
         reached = frontier.join(graph.select("node", "near"), "node").select("query", F.explode(F.concat("near", F.array("node"))).alias("node")) \
             .groupBy("query").agg(F.collect_set("node").alias("reached")).join(asked, "query")
 

@@ -32,18 +32,6 @@ _CANDIDATE = rf"(?<![{_KEY}])(?=[A-Za-z_+/=\-]*+[0-9])[{_KEY}]{{{MIN_LENGTH},}}+
 # Names that credentials are assigned to, in code and configuration files.
 _ASSIGNED = r"(?i)(token|secret|password|passwd|pwd|api_?key|access_?key|private_?key|credentials?|auth)[\"']?\s*(=|:|:=|=>)\s*[\"']?$"
 
-_NUMERIC = {
-    "length": F.length("candidate"),
-    "digits": F.regexp_count("candidate", F.lit("[0-9]")) / F.length("candidate"),
-    "hex": F.regexp_count("candidate", F.lit("[0-9a-fA-F]")) / F.length("candidate"),
-    "letter_digit_changes": F.regexp_count("candidate", F.lit("[0-9](?=[A-Za-z])|[A-Za-z](?=[0-9])")) / F.length("candidate"),
-    "case_changes": F.regexp_count("candidate", F.lit("[a-z](?=[A-Z])|[A-Z](?=[a-z])")) / F.length("candidate"),
-    "vowel_changes": F.regexp_count("candidate", F.lit("(?i)[aeiou](?=[b-df-hj-np-tv-z])|[b-df-hj-np-tv-z](?=[aeiou])")) / F.length("candidate"),
-    "distinct": F.size(F.array_distinct(F.split("candidate", ""))) / F.length("candidate"),
-    "word_share": F.col("word_share"),
-}
-
-
 def _candidates_of(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_CANDIDATE), F.lit(0))
 
@@ -91,15 +79,31 @@ def label_by_assignment(candidates: DataFrame) -> DataFrame:
     return candidates.withColumn("label", F.col("before").rlike(_ASSIGNED).cast("double"))
 
 
+def _numbers() -> dict[str, Column]:
+    """Length, and shares of the length."""
+    share = lambda pattern: F.regexp_count("candidate", F.lit(pattern)) / F.length("candidate")
+    return {
+        "length": F.length("candidate"),
+        "digits": share("[0-9]"),
+        "hex": share("[0-9a-fA-F]"),
+        "letter_digit_changes": share("[0-9](?=[A-Za-z])|[A-Za-z](?=[0-9])"),
+        "case_changes": share("[a-z](?=[A-Z])|[A-Z](?=[a-z])"),
+        "vowel_changes": share("(?i)[aeiou](?=[b-df-hj-np-tv-z])|[b-df-hj-np-tv-z](?=[aeiou])"),
+        "different": F.size(F.array_distinct(F.split("candidate", ""))) / F.length("candidate"),
+        "words": F.col("word_share"),
+    }
+
+
 def _features(candidates: DataFrame) -> DataFrame:
     around = F.concat(
         F.slice(F.reverse(F.regexp_extract_all(F.lower("before"), F.lit(r"\p{L}+|[^\p{L}\s]"), F.lit(0))), 1, 4),
         F.transform(F.slice(F.regexp_extract_all(F.lower("after"), F.lit(r"\p{L}+|[^\p{L}\s]"), F.lit(0)), 1, 2), lambda w: F.concat(F.lit("after "), w)),
         F.transform(F.split("path", r"[/\\.]"), lambda w: F.concat(F.lit("path "), w)),
     )
-    numbered = candidates.withColumns({f"f_{name}": value.cast("double") for name, value in _NUMERIC.items()}).withColumn("around", around)
-    hashed = HashingTF(numFeatures=WORD_FEATURES, inputCol="around", outputCol="words", binary=True).transform(numbered)
-    return VectorAssembler(inputCols=[*(f"f_{name}" for name in _NUMERIC), "words"], outputCol="features").transform(hashed)
+    numbers = {f"f_{name}": value.cast("double") for name, value in _numbers().items()}
+    numbered = candidates.withColumns(numbers).withColumn("around", around)
+    hashed = HashingTF(numFeatures=WORD_FEATURES, inputCol="around", outputCol="f_around", binary=True).transform(numbered)
+    return VectorAssembler(inputCols=[*numbers, "f_around"], outputCol="features").transform(hashed)
 
 
 @dataclass
