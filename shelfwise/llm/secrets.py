@@ -22,6 +22,7 @@ from shelfwise.workspace import written
 
 MIN_LENGTH = 16
 TRAINING_ROWS = 20_000
+SHARE_ROWS = 500
 TREES, DEPTH, SEED = 30, 6, 7
 WORD_FEATURES = 64
 REDACTED = "<secret>"
@@ -124,12 +125,16 @@ class SecretModel:
 def fit(labelled: DataFrame, training_rows: int = TRAINING_ROWS) -> SecretModel:
     """Train on candidates with ``word_share`` and ``label`` (1 for a secret).
 
-    The forest is fitted on a bounded sample: of each label, half of
-    ``training_rows`` different candidates, those with the smallest hashes.
+    The forest is fitted on a bounded sample: of each label, at most about half
+    of ``training_rows`` different candidates. They are dealt over shares by
+    hash, and each share gives the ``SHARE_ROWS`` with the smallest hashes, so
+    Spark cuts every share down before it shuffles the candidates.
     """
     different = labelled.where("label is not null").dropDuplicates(["candidate", "label"])
-    order = Window.partitionBy("label").orderBy(F.xxhash64("candidate"), "candidate")
-    sample = written(different.withColumn("place", F.row_number().over(order)).where(F.col("place") <= training_rows // 2).drop("place"), "findings")
+    shares = max(1, -(-training_rows // (2 * SHARE_ROWS)))
+    dealt = different.withColumn("hash", F.xxhash64("candidate")).withColumn("share", F.pmod("hash", F.lit(shares)))
+    order = Window.partitionBy("label", "share").orderBy("hash", "candidate")
+    sample = written(dealt.withColumn("place", F.row_number().over(order)).where(F.col("place") <= SHARE_ROWS).drop("place", "hash", "share"), "findings")
     labels = [row.label for row in sample.select("label").distinct().collect()]
     if len(labels) < 2:
         return SecretModel(None, labels[0] if labels else 0.0)
