@@ -15,8 +15,6 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.workspace import written
-
 WINDOW = 5
 MIN_COVERAGE = 0.8
 MIN_LITERALS = 2
@@ -44,11 +42,12 @@ def template_of(token: Column) -> Column:
     return F.when(token == lower, number_or_word).when(token.rlike(r"^\p{Lu}\p{Ll}*$"), NAME).otherwise(lower)
 
 
-def _windows(hashes: str, window: int) -> Column:
-    """One hash for each window of word hashes; a shorter text is one window, an
-    empty one has none."""
+def _windows(hashes: str, tokens: str, window: int) -> Column:
+    """For each window of words one hash and the words as they were written; a
+    shorter text is one window, an empty one has none."""
     last = F.greatest(F.size(hashes) - window, F.lit(0))
-    joined = F.transform(F.sequence(F.lit(0), last), lambda at: F.xxhash64(*[F.get(hashes, at + n) for n in range(window)]))
+    joined = F.transform(F.sequence(F.lit(0), last), lambda at: F.struct(
+        F.xxhash64(*[F.get(hashes, at + n) for n in range(window)]).alias("hash"), F.slice(tokens, at + 1, window).alias("values")))
     return F.when(F.size(hashes) > 0, joined)
 
 
@@ -77,29 +76,24 @@ def find_leaks(
         .withColumn("hashes", F.transform("template", lambda t: F.xxhash64(t)))
     )
     literals = F.size(F.filter(F.slice("template", F.col("item_at") + 1, window), lambda t: ~t.isin(NUMBER, NAME, UNIT)))
-    item_windows = items.select("item_id", "template", F.posexplode(_windows("hashes", window)).alias("item_at", "hash")) \
-        .where(literals >= min_literals).select("item_id", "item_at", "hash")
+    item_windows = items.select("item_id", "template", F.posexplode(_windows("hashes", "item_tokens", window)).alias("item_at", "window")) \
+        .where(literals >= min_literals).select("item_id", "item_at", "window.hash")
     sizes = item_windows.groupBy("item_id").agg(F.count("*").alias("item_windows"))
 
-    keyed = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
-    doc_windows = keyed.withColumn("hashes", F.transform(tokens_of(F.col("text")), lambda t: F.xxhash64(template_of(t)))) \
-        .select("doc_id", "text_hash", F.posexplode(_windows("hashes", window)).alias("doc_at", "hash"))
-    found = written(
+    # Every window carries its words, so the texts are read once and never shuffled.
+    doc_windows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), tokens_of(F.col("text")).alias("tokens")) \
+        .withColumn("hashes", F.transform("tokens", lambda t: F.xxhash64(template_of(t)))) \
+        .select("doc_id", "text_hash", F.posexplode(_windows("hashes", "tokens", window)).alias("doc_at", "window")) \
+        .select("doc_id", "text_hash", "doc_at", "window.hash", "window.values")
+    found = (
         doc_windows.join(item_windows, "hash")
         .groupBy("doc_id", "text_hash", "item_id")
-        .agg(F.collect_set(F.struct("doc_at", "item_at")).alias("places"))
+        .agg(F.collect_set(F.struct("doc_at", "item_at", "values")).alias("places"))
         .join(sizes, "item_id")
         .withColumn("coverage", F.size(F.array_distinct(F.transform("places", lambda p: p.item_at))) / F.col("item_windows"))
         .where(F.col("coverage") >= min_coverage)
-        .drop("item_windows"),
-        "leaks",
     )
-
-    # The values behind the placeholders, for documents with a finding only.
-    texts = _of(keyed, found, "left_semi").dropDuplicates(["doc_id", "text_hash"])
-    hit = found.join(items, "item_id").withColumnsRenamed({"doc_id": "leak_id", "text_hash": "leak_hash"})
-    aligned = texts.join(hit, _same_row(texts)).withColumn("tokens", tokens_of(F.col("text")))
-    return aligned.where(_consistent(window)).select("doc_id", "text_hash", "item_id", "coverage")
+    return found.join(items, "item_id").where(_consistent(window)).select("doc_id", "text_hash", "item_id", "coverage")
 
 
 def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -123,7 +117,7 @@ def _consistent(window: int) -> Column:
             F.arrays_zip(
                 F.slice("template", p.item_at + 1, window).alias("kind"),
                 F.slice("item_tokens", p.item_at + 1, window).alias("item_value"),
-                F.slice("tokens", p.doc_at + 1, window).alias("doc_value"),
+                p["values"].alias("doc_value"),
             ),
             lambda s: s.kind.isin(NUMBER, NAME, UNIT),
         ))))
@@ -136,15 +130,9 @@ def _consistent(window: int) -> Column:
     return _bind(shifts, lambda all_shifts: _bind(fullest(all_shifts), lambda shift: _bind(slots(shift), one_to_one)))
 
 
-def _same_row(docs: DataFrame) -> Column:
-    return docs["doc_id"].eqNullSafe(F.col("leak_id")) & (docs["text_hash"] == F.col("leak_hash"))
-
-
-def _of(keyed: DataFrame, leaks: DataFrame, how: str) -> DataFrame:
-    hit = leaks.select(F.col("doc_id").alias("leak_id"), F.col("text_hash").alias("leak_hash")).distinct()
-    return keyed.join(hit, _same_row(keyed), how)
-
-
 def without_leaks(docs: DataFrame, leaks: DataFrame) -> DataFrame:
     """The rows of ``docs`` in which no benchmark item was found."""
-    return _of(docs.withColumn("text_hash", F.xxhash64("text")), leaks, "left_anti").select(docs.columns)
+    keyed = docs.withColumn("text_hash", F.xxhash64("text"))
+    hit = leaks.select(F.col("doc_id").alias("leak_id"), F.col("text_hash").alias("leak_hash")).distinct()
+    same_row = keyed["doc_id"].eqNullSafe(F.col("leak_id")) & (keyed["text_hash"] == F.col("leak_hash"))
+    return keyed.join(hit, same_row, "left_anti").select(docs.columns)
