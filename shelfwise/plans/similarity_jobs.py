@@ -135,6 +135,7 @@ def checkout_answers(
     catalog: DataFrame,
     k: int = 3,
     neighbours: DataFrame | None = None,
+    digits: int | None = 6,
 ) -> DataFrame:
     """Answers for till scans: ``(event_id, source, rank, product_id, name, score)``.
 
@@ -143,16 +144,17 @@ def checkout_answers(
     Recommendations are computed once per distinct customer and product, then
     attached to the events. ``neighbours`` may hold the k nearest products of
     every product computed beforehand ``(query_id, rank, product_id,
-    similarity)``, as a stream does once for all its micro-batches.
+    similarity)``, as a stream does once for all its micro-batches. Scores are
+    rounded to ``digits``; None keeps them as they are.
     """
     first = events.groupBy("event_id").agg(
         F.min_by(F.struct("contact_id", "product_id"), "arrival_time").alias("e")
     )
     requests = first.select("event_id", "e.contact_id", "e.product_id")
     customers = requests.select(F.col("contact_id").cast("bigint").alias("id")).where(F.col("id").isNotNull()).distinct()
-    for_customer = R.recommend(users.join(customers, "id", "left_semi"), items, k)
+    for_customer = R.recommend(users.join(customers, "id", "left_semi"), items, k, digits=digits)
     if neighbours is None:
-        for_product = SIM.similar_products(requests.select("product_id").distinct(), vectors, k)
+        for_product = SIM.similar_products(requests.select("product_id").distinct(), vectors, k, digits=digits)
     else:
         for_product = neighbours.join(
             requests.select(F.col("product_id").alias("query_id")).distinct(), "query_id", "left_semi"
