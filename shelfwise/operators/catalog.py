@@ -54,3 +54,24 @@ def uncatalogued(sales: DataFrame, catalog_ids: DataFrame) -> DataFrame:
         F.max("sale_date_date").alias("last_sale"),
     )
     return per_product.join(catalog_ids.select("product_id"), "product_id", "left_anti")
+
+
+def complete_names(catalog: DataFrame, lines: DataFrame) -> DataFrame:
+    """(product_id, name, name_source) for every product of the catalog or of the
+    receipt text ``lines`` (product_id, name).
+
+    A missing catalog name is filled with the name printed most often, spaces
+    around it removed (ties: the first by code points). ``name_source`` is
+    'dictionary' or 'receipts', NULL for a product without any name. Lines whose
+    product id is not made of digits, or does not fit 32 bits, are skipped.
+    """
+    pid = F.trim("product_id")
+    printed = lines.select(
+        F.when(pid.rlike(r"^[0-9]+\z"), pid.try_cast("int")).alias("product_id"), F.nullif(F.trim("name"), F.lit("")).alias("printed")
+    ).where("product_id is not null")
+    # Counts per name first, so that a best-seller's lines are not one group.
+    counted = printed.groupBy("product_id", "printed").agg((-F.count("*")).alias("order"))
+    usual = counted.groupBy("product_id").agg(F.min(F.when(F.col("printed").isNotNull(), F.struct("order", "printed"))).alias("usual"))
+    source = F.when(F.col("name").isNotNull(), "dictionary").when(F.col("usual").isNotNull(), "receipts")
+    return catalog.join(usual, "product_id", "full").select(
+        "product_id", F.coalesce("name", "usual.printed").alias("name"), source.alias("name_source"))

@@ -32,7 +32,7 @@ SENTINEL_DROP_COLUMNS = ["quantity", "product_id", "product_sub_category_id", "p
 def parse_date(c: str | Column) -> Column:
     """``yyyy-MM-dd`` text of a valid day as a DATE; NULL otherwise."""
     text = F.col(c) if isinstance(c, str) else c
-    ok = text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
+    ok = text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z")
     return F.when(ok, F.try_to_date(text, "yyyy-MM-dd"))
 
 

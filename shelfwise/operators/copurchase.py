@@ -1,42 +1,25 @@
 """Co-purchase counts: how many baskets hold both products of a pair.
 
-The counts are the off-diagonal entries of B'B, where B is the basket x
-product incidence matrix. They are computed as a blocked sparse matrix
-product rather than as a self-join of baskets:
-
-* products are hashed into ``nb`` product blocks and baskets into ``shards``;
-* one task handles one (product block i, product block j, basket shard)
-  triple and sees only that shard's basket members from blocks i and j;
-* inside the task the pairs are counted with NumPy and only the distinct
-  (a, b, count) entries are emitted; Spark then sums the partial counts.
-
-A basket contributes at most ``block`` x ``block`` pairs to any task, so even
-one enormous basket (the shared loyalty card on a busy day) is spread over
-the block pairs instead of landing in one task, and no per-basket pair rows
-ever reach the shuffle.
+Each basket is one sorted array of its products, and its pairs are counted with
+NumPy where the array lies: only the distinct pairs of a task and their counts
+reach the shuffle that sums them. A basket with one product has no pairs and is
+left out. A basket of more than ``chunk`` products (the shared loyalty card on a
+busy day) is cut into chunks, and every two chunks make a row of their own, so
+that the work of one basket spreads over many tasks.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from shelfwise.functions.columns import utc_date
 from shelfwise.workspace import ship_package
 
-_PAIR_SCHEMA = T.StructType(
-    [
-        T.StructField("product_a", T.IntegerType()),
-        T.StructField("product_b", T.IntegerType()),
-        T.StructField("together", T.LongType()),
-    ]
-)
-
 # Shift that maps 32-bit ids to non-negative values when packing a pair into 64 bits.
 _OFFSET = 1 << 31
 
@@ -51,89 +34,51 @@ def basket_sets(sales: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def _basket_codes(tbl: pa.Table) -> np.ndarray:
-    """Basket key columns of a task's rows packed into sortable 64-bit codes."""
-    day = tbl.column("day").to_numpy().astype(np.int64)
-    shop = tbl.column("shop_id").to_numpy().astype(np.int64)
-    contact = tbl.column("contact_id").to_numpy().astype(np.int64)
-    keys = np.stack([day, shop, contact], axis=1)
-    _, codes = np.unique(keys, axis=0, return_inverse=True)
-    return codes.reshape(-1)
-
-
-def _count_pairs(left: pa.Table, right: pa.Table, same_block: bool) -> pa.Table:
-    empty = pa.Table.from_pydict(
-        {"product_a": pa.array([], pa.int32()), "product_b": pa.array([], pa.int32()), "together": pa.array([], pa.int64())}
-    )
-    if left.num_rows == 0 or right.num_rows == 0:
-        return empty
-    both = pa.concat_tables([left.select(["day", "shop_id", "contact_id"]), right.select(["day", "shop_id", "contact_id"])])
-    codes = _basket_codes(both)
-    lb, rb = codes[: left.num_rows], codes[left.num_rows :]
-    lp = left.column("product_id").to_numpy().astype(np.int64)
-    rp = right.column("product_id").to_numpy().astype(np.int64)
-    lo, ro = np.argsort(lb, kind="stable"), np.argsort(rb, kind="stable")
-    lb, lp, rb, rp = lb[lo], lp[lo], rb[ro], rp[ro]
-    # Where each basket's run starts and how long it is on the right side.
-    r_start = np.searchsorted(rb, lb, side="left")
-    r_count = np.searchsorted(rb, lb, side="right") - r_start
-    keys_out, counts_out = [], []
-    i = 0
-    n = lb.size
-    while i < n:
-        # Take left rows until the chunk holds about _PAIR_CHUNK pairs.
-        cum = np.cumsum(r_count[i:])
-        stop = i + max(1, int(np.searchsorted(cum, _PAIR_CHUNK, side="right")))
-        rep = r_count[i:stop]
-        total = int(rep.sum())
-        if total:
-            left_idx = np.repeat(np.arange(i, stop), rep)
-            offsets = np.arange(total) - np.repeat(np.cumsum(rep) - rep, rep)
-            right_idx = np.repeat(r_start[i:stop], rep) + offsets
-            a, b = lp[left_idx], rp[right_idx]
-            if same_block:
-                keep = a < b
-                a, b = a[keep], b[keep]
-            else:
-                a, b = np.minimum(a, b), np.maximum(a, b)
-            key = ((a + _OFFSET).astype(np.uint64) << np.uint64(32)) | (b + _OFFSET).astype(np.uint64)
-            k, c = np.unique(key, return_counts=True)
-            keys_out.append(k)
-            counts_out.append(c)
-        i = stop
-    if not keys_out:
-        return empty
-    keys = np.concatenate(keys_out)
-    counts = np.concatenate(counts_out)
-    k, inv = np.unique(keys, return_inverse=True)
-    c = np.bincount(inv.reshape(-1), weights=counts).astype(np.int64)
-    a = ((k >> np.uint64(32)).astype(np.int64) - _OFFSET).astype(np.int32)
-    b = ((k & np.uint64(0xFFFFFFFF)).astype(np.int64) - _OFFSET).astype(np.int32)
-    return pa.Table.from_pydict({"product_a": a, "product_b": b, "together": c})
-
-
-def pair_counts(members: DataFrame, *, block: int = 2048, shard_rows: int = 500_000) -> DataFrame:
+def _pair_codes(left: pa.ListArray, right: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Distinct pairs a < b of each row's left and right products, packed into 64
+    bits, with their counts, for a bounded number of pairs at a time."""
+    a, b = (x.flatten().to_numpy().astype(np.int64) for x in (left, right))
+    rows, sizes = left.value_lengths().to_numpy(), right.value_lengths().to_numpy().astype(np.int64)
+    partners, starts = np.repeat(sizes, rows), np.repeat(np.cumsum(sizes) - sizes, rows)
+    ends = np.cumsum(partners)
+    low = 0
+    while low < len(a):
+        high = max(low + 1, int(np.searchsorted(ends, (ends[low - 1] if low else 0) + _PAIR_CHUNK, side="right")))
+        n = partners[low:high]
+        within = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+        one, two = np.repeat(a[low:high], n), b[np.repeat(starts[low:high], n) + within]
+        kept = one < two
+        yield np.unique((one[kept] + _OFFSET).astype(np.uint64) << np.uint64(32) | (two[kept] + _OFFSET).astype(np.uint64), return_counts=True)
+        low = high
+
+
+def basket_chunks(members: DataFrame, chunk: int) -> DataFrame:
+    """(left, right): every two chunks of each basket's sorted products, a chunk
+    with itself included. A basket of up to ``chunk`` products is one row."""
+    baskets = members.groupBy("day", "shop_id", "contact_id").agg(F.array_sort(F.collect_set("product_id")).alias("items"))
+    starts = F.sequence(F.lit(1), F.size("items"), F.lit(chunk))
+    first = baskets.where(F.size("items") > 1).select("items", F.explode(starts).alias("i"))
+    both = first.select("items", "i", F.explode(F.sequence(F.col("i"), F.size("items"), F.lit(chunk))).alias("j"))
+    return both.select(F.slice("items", F.col("i"), F.lit(chunk)).alias("left"), F.slice("items", F.col("j"), F.lit(chunk)).alias("right"))
+
+
+def pair_counts(members: DataFrame, *, chunk: int = 256) -> DataFrame:
     """``(product_a, product_b, together)`` for every pair a < b sharing at
-    least one basket, from distinct basket members ``(day, shop_id,
-    contact_id, product_id)``."""
-    spark = members.sparkSession
-    ship_package(spark)
-    sizes = members.agg(F.count("*").alias("rows"), F.count_distinct("product_id").alias("products")).first()
-    nb = max(1, math.ceil((sizes["products"] or 0) / block))
-    shards = max(1, math.ceil((sizes["rows"] or 0) * (nb + 1) / shard_rows))
-    keyed = members.select(
-        "day", "shop_id", "contact_id", "product_id",
-        F.pmod(F.xxhash64("product_id"), F.lit(nb)).alias("pb"),
-        F.pmod(F.xxhash64("day", "shop_id", "contact_id"), F.lit(shards)).alias("sh"),
-    )
-    left = keyed.withColumn("i", F.col("pb")).withColumn("j", F.explode(F.sequence(F.col("pb"), F.lit(nb - 1).cast("long"))))
-    right = keyed.withColumn("j", F.col("pb")).withColumn("i", F.explode(F.sequence(F.lit(0).cast("long"), F.col("pb"))))
-
-    def count(lt: pa.Table, rt: pa.Table) -> pa.Table:
-        same = lt.num_rows > 0 and lt.column("i")[0].as_py() == lt.column("j")[0].as_py()
-        return _count_pairs(lt, rt, same)
-
-    partial = left.groupBy("i", "j", "sh").cogroup(right.groupBy("i", "j", "sh")).applyInArrow(count, _PAIR_SCHEMA)
+    least one basket, from basket members ``(day, shop_id, contact_id,
+    product_id)``; repeated members count once."""
+    ship_package(members.sparkSession)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for codes, counts in _pair_codes(*batch.columns):
+                a = (codes >> np.uint64(32)).astype(np.int64) - _OFFSET
+                b = (codes & np.uint64(0xFFFFFFFF)).astype(np.int64) - _OFFSET
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(a.astype(np.int32)), pa.array(b.astype(np.int32)), pa.array(counts.astype(np.int64))],
+                    names=["product_a", "product_b", "together"],
+                )
+
+    partial = basket_chunks(members, chunk).mapInArrow(count, "product_a int, product_b int, together long")
     return partial.groupBy("product_a", "product_b").agg(F.sum("together").alias("together"))
 
 

@@ -24,8 +24,22 @@ def ingest_sales(raw: DataFrame, out_dir: str, partition_by_month: bool = False)
 
 
 def read_sales_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Receipt lines from CSV files with a header, read with the declared all-text schema."""
-    return spark.read.csv(path, schema=tables.RAW_SALES_SCHEMA, header=True)
+    """Receipt lines from a CSV file or folder with header lines, all as text.
+
+    Columns are found by their name in the header, in any order that the files
+    share; files that disagree are an error. Empty fields are NULL. Quoted
+    fields may hold commas, quotes (doubled) and line breaks, so one file is
+    read by one task: export large tables as many files.
+    """
+    lines = spark.read.csv(
+        path, header=True, enforceSchema=False, inferSchema=False, multiLine=True, quote='"', escape='"')
+    return lines.select(*[F.nullif(F.col(c), F.lit("")).alias(c) for c in tables.RAW_SALES_COLUMNS])
+
+
+def ingest_sales_csv(spark: SparkSession, path: str, out_dir: str) -> DataFrame:
+    """Typed, cleaned sales lines from a folder of exported CSV files, stored in
+    ``<out_dir>/sales``; other lines go to ``<out_dir>/quarantine`` as text."""
+    return ingest_sales(read_sales_csv(spark, path), out_dir)
 
 
 def ingest_raw_sales(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -139,3 +153,26 @@ WHERE __index_level_0__ NOT IN (SELECT product_id FROM u)
 UNION ALL
 SELECT product_id, name FROM u
 """
+
+
+def complete_product_catalog(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A name for every sold product: gaps in the dictionary are filled with the
+    names printed on receipts. Stored as a catalog keyed on product id."""
+    catalog = C.dictionary_as_catalog(tables.product_dictionary(spark, sf_dir))
+    named = C.complete_names(catalog, tables.pos_lines(spark, sf_dir))
+    return keyed_store.replace(spark, job_dir(spark, sf_dir, "completed_catalog"), named, "product_id")
+
+
+COMPLETE_PRODUCT_CATALOG_SQL = """
+WITH d AS (
+  SELECT CAST(__index_level_0__ AS INTEGER) AS product_id, name FROM product_dictionary
+  WHERE __index_level_0__ BETWEEN -2147483648 AND 2147483647
+), p AS (
+  SELECT TRY_CAST(trim(product_id, ' ') AS INTEGER) AS product_id, nullif(trim(name, ' '), '') AS name FROM pos_lines
+  WHERE regexp_full_match(trim(product_id, ' '), '[0-9]+') AND TRY_CAST(trim(product_id, ' ') AS INTEGER) IS NOT NULL
+), n AS (SELECT product_id, name, count(*) AS n FROM p WHERE name IS NOT NULL GROUP BY ALL),
+u AS (SELECT product_id, name FROM n QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY n DESC, name) = 1)
+SELECT product_id, coalesce(d.name, u.name) AS name,
+       CASE WHEN d.name IS NOT NULL THEN 'dictionary' WHEN u.name IS NOT NULL THEN 'receipts' END AS name_source
+FROM (SELECT product_id FROM d UNION SELECT product_id FROM p) LEFT JOIN d USING (product_id) LEFT JOIN u USING (product_id)
+"""

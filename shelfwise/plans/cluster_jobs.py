@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwise.operators import catalog as C
 from shelfwise.operators import clustering as K
-from shelfwise.sources import tables
-from shelfwise.sources import keyed_store
+from shelfwise.operators import models as ML
+from shelfwise.sources import keyed_store, tables
 from shelfwise.workspace import job_dir
 
 _POINTS_SQL = (
@@ -168,20 +170,44 @@ def train_sub_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
     return two_level_clusters(tables.product_vectors(spark, sf_dir), job_dir(spark, sf_dir, "sub_clusters"))
 
 
-def sweep_cluster_counts(spark: SparkSession, sf_dir: str, k_from: int = 5, k_to: int = 199) -> DataFrame:
-    """Silhouette of K-means for every k in [k_from, k_to] below the number of
-    distinct vectors; ``chosen`` marks the best (smallest k on ties)."""
-    vectors = tables.word_vectors(spark, sf_dir).select(F.col("vector").cast("array<double>").alias("vector"))
+def cluster_trained_products(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Named products grouped by how customers buy them: vectors are learned from
+    baskets and stored, then the stored vectors are clustered."""
+    out = job_dir(spark, sf_dir, "trained_product_clusters")
+    sentences = ML.training_sentences(tables.receipt_facts(spark, sf_dir))
+    ML.embedding_table(ML.fit_embeddings(sentences)).write.mode("overwrite").parquet(f"{out}/vectors")
+    vectors = spark.read.parquet(f"{out}/vectors")
+    k = min(K.K, vectors.select("vector").distinct().count())
+    clusters = train_clusters(vectors, out, k) if k > 1 else vectors.select("product_id", F.lit(0).alias("cluster"))
+    catalog = C.dictionary_as_catalog(tables.product_dictionary(spark, sf_dir))
+    return C.lookup_names(clusters, catalog).select("product_id", "name", "cluster")
+
+
+def score_cluster_counts(vectors: DataFrame, counts: Iterable[int], out: str) -> DataFrame:
+    """Silhouette of K-means for every number of clusters in ``counts`` (2 or
+    more each) that is below the number of distinct vectors, stored at ``out``;
+    ``chosen`` marks the best, the smallest on ties. Each count is fitted by
+    itself, so its score does not depend on the others."""
+    spark = vectors.sparkSession
     distinct = vectors.select("vector").distinct().count()
-    ks = [k for k in range(k_from, k_to + 1) if k < distinct]
+    ks = [k for k in sorted(set(counts)) if k < distinct]
     scores = K.sweep(vectors, ks) if ks else []
     best = max(scores, key=lambda ks_: (ks_[1], -ks_[0]))[0] if scores else None
     rows = [(int(k), float(s), k == best) for k, s in scores]
-    out = job_dir(spark, sf_dir, "cluster_count_sweep")
     spark.createDataFrame(rows, "n_clusters BIGINT, score DOUBLE, chosen BOOLEAN").write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
 
+def sweep_cluster_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Silhouette of K-means for every number of product clusters from 5 to 199."""
+    return score_cluster_counts(tables.word_vectors(spark, sf_dir), range(5, 200), job_dir(spark, sf_dir, "cluster_count_sweep"))
+
+
+def sweep_cluster_counts_subset(spark: SparkSession, sf_dir: str, counts: Iterable[int] = range(5, 200)) -> DataFrame:
+    """Silhouette of K-means for the numbers of product clusters that the caller gives."""
+    return score_cluster_counts(tables.word_vectors(spark, sf_dir), counts, job_dir(spark, sf_dir, "chosen_cluster_counts"))
+
+
 def save_load_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Cluster centres stored with their estimator settings and read back."""
     out = job_dir(spark, sf_dir, "stored_clusters")

@@ -3,14 +3,16 @@ on held-out baskets, and the checkout answer table."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwise.operators import catalog as C
+from shelfwise.operators import copurchase as CP
 from shelfwise.operators import recommend as R
 from shelfwise.operators import similarity as SIM
 from shelfwise.operators import splits as S
 from shelfwise.operators.baskets import BASKET_KEY, basket_members
+from shelfwise.plans.basket_jobs import COPURCHASE_PAIR_COUNTS_SQL
 from shelfwise.sources import tables
 from shelfwise.workspace import job_dir
 
@@ -127,6 +129,44 @@ SELECT count(*)::BIGINT AS trials, count_if(hit)::BIGINT AS hits, count_if(hit)
 """
 
 
+def lift_recommendations(scanned: DataFrame, sales: DataFrame, vectors: DataFrame, k: int = 5) -> DataFrame:
+    """The k products most bought together with each scanned one, by lift.
+
+    ``vector_neighbour`` tells whether the partner is also among the scanned
+    product's k nearest vectors; it is NULL where that product has none.
+    """
+    pairs = CP.pair_lift(sales).select("product_a", "product_b", "together", F.round("lift", 6).alias("lift"))
+    both = pairs.union(pairs.select("product_b", "product_a", "together", "lift")).toDF("product_id", "partner_id", "together", "lift")
+    order = Window.partitionBy("product_id").orderBy(F.desc("lift"), F.desc("together"), "partner_id")
+    best = both.join(scanned, "product_id", "left_semi").withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    near = SIM.similar_products(scanned, vectors, k).select(
+        F.col("query_id").alias("product_id"), F.col("product_id").alias("partner_id"), F.lit(True).alias("near"))
+    known = SIM.usable_vectors(vectors).select("product_id", F.lit(True).alias("known"))
+    return best.join(near, ["product_id", "partner_id"], "left").join(known, "product_id", "left").select(
+        "product_id", "rank", "partner_id", "together", "lift",
+        F.when(F.col("known"), F.coalesce("near", F.lit(False))).alias("vector_neighbour"))
+
+
+def copurchase_lift_recommendations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Products bought together with each product scanned at the tills."""
+    return lift_recommendations(
+        _scanned(spark, sf_dir), tables.receipt_facts(spark, sf_dir), tables.product_vectors(spark, sf_dir))
+
+
+COPURCHASE_LIFT_RECOMMENDATIONS_SQL = f"""
+WITH pairs AS ({COPURCHASE_PAIR_COUNTS_SQL}),
+both_ AS (SELECT product_a AS product_id, product_b AS partner_id, together, round(lift, 6) AS lift FROM pairs
+          UNION ALL SELECT product_b, product_a, together, round(lift, 6) FROM pairs),
+ranked AS (SELECT *, CAST(row_number() OVER (PARTITION BY product_id ORDER BY lift DESC, together DESC, partner_id) AS INTEGER) AS rank
+           FROM both_ WHERE product_id IN (SELECT product_id FROM checkout_events)),
+near AS ({_neighbours_sql("SELECT product_id FROM checkout_events", 5)})
+SELECT r.product_id, r.rank, r.partner_id, r.together, r.lift,
+       CASE WHEN r.product_id IN (SELECT product_id FROM ({_VECTORS_SQL}))
+            THEN EXISTS (SELECT 1 FROM near n WHERE n.query_id = r.product_id AND n.product_id = r.partner_id) END AS vector_neighbour
+FROM ranked r WHERE r.rank <= 5
+"""
+
+
 def checkout_answers(
     events: DataFrame,
     users: DataFrame,

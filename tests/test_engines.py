@@ -41,7 +41,7 @@ def test_blocked_neighbours_equal_broadcast(spark, sf001):
     )
 
 
-def test_copurchase_blocks_match_brute_force(spark, sf001):
+def test_copurchase_chunks_match_brute_force(spark, sf001):
     facts = tables.receipt_facts(spark, sf001)
     members = CP.basket_sets(facts)
     baskets = defaultdict(set)
@@ -51,8 +51,8 @@ def test_copurchase_blocks_match_brute_force(spark, sf001):
     for items in baskets.values():
         for a, b in itertools.combinations(sorted(items), 2):
             want[(a, b)] += 1
-    # Small blocks and shards force many block pairs and basket shards.
-    got = {(r.product_a, r.product_b): r.together for r in CP.pair_counts(members, block=37, shard_rows=5000).collect()}
+    # Small chunks cut many baskets.
+    got = {(r.product_a, r.product_b): r.together for r in CP.pair_counts(members, chunk=3).collect()}
     assert got == dict(want)
 
 
@@ -64,11 +64,20 @@ def test_copurchase_hot_basket(spark):
     sales = spark.createDataFrame(rows, "sale_date_date STRING, shop_id INT, contact_id INT, product_id INT").withColumn(
         "sale_date_date", F.to_timestamp("sale_date_date")
     )
-    got = {(r.product_a, r.product_b): r.together for r in CP.pair_counts(CP.basket_sets(sales), block=16).collect()}
+    got = {(r.product_a, r.product_b): r.together for r in CP.pair_counts(CP.basket_sets(sales), chunk=16).collect()}
     assert len(got) == 300 * 299 // 2
     assert got[(1, 2)] == 2 and got[(3, 4)] == 1
 
 
+def test_copurchase_copies_only_large_baskets(spark, sf001):
+    members = CP.basket_sets(tables.receipt_facts(spark, sf001))
+    sizes = [r["count"] for r in members.groupBy("day", "shop_id", "contact_id").count().collect()]
+    chunks = lambda n: -(-n // 8)
+    want = sum(chunks(n) * (chunks(n) + 1) // 2 for n in sizes if n > 1)
+    assert CP.basket_chunks(members, 8).count() == want
+    assert CP.basket_chunks(members, max(sizes)).count() == sum(n > 1 for n in sizes)
+
+
 def test_approx_neighbours_recall(spark, sf001):
     approx = similarity_jobs.similar_products_approx(spark, sf001).collect()
     exact = similarity_jobs.similar_products_all(spark, sf001).collect()

@@ -40,6 +40,7 @@ CASES = [
     (catalog_jobs, "lookup_product_names"),
     (catalog_jobs, "load_product_catalog"),
     (catalog_jobs, "upsert_catalog_batch"),
+    (catalog_jobs, "complete_product_catalog"),
     (factor_jobs, "score_customer_items"),
     (factor_jobs, "holdout_rmse"),
     (factor_jobs, "top5_all_customers"),
@@ -56,6 +57,7 @@ CASES = [
     (similarity_jobs, "similar_products_named"),
     (similarity_jobs, "basket_holdout_hit_rate"),
     (similarity_jobs, "serve_checkout_batch"),
+    (similarity_jobs, "copurchase_lift_recommendations"),
     (cluster_jobs, "assign_clusters"),
     (cluster_jobs, "silhouette_of_assignments"),
     (cluster_jobs, "cluster_members"),
