@@ -25,6 +25,7 @@ UNDETERMINED = "und"
 SAMPLE_DOCS = 60
 SAMPLE_CHARS = 30_000
 ALPHABET = 60
+_SHARES = 64
 
 # Parsed side by side; each stretch starts a phrase of its own.
 _STRETCH = 256
@@ -148,8 +149,11 @@ def fit(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS, sample_chars: int =
     """
     usable = labelled.where("lang is not null and text is not null and text != ''").select(
         "lang", "text", F.xxhash64("text").alias("h"))
-    order = Window.partitionBy("lang").orderBy("h")
-    chosen = usable.select("lang", "h").distinct().withColumn("n", F.row_number().over(order)).where(F.col("n") <= sample_docs)
+    chosen = usable.select("lang", "h").distinct()
+    # First within shares of a language, so that its last ranking has few rows.
+    for keys in (["lang", F.pmod("h", F.lit(_SHARES))], ["lang"]):
+        order = Window.partitionBy(*keys).orderBy("h")
+        chosen = chosen.withColumn("n", F.row_number().over(order)).where(F.col("n") <= sample_docs)
     share = max(1, sample_chars // sample_docs)
     rows = usable.join(chosen.drop("n"), ["lang", "h"]).groupBy("lang", "h").agg(F.min(F.substring("text", 1, share)).alias("text")).collect()
     texts: dict[str, list[str]] = {}
