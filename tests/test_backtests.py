@@ -8,6 +8,8 @@ import numpy as np
 
 from oracle import duckdb_rows
 from shelfwise.operators.fold_in import fold_in, solve_non_negative
+from shelfwise.operators.models import factor_tables, fit_als
+from shelfwise.operators.recommend import recommend
 from shelfwise.plans import backtest_jobs, catalog_jobs, cluster_jobs
 from shelfwise.sources.tables import RAW_SALES_COLUMNS
 
@@ -36,6 +38,21 @@ def test_fold_in_counts_repeats(spark):
     assert list(found) == [7] and np.allclose(found[7], [1.0, 0.0])
 
 
+def test_planted_groups_and_fold_in_of_trained_users(spark):
+    # Made-up purchases: users and items of equal parity belong together.
+    rng = np.random.default_rng(3)
+    rows = [(u, int(i), 1.0) for u in range(60) for i in 2 * rng.integers(0, 15, 12) + u % 2]
+    ratings = spark.createDataFrame(rows, "user_id int, item_id int, rating float")
+    users, items = factor_tables(fit_als(ratings))
+    best = recommend(users, items, 3).collect()
+    assert len(best) == 180 and all(r.item_id % 2 == r.user_id % 2 for r in best)
+    # The solver's last step is the one that fold_in repeats.
+    fitted = {r.id: r.features for r in users.collect()}
+    found = {r.id: r.features for r in fold_in(ratings, items).collect()}
+    assert found.keys() == fitted.keys()
+    assert all(np.allclose(found[u], fitted[u], atol=1e-3) for u in fitted)
+
+
 def test_unseen_customers_report(spark, sf001):
     rows = {r.metric: r for r in backtest_jobs.als_holdout_by_customer(spark, sf001).collect()}
     assert set(rows) == {"precision_at_5", "ndcg_at_5", "map"}
