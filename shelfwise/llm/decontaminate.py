@@ -1,8 +1,10 @@
 """Find benchmark questions in a corpus, also with other numbers and names.
 
 Texts are reduced to templates: numbers, capitalised words and units become
-typed placeholders, all else is lower-cased. Windows of template words are
-hashed and joined with those of the benchmark. Where enough of a question's
+typed placeholders, all else is lower-cased. Since capitals mean nothing in a
+text set in capitals or without any, a second form keeps names as lower-case
+words. Windows of either form are hashed and joined with those of the benchmark.
+Where enough of a question's
 windows occur in a document, the values behind the placeholders are compared:
 each value of the question must stand for one value of the document throughout,
 and the other way round, as in a question that was given new parameters.
@@ -42,13 +44,27 @@ def template_of(token: Column) -> Column:
     return F.when(token == lower, number_or_word).when(token.rlike(r"^\p{Lu}\p{Ll}*$"), NAME).otherwise(lower)
 
 
-def _windows(hashes: str, tokens: str, window: int) -> Column:
-    """For each window of words one hash and the words as they were written; a
-    shorter text is one window, an empty one has none."""
-    last = F.greatest(F.size(hashes) - window, F.lit(0))
+def plain_of(token: Column) -> Column:
+    """The same placeholder or word for a token in any letter case."""
+    lower = F.lower(token)
+    return F.when(token.between("0", "9~"), NUMBER).when(lower.isin(UNITS), UNIT).otherwise(lower)
+
+
+def _with_hashes(texts: DataFrame, tokens: str) -> DataFrame:
+    """Add the hashes of all tokens in both forms."""
+    return texts.withColumn("hashes", F.transform(tokens, lambda t: F.xxhash64(template_of(t)))) \
+        .withColumn("plain_hashes", F.transform(tokens, lambda t: F.xxhash64(plain_of(t))))
+
+
+def _windows(tokens: str, window: int) -> Column:
+    """For each window of words the hashes of its two forms (one where they are
+    equal) and the words as they were written; a shorter text is one window, an
+    empty one has none."""
+    last = F.greatest(F.size("hashes") - window, F.lit(0))
+    hash_at = lambda hashes, at: F.xxhash64(*[F.get(hashes, at + n) for n in range(window)])
     joined = F.transform(F.sequence(F.lit(0), last), lambda at: F.struct(
-        F.xxhash64(*[F.get(hashes, at + n) for n in range(window)]).alias("hash"), F.slice(tokens, at + 1, window).alias("values")))
-    return F.when(F.size(hashes) > 0, joined)
+        F.array_distinct(F.array(hash_at("hashes", at), hash_at("plain_hashes", at))).alias("forms"), F.slice(tokens, at + 1, window).alias("values")))
+    return F.when(F.size("hashes") > 0, joined)
 
 
 def find_leaks(
@@ -65,7 +81,7 @@ def find_leaks(
     doc_id), item_id and coverage, the share of the item's windows found, at
     least ``min_coverage``. Windows with fewer than ``min_literals`` words that
     are no placeholders do not count, and items without any other window cannot
-    be found. Items with the same template and values are looked for once, under
+    be found. A window is found in either form. Items with the same template and values are looked for once, under
     the smallest item_id. Null and empty texts contain nothing.
     """
     items = (
@@ -73,18 +89,16 @@ def find_leaks(
         .select("item_id", tokens_of(F.col("text")).alias("item_tokens"))
         .groupBy("item_tokens").agg(F.min("item_id").alias("item_id"))
         .withColumn("template", F.transform("item_tokens", template_of))
-        .withColumn("hashes", F.transform("template", lambda t: F.xxhash64(t)))
     )
     literals = F.size(F.filter(F.slice("template", F.col("item_at") + 1, window), lambda t: ~t.isin(NUMBER, NAME, UNIT)))
-    item_windows = items.select("item_id", "template", F.posexplode(_windows("hashes", "item_tokens", window)).alias("item_at", "window")) \
-        .where(literals >= min_literals).select("item_id", "item_at", "window.hash")
-    sizes = item_windows.groupBy("item_id").agg(F.count("*").alias("item_windows"))
+    item_windows = _with_hashes(items, "item_tokens").select("item_id", "template", F.posexplode(_windows("item_tokens", window)).alias("item_at", "window")) \
+        .where(literals >= min_literals).select("item_id", "item_at", F.explode("window.forms").alias("hash"))
+    sizes = item_windows.groupBy("item_id").agg(F.countDistinct("item_at").alias("item_windows"))
 
     # Every window carries its words, so the texts are read once and never shuffled.
-    doc_windows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), tokens_of(F.col("text")).alias("tokens")) \
-        .withColumn("hashes", F.transform("tokens", lambda t: F.xxhash64(template_of(t)))) \
-        .select("doc_id", "text_hash", F.posexplode(_windows("hashes", "tokens", window)).alias("doc_at", "window")) \
-        .select("doc_id", "text_hash", "doc_at", "window.hash", "window.values")
+    doc_windows = _with_hashes(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), tokens_of(F.col("text")).alias("tokens")), "tokens") \
+        .select("doc_id", "text_hash", F.posexplode(_windows("tokens", window)).alias("doc_at", "window")) \
+        .select("doc_id", "text_hash", "doc_at", F.explode("window.forms").alias("hash"), "window.values")
     found = (
         doc_windows.join(item_windows, "hash")
         .groupBy("doc_id", "text_hash", "item_id")
@@ -102,7 +116,8 @@ def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def _consistent(window: int) -> Column:
-    """Whether item and document values match one to one behind the placeholders.
+    """Whether item and document values match one to one behind the placeholders,
+    in any letter case.
 
     One copy of the item lies on one diagonal; the fullest one is compared.
     """
@@ -116,15 +131,15 @@ def _consistent(window: int) -> Column:
         return F.array_distinct(F.flatten(F.transform(on_it, lambda p: F.filter(
             F.arrays_zip(
                 F.slice("template", p.item_at + 1, window).alias("kind"),
-                F.slice("item_tokens", p.item_at + 1, window).alias("item_value"),
-                p["values"].alias("doc_value"),
+                F.transform(F.slice("item_tokens", p.item_at + 1, window), F.lower).alias("item_value"),
+                F.transform(p["values"], F.lower).alias("doc_value"),
             ),
-            lambda s: s.kind.isin(NUMBER, NAME, UNIT),
+            lambda s: s.kind.isin(NUMBER, NAME, UNIT) | s.item_value.isin(UNITS),
         ))))
 
     def one_to_one(slots: Column) -> Column:
-        different = lambda value: F.size(F.array_distinct(F.transform(slots, value)))
-        return (F.size(slots) == different(lambda s: s.item_value)) & (F.size(slots) == different(lambda s: s.doc_value))
+        different = lambda value: F.size(F.array_distinct(F.transform(slots, lambda s: F.struct(s.kind, s[value]))))
+        return (F.size(slots) == different("item_value")) & (F.size(slots) == different("doc_value"))
 
     shifts = F.transform("places", lambda p: p.doc_at - p.item_at)
     return _bind(shifts, lambda all_shifts: _bind(fullest(all_shifts), lambda shift: _bind(slots(shift), one_to_one)))
