@@ -50,21 +50,16 @@ def plain_of(token: Column) -> Column:
     return F.when(token.between("0", "9~"), NUMBER).when(lower.isin(UNITS), UNIT).otherwise(lower)
 
 
-def _with_hashes(texts: DataFrame, tokens: str) -> DataFrame:
-    """Add the hashes of all tokens in both forms."""
-    return texts.withColumn("hashes", F.transform(tokens, lambda t: F.xxhash64(template_of(t)))) \
-        .withColumn("plain_hashes", F.transform(tokens, lambda t: F.xxhash64(plain_of(t))))
-
-
-def _windows(tokens: str, window: int) -> Column:
-    """For each window of words the hashes of its two forms (one where they are
-    equal) and the words as they were written; a shorter text is one window, an
-    empty one has none."""
-    last = F.greatest(F.size("hashes") - window, F.lit(0))
-    hash_at = lambda hashes, at: F.xxhash64(*[F.get(hashes, at + n) for n in range(window)])
-    joined = F.transform(F.sequence(F.lit(0), last), lambda at: F.struct(
-        F.array_distinct(F.array(hash_at("hashes", at), hash_at("plain_hashes", at))).alias("forms"), F.slice(tokens, at + 1, window).alias("values")))
-    return F.when(F.size("hashes") > 0, joined)
+def _windows(texts: DataFrame, tokens: str, at: str, window: int) -> DataFrame:
+    """For each window of words, the hash of either form in a row of its own, with
+    ``at``, the place of its first word. A shorter text is one window, an empty
+    one has none."""
+    hashed = texts.withColumn("hashes", F.transform(tokens, lambda t: F.xxhash64(template_of(t)))).withColumn(
+        "plain_hashes", F.zip_with(tokens, "hashes", lambda t, h: F.when(t == F.lower(t), h).otherwise(F.xxhash64(plain_of(t)))))
+    places = F.when(F.size("hashes") > 0, F.sequence(F.lit(0), F.greatest(F.size("hashes") - window, F.lit(0))))
+    hash_of = lambda hashes: F.xxhash64(*[F.get(hashes, F.col(at) + n) for n in range(window)])
+    # One row per place first: hashes are then computed in compiled code, not in a lambda.
+    return hashed.select("*", F.explode(places).alias(at)).select(*texts.columns, at, F.explode(F.array(hash_of("hashes"), hash_of("plain_hashes"))).alias("hash"))
 
 
 def find_leaks(
@@ -81,8 +76,9 @@ def find_leaks(
     doc_id), item_id and coverage, the share of the item's windows found, at
     least ``min_coverage``. Windows with fewer than ``min_literals`` words that
     are no placeholders do not count, and items without any other window cannot
-    be found. A window is found in either form. Items with the same template and values are looked for once, under
-    the smallest item_id. Null and empty texts contain nothing.
+    be found. A window is found in either form. Items with the same template and
+    values are looked for once, under the smallest item_id. Null and empty texts
+    contain nothing.
     """
     items = (
         benchmark.where("text is not null").groupBy("text").agg(F.min("item_id").alias("item_id"))
@@ -91,23 +87,29 @@ def find_leaks(
         .withColumn("template", F.transform("item_tokens", template_of))
     )
     literals = F.size(F.filter(F.slice("template", F.col("item_at") + 1, window), lambda t: ~t.isin(NUMBER, NAME, UNIT)))
-    item_windows = _with_hashes(items, "item_tokens").select("item_id", "template", F.posexplode(_windows("item_tokens", window)).alias("item_at", "window")) \
-        .where(literals >= min_literals).select("item_id", "item_at", F.explode("window.forms").alias("hash"))
+    item_windows = _windows(items, "item_tokens", "item_at", window).where(literals >= min_literals).select("item_id", "item_at", "hash").distinct()
     sizes = item_windows.groupBy("item_id").agg(F.countDistinct("item_at").alias("item_windows"))
 
     # Every window carries its words, so the texts are read once and never shuffled.
-    doc_windows = _with_hashes(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), tokens_of(F.col("text")).alias("tokens")), "tokens") \
-        .select("doc_id", "text_hash", F.posexplode(_windows("tokens", window)).alias("doc_at", "window")) \
-        .select("doc_id", "text_hash", "doc_at", F.explode("window.forms").alias("hash"), "window.values")
+    doc_tokens = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), tokens_of(F.col("text")).alias("tokens"))
+    doc_windows = _windows(doc_tokens, "tokens", "doc_at", window) \
+        .select("doc_id", "text_hash", "doc_at", "hash", F.slice("tokens", F.col("doc_at") + 1, window).alias("values"))
     found = (
         doc_windows.join(item_windows, "hash")
+        .groupBy("doc_id", "text_hash", "item_id", (F.col("doc_at") - F.col("item_at")).alias("shift"))
+        .agg(F.collect_set(F.struct("item_at", "values")).alias("places"))
         .groupBy("doc_id", "text_hash", "item_id")
-        .agg(F.collect_set(F.struct("doc_at", "item_at", "values")).alias("places"))
+        .agg(F.collect_list("places").alias("diagonals"))
         .join(sizes, "item_id")
-        .withColumn("coverage", F.size(F.array_distinct(F.transform("places", lambda p: p.item_at))) / F.col("item_windows"))
+        .withColumn("coverage", F.size(F.array_distinct(F.flatten(F.transform("diagonals", lambda d: d.item_at)))) / F.col("item_windows"))
         .where(F.col("coverage") >= min_coverage)
     )
-    return found.join(items, "item_id").where(_consistent(window)).select("doc_id", "text_hash", "item_id", "coverage")
+    # One copy of the item lies on one diagonal. Where a copy is broken up, none
+    # is full enough, and the fullest are compared.
+    share = lambda places: F.size(places) / F.col("item_windows")
+    enough = F.least(F.lit(min_coverage), F.array_max(F.transform("diagonals", share)))
+    full = found.withColumn("diagonals", _bind(enough, lambda least: F.filter("diagonals", lambda d: share(d) >= least)))
+    return full.join(items, "item_id").where(F.exists("diagonals", lambda d: _consistent(d, window))).select("doc_id", "text_hash", "item_id", "coverage")
 
 
 def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -115,34 +117,23 @@ def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
-def _consistent(window: int) -> Column:
+def _consistent(places: Column, window: int) -> Column:
     """Whether item and document values match one to one behind the placeholders,
-    in any letter case.
-
-    One copy of the item lies on one diagonal; the fullest one is compared.
-    """
-
-    def fullest(shifts: Column) -> Column:
-        sizes = F.transform(F.array_distinct(shifts), lambda d: F.struct(F.size(F.filter(shifts, lambda s: s == d)).alias("n"), d.alias("shift")))
-        return F.array_max(sizes).shift
-
-    def slots(shift: Column) -> Column:
-        on_it = F.filter("places", lambda p: p.doc_at - p.item_at == shift)
-        return F.array_distinct(F.flatten(F.transform(on_it, lambda p: F.filter(
-            F.arrays_zip(
-                F.slice("template", p.item_at + 1, window).alias("kind"),
-                F.transform(F.slice("item_tokens", p.item_at + 1, window), F.lower).alias("item_value"),
-                F.transform(p["values"], F.lower).alias("doc_value"),
-            ),
-            lambda s: s.kind.isin(NUMBER, NAME, UNIT) | s.item_value.isin(UNITS),
-        ))))
+    in any letter case."""
+    slots = F.array_distinct(F.flatten(F.transform(places, lambda p: F.filter(
+        F.arrays_zip(
+            F.slice("template", p.item_at + 1, window).alias("kind"),
+            F.transform(F.slice("item_tokens", p.item_at + 1, window), F.lower).alias("item_value"),
+            F.transform(p["values"], F.lower).alias("doc_value"),
+        ),
+        lambda s: s.kind.isin(NUMBER, NAME, UNIT) | s.item_value.isin(UNITS),
+    ))))
 
     def one_to_one(slots: Column) -> Column:
         different = lambda value: F.size(F.array_distinct(F.transform(slots, lambda s: F.struct(s.kind, s[value]))))
         return (F.size(slots) == different("item_value")) & (F.size(slots) == different("doc_value"))
 
-    shifts = F.transform("places", lambda p: p.doc_at - p.item_at)
-    return _bind(shifts, lambda all_shifts: _bind(fullest(all_shifts), lambda shift: _bind(slots(shift), one_to_one)))
+    return _bind(slots, one_to_one)
 
 
 def without_leaks(docs: DataFrame, leaks: DataFrame) -> DataFrame:
