@@ -3,7 +3,8 @@
 NN-descent starts from rough neighbour lists and improves them by joining
 neighbours of neighbours: whoever is near the same node is probably near each
 other. Queries then search the graph greedily: the best nodes found so far are
-expanded to their neighbours until nothing better turns up.
+expanded to their neighbours until nothing better turns up. The longest vectors
+are far from all others in space but score high, so every query meets them.
 
 Equal vectors are one node. Nodes and queries are handled in bounded groups;
 vectors travel to a group once, however many of its lists name them.
@@ -28,6 +29,7 @@ GROUP_SIZE = 8_000
 POOL = 200
 EXPANDED = 150
 SEARCH_ROUNDS = 8
+LONGEST = 200
 SEED = 11
 
 _LISTS = "node long, near array<long>, scores array<float>"
@@ -74,15 +76,20 @@ def _merged(lists: DataFrame, parts: int, keep: int) -> DataFrame:
 
 
 def _rough_lists(points: DataFrame, count: int, width: int, keep: int) -> DataFrame:
-    """Exact neighbours within small cells, cut by random planes: a few cuttings."""
+    """Exact neighbours within small cells, cut by random planes: a few cuttings.
+    One more deals the points at random, so that those alone in their cells get
+    neighbours too."""
     bits = max(0, int(np.ceil(np.log2(max(1, count / LEAF_SIZE)))))
+    deals = max(1, count // LEAF_SIZE)
     planes = np.random.default_rng(SEED).normal(size=(TREES * bits, width)).astype(np.float32)
 
     def cut(batches):
         for batch in batches:
             sides = _matrix(pa.chunked_array([batch.column(1)])) @ planes.T > 0
-            for tree in range(TREES):
-                cell = sides[:, tree * bits : (tree + 1) * bits] @ (1 << np.arange(bits)) if bits else np.zeros(batch.num_rows, int)
+            mixed = batch.column(0).to_numpy().astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+            dealt = (mixed >> np.uint64(32)) % np.uint64(deals)
+            for tree in range(TREES + 1 if bits else 1):
+                cell = sides[:, tree * bits : (tree + 1) * bits] @ (1 << np.arange(bits)) if tree < TREES and bits else dealt
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0), batch.column(1), pa.array(np.full(batch.num_rows, tree, np.int32)), pa.array(cell.astype(np.int64))],
                     names=["node", "vector", "tree", "cell"])
@@ -154,10 +161,13 @@ def build_graph(points: DataFrame, count: int, width: int, keep: int = NEIGHBOUR
     return graph
 
 
-def search(queries: DataFrame, graph: DataFrame, points: DataFrame, count: int, pool: int = POOL, rounds: int = SEARCH_ROUNDS) -> DataFrame:
+def search(
+    queries: DataFrame, graph: DataFrame, points: DataFrame, count: int, longest: list[int], pool: int = POOL, rounds: int = SEARCH_ROUNDS,
+) -> DataFrame:
     """The best nodes found for each query, as lists of up to ``pool``.
 
-    ``queries`` has query, vector and start (a node to begin at). Each round
+    ``queries`` has query, vector and start (a node to begin at); all are also
+    compared with the nodes in ``longest``. Each round
     expands those of a query's ``EXPANDED`` best nodes that were not expanded
     before, until there are none or ``rounds`` have passed.
     """
@@ -172,9 +182,13 @@ def search(queries: DataFrame, graph: DataFrame, points: DataFrame, count: int,
         frontier = written(frontier, "frontier")
         if frontier.isEmpty():
             break
-        done = frontier if done is None else frontier.union(done)
-        reached = frontier.join(graph.select("node", "near"), "node").select("query", F.explode(F.concat("near", F.array("node"))).alias("node")) \
+        first = done is None
+        done = frontier if first else frontier.union(done)
+        near = F.coalesce("near", F.array().cast("array<long>"))
+        reached = frontier.join(graph.select("node", "near"), "node", "left").select("query", F.explode(F.concat(near, F.array("node"))).alias("node")) \
             .groupBy("query").agg(F.collect_set("node").alias("reached")).join(asked, "query")
+        if first:
+            reached = reached.withColumn("reached", F.array_union("reached", F.array(*map(F.lit, longest)).cast("array<long>")))
 
         def compare(lists: pa.Table, vectors: pa.Table) -> pa.Table:
             nodes = vectors.column("node").to_numpy()
@@ -190,7 +204,7 @@ def search(queries: DataFrame, graph: DataFrame, points: DataFrame, count: int,
             return _lists(np.repeat(lists.column("query").to_numpy(), sizes), nodes[places], scores, pool)
 
         more = _with_vectors(reached.select("group", "query", "vector", "reached"), points, "reached", compare)
-        found = written(_merged(found.where(F.size("near") > 1).union(more), parts, pool), "found")
+        found = written(_merged(more if first else found.union(more), parts, pool), "found")
     return found
 
 
@@ -227,7 +241,8 @@ def nearest(vectors: DataFrame, is_query, k: int = 20) -> DataFrame:
 
     asked = usable.where(is_query(F.col("vec_id"))).withColumnRenamed("vec_id", "query").join(first, ["hash", "embedding"])
     queries = written(asked.select("query", F.concat("embedding", F.array(F.lit(0.0).cast("float"))).alias("vector"), F.col("node").alias("start")), "queries")
-    found = search(queries, graph, points, count).select(F.col("node").alias("query"), F.explode(F.slice("near", 1, 2 * k + 1)).alias("node"))
+    longest_nodes = [row.node for row in points.orderBy(F.element_at("vector", -1), "node").select("node").limit(LONGEST).collect()]
+    found = search(queries, graph, points, count, longest_nodes).select(F.col("node").alias("query"), F.explode(F.slice("near", 1, 2 * k + 1)).alias("node"))
 
     exact = F.aggregate(F.zip_with(F.col("vector"), F.col("embedding"), lambda a, b: a.cast("double") * b), F.lit(0.0), lambda total, x: total + F.coalesce(x, F.lit(0.0)))
     scored = found.join(first.select("node", "embedding"), "node").join(queries.select("query", "vector"), "query").select("query", "node", exact.alias("score"))

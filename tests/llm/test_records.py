@@ -77,3 +77,25 @@ def test_neighbours_reach_the_exact_ones(spark):
         hits += len(set(order) & set(got))
     assert hits / (10 * len(found)) >= 0.9
     assert neighbours.nearest(table.where("vec_id >= 9000 and vec_id != 9060"), lambda i: i % 20 == 0).count() == 0
+
+
+def test_long_vectors_are_found_and_find_others(spark):
+    rng = np.random.default_rng(5)
+    vectors = rng.normal(size=(4000, 16)) * np.exp(rng.normal(size=(4000, 1)))
+    vectors[[100, 1001, 2002]] *= 1000
+    vectors = vectors.astype(np.float32)
+    table = spark.createDataFrame([(n, v.tolist()) for n, v in enumerate(vectors)], "vec_id long, embedding array<float>")
+    found: dict[int, set[int]] = {}
+    for r in neighbours.nearest(table, lambda i: i % 100 == 0, k=10).collect():
+        found.setdefault(r.query_id, set()).add(r.vec_id)
+    assert set(found) == set(range(0, 4000, 100)) and {len(got) for got in found.values()} == {10}
+    scores = vectors.astype(float) @ vectors[::100].astype(float).T
+    scores[np.arange(0, 4000, 100), np.arange(40)] = -np.inf
+    best = np.argsort(-scores, axis=0)[:10].T
+    assert sum(len(found[100 * n] & set(row.tolist())) for n, row in enumerate(best)) / 400 >= 0.9
+
+
+def test_equal_vectors_find_each_other(spark):
+    table = spark.createDataFrame([(n, [1.0, 2.0]) for n in range(30)], "vec_id long, embedding array<float>")
+    found = neighbours.nearest(table, lambda i: i == 3, k=20).orderBy("rank").collect()
+    assert [r.vec_id for r in found] == [n for n in range(21) if n != 3]
