@@ -1,7 +1,7 @@
 """Find credentials in texts and tell them from look-alikes.
 
 Long runs of letters, digits and key characters with a digit among them are
-candidates. A random forest then decides which are secrets, from the length,
+candidates, and so is whatever is assigned to a name such as password. A random forest then decides which are secrets, from the length,
 the transitions between kinds of characters, the share covered by words of the
 corpus, the path of the document and the words around. Everything runs in
 Spark's own functions and MLlib.
@@ -27,11 +27,26 @@ TREES, DEPTH, SEED = 30, 6, 7
 WORD_FEATURES = 64
 REDACTED = "<secret>"
 
-_KEY = r"A-Za-z0-9_+/=\-"
-_CANDIDATE = rf"(?<![{_KEY}])(?=[A-Za-z_+/=\-]*+[0-9])[{_KEY}]{{{MIN_LENGTH},}}+"
-
 # Names that credentials are assigned to, in code and configuration files.
-_ASSIGNED = r"(?i)(token|secret|password|passwd|pwd|api_?key|access_?key|private_?key|credentials?|auth)[\"']?\s*(=|:|:=|=>)\s*[\"']?$"
+_NAME = r"(?:token|secret|password|passwd|pwd|api_?key|access_?key|private_?key|credentials?|auth)[\"']?"
+_SIGN = r"(?::=|=>|=|:)"
+_ASSIGNED = rf"(?i){_NAME}\s*{_SIGN}\s*[\"']?$"
+
+# Assigned values may be short or without digits: in quotes, right after the
+# sign (as in urls and .env files), or alone on the rest of the line.
+_GAP = r"[ \t]{0,4}"
+_VALUE = r"(?![=:>]|//)[^\s\"'`,;&<>(){}\[\]]++"
+_VALUES = "|".join([
+    rf"(?<=[\"'])(?<=(?i:{_NAME}){_GAP}{_SIGN}{_GAP}[\"'])[^\"'<>\r\n]++(?=[\"'])",
+    rf"(?<=[=:>])(?<=(?i:{_NAME}){_SIGN}){_VALUE}",
+    rf"(?<=[=:> \t])(?<=(?i:{_NAME}){_GAP}{_SIGN}{_GAP}){_VALUE}(?=[ \t]*+(?:[\r\n]|\z))",
+])
+
+# '=' only pads the end of a key; before a value it is an assignment.
+_KEY = r"A-Za-z0-9_+/\-"
+_LONG = rf"(?<![{_KEY}])(?=[A-Za-z_+/\-]*+[0-9])[{_KEY}]{{{MIN_LENGTH},}}+(?:={{1,2}}+(?![{_KEY}\"']))?+"
+_CANDIDATE = f"{_VALUES}|{_LONG}"
+
 
 def _candidates_of(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_CANDIDATE), F.lit(0))
@@ -51,15 +66,17 @@ def find_candidates(docs: DataFrame) -> DataFrame:
     """
     found = docs.where(F.col("text").rlike(_CANDIDATE)).select("doc_id", F.xxhash64("text").alias("text_hash"), "text", F.coalesce("source", F.lit("")).alias("path")) \
         .dropDuplicates(["doc_id", "text_hash"]) \
-        .withColumn("pieces", _pieces_between(F.col("text"))) \
-        .select("doc_id", "text_hash", "path", F.posexplode(F.arrays_zip(_candidates_of(F.col("text")).alias("candidate"), F.col("pieces").alias("left"), F.slice("pieces", 2, F.size("pieces")).alias("right"))).alias("n", "at")) \
+        .withColumn("pieces", _pieces_between(F.col("text"))).withColumn("candidates", _candidates_of(F.col("text"))) \
+        .select("doc_id", "text_hash", "path", F.posexplode(F.arrays_zip(
+            F.col("candidates").alias("candidate"), F.col("pieces").alias("left"), F.slice("pieces", 2, F.size("pieces")).alias("right"),
+            F.concat(F.array(F.lit("")), "candidates").alias("previous"))).alias("n", "at")) \
         .where("at.candidate is not null")
     so_far = Window.partitionBy("doc_id", "text_hash").orderBy("n").rowsBetween(Window.unboundedPreceding, 0)
     length = F.length("at.candidate")
     return found.select(
         "doc_id", "text_hash", "n", (F.sum(F.length("at.left") + length).over(so_far) - length + 1).cast("int").alias("start"),
         F.col("at.candidate").alias("candidate"), "path",
-        F.right("at.left", F.lit(60)).alias("before"), F.left(F.coalesce("at.right", F.lit("")), F.lit(60)).alias("after"),
+        F.right(F.concat("at.previous", "at.left"), F.lit(60)).alias("before"), F.left(F.coalesce("at.right", F.lit("")), F.lit(60)).alias("after"),
     )
 
 
