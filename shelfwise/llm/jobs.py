@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import bpe, chat, decontaminate, language, lm_score, neighbours, secrets, simhash, url_rules, warc
+from shelfwise.llm import block_search, bpe, chat, decontaminate, language, lm_score, manifest, neighbours, secrets, simhash, url_rules, vectors, warc, whitening
 from shelfwise.workspace import scratch_dir
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
@@ -94,6 +94,38 @@ def find_benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     return found.select("doc_id", "item_id", "coverage")
 
 
+def search_exactly(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 vectors with the highest inner product for every twentieth one, all
+    components rounded down to 64ths."""
+    rows, width = vectors.whole_numbers(read(spark, sf_dir, "embeddings"), scale=64)
+    return block_search.top_k(rows, width, lambda vec_id: vec_id % 20 == 0, k=20)
+
+
+def prove_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A manifest of all documents by language, and a check of each against it.
+
+    A third of the documents is checked with its capitals lowered, to show that
+    the manifest notices. The root is given as it follows from the checked text.
+    """
+    docs = read(spark, sf_dir, "documents")
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    altered = F.when(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0, F.translate("text", letters, letters.lower())).otherwise(F.col("text"))
+    fields = ["doc_id", "source", "lang", "n_chars"]
+    rows = docs.select("doc_id", "lang", manifest.digest_of_fields(*fields, "text").alias("leaf"), manifest.digest_of_fields(*fields, altered).alias("checked"))
+    proved = manifest.prove(manifest.build(rows, group="lang", order="doc_id", leaf="leaf"))
+    folded = proved.withColumn("folded_root", manifest.fold("checked", "manifest_proof"))
+    return folded.select(
+        "doc_id", "leaf", F.col("manifest_subroot").alias("subroot"), F.col("manifest_root").alias("root"),
+        manifest.digest(manifest.proof_text("manifest_proof")).alias("proof_sha256"), "folded_root", (F.col("folded_root") == F.col("manifest_root")).alias("verified"))
+
+
+def whiten_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The eight strongest components of all vectors, scaled to variance 1. All
+    components are rounded down to 1024ths, so that the centring is exact."""
+    rows, width = vectors.whole_numbers(read(spark, sf_dir, "embeddings"), scale=1024, offset=100_000)
+    return whitening.whiten(rows, width, components=8)
+
+
 def digest_conversations(turns: DataFrame) -> DataFrame:
     """Format conversations and read turns and learned texts back from the result."""
     formatted = chat.format_conversations(turns).withColumn("formatted", chat.full_text("segments")) \
