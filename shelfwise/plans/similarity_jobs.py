@@ -236,17 +236,21 @@ _DOT = (
     "list_transform(i.features, lambda x: x::DOUBLE))"
 )
 
-SERVE_CHECKOUT_BATCH_SQL = f"""
-WITH req AS (SELECT event_id, contact_id, product_id FROM (
-               SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY arrival_time) AS copy FROM checkout_events)
-             WHERE copy = 1),
+# The best products per customer and per scanned product, for requests ``req``.
+CHECKOUT_LISTS_SQL = f"""
 cust AS (
   SELECT * FROM (
     SELECT u.id AS user_id, i.id AS item_id, round({_DOT}, 6) AS score,
            CAST(row_number() OVER (PARTITION BY u.id ORDER BY round({_DOT}, 6) DESC, i.id) AS INTEGER) AS rank
     FROM (SELECT * FROM user_factors WHERE id IN (SELECT contact_id FROM req)) u, item_factors i)
   WHERE rank <= 3),
-prod AS ({_neighbours_sql("SELECT product_id FROM req", 3)}),
+prod AS ({_neighbours_sql("SELECT product_id FROM req", 3)})"""
+
+SERVE_CHECKOUT_BATCH_SQL = f"""
+WITH req AS (SELECT event_id, contact_id, product_id FROM (
+               SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY arrival_time) AS copy FROM checkout_events)
+             WHERE copy = 1),
+{CHECKOUT_LISTS_SQL},
 ans AS (
   SELECT req.event_id, 'customer' AS source, cust.rank, cust.item_id AS product_id, cust.score
   FROM req JOIN cust ON cust.user_id = req.contact_id

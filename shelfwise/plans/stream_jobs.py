@@ -12,16 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators import catalog as C
+from shelfwise.operators import recommend as R
 from shelfwise.operators import similarity as SIM
+from shelfwise.operators.baskets import BASKET_KEY
 from shelfwise.plans.catalog_jobs import INGEST_RAW_SALES_SQL
-from shelfwise.plans.similarity_jobs import SERVE_CHECKOUT_BATCH_SQL, checkout_answers
+from shelfwise.plans.similarity_jobs import CHECKOUT_LISTS_SQL, SERVE_CHECKOUT_BATCH_SQL, checkout_answers
 from shelfwise.sources import tables
 from shelfwise.sources.tables import SALES_SCHEMA, table_path
 from shelfwise.streaming import checkout as CK
-from shelfwise.streaming.common import read_batches
+from shelfwise.streaming.common import read_batches, run_batches
 from shelfwise.streaming.ingest import ingest_stream, ingested_sales
-from shelfwise.sources import keyed_store
-from shelfwise.workspace import job_dir, ship_package
+from shelfwise.workspace import computed_once, job_dir, ship_package
 
 
 def stream_ingest_raw_sales(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -42,8 +43,8 @@ def _checkout_source(sf_dir: str) -> str:
 def stream_dedupe_checkout_events(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The scan feed without resent copies, earliest copy of each event."""
     out = job_dir(spark, sf_dir, "stream_dedupe_checkout_events")
-    CK.run_checkout_stream(spark, _checkout_source(sf_dir), out)
-    return CK.deduplicated_events(spark, out)
+    CK.run_feed(spark, _checkout_source(sf_dir), out)
+    return CK.feed_events(spark, out)
 
 
 # The earliest copy of every event, all columns taken from that copy.
@@ -57,9 +58,10 @@ STREAM_DEDUPE_CHECKOUT_EVENTS_SQL = FIRST_COPIES_SQL
 
 
 def stream_basket_assembly(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Baskets assembled from the scan feed, kept up to date per day."""
+    """Baskets assembled from the scan feed, kept up to date as scans arrive."""
     out = job_dir(spark, sf_dir, "stream_basket_assembly")
-    CK.run_checkout_stream(spark, _checkout_source(sf_dir), out, CK.basket_updater(out))
+    CK.run_feed(spark, _checkout_source(sf_dir), out)
+    CK.run_purchases(spark, out, BASKET_KEY)
     baskets = CK.current_baskets(spark, out)
     if baskets is None:
         return spark.createDataFrame(
@@ -79,13 +81,14 @@ FROM ({FIRST_COPIES_SQL}) WHERE contact_id IS NOT NULL GROUP BY 1
 def stream_customer_histories(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each carded customer's purchase history, upserted from the scan feed."""
     out = job_dir(spark, sf_dir, "stream_customer_histories")
-    CK.run_checkout_stream(spark, _checkout_source(sf_dir), out, CK.history_updater(out))
+    CK.run_feed(spark, _checkout_source(sf_dir), out)
+    CK.run_purchases(spark, out, CK.HISTORY_KEY)
     hist = CK.current_histories(spark, out)
     if hist is None:
         return spark.createDataFrame(
             [], "contact_id INT, products ARRAY<INT>, events BIGINT, last_event_time TIMESTAMP"
         )
-    return hist.select("contact_id", "products", "events", "last_event_time")
+    return hist
 
 
 STREAM_CUSTOMER_HISTORIES_SQL = f"""
@@ -109,20 +112,16 @@ def serve_stream(
     """Answer the scans landing at ``source`` and append the answers, once
     each, to ``<out_dir>/answers``; returns all answers so far."""
     ship_package(spark)
-    # The k nearest products of every product are computed once for a vector
-    # table, whose checksum names the stored result; starting again reuses it,
-    # and each micro-batch only looks up the products it scanned.
-    state = vectors.agg(F.count("*"), F.coalesce(F.sum(F.hash(*vectors.columns).cast("long")), F.lit(0))).first()
-    stored = f"{out_dir}/product_neighbours/k={k}_rows={state[0]}_sum={state[1]}"
-    if not keyed_store.exists(spark, f"{stored}/_SUCCESS"):
-        SIM.all_similar_products(vectors, k).write.mode("overwrite").parquet(stored)
-    neighbours = spark.read.parquet(stored)
-
-    def answer(new: DataFrame, batch_id: int, log: CK.EventLog) -> None:
-        answers = checkout_answers(new, users, items, vectors, catalog, k, neighbours=neighbours)
+    # The nearest products of every product are computed once for a vector
+    # table; each micro-batch only looks up the products it scanned.
+    neighbours = computed_once(f"{out_dir}/product_neighbours/k={k}", [vectors], lambda: SIM.all_similar_products(vectors, k))
+
+    def answer(scans: DataFrame, batch_id: int) -> None:
+        answers = checkout_answers(scans, users, items, vectors, catalog, k, neighbours=neighbours)
         answers.write.mode("overwrite").parquet(f"{out_dir}/answers/batch_id={batch_id}")
 
-    CK.run_checkout_stream(spark, source, out_dir, answer, max_files_per_trigger=max_files_per_trigger)
+    CK.run_feed(spark, source, out_dir, max_files_per_trigger=max_files_per_trigger)
+    run_batches(CK.feed_stream(spark, out_dir), answer, f"{out_dir}/_checkpoint_answers")
     result = read_batches(spark, f"{out_dir}/answers")
     if result is None:
         return spark.createDataFrame(
@@ -145,3 +144,58 @@ def serve_checkout_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 SERVE_CHECKOUT_STREAM_SQL = SERVE_CHECKOUT_BATCH_SQL
+
+
+def watch_suggestions(
+    spark: SparkSession,
+    source: str,
+    out_dir: str,
+    users: DataFrame,
+    items: DataFrame,
+    vectors: DataFrame,
+    k: int = 3,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """How often customers go on to scan one of the ``k`` products that the till
+    just suggested, per day and kind of suggestion.
+
+    Follows the scans landing at ``source``; started again, it goes on where it
+    stopped. The figures are also stored as a table, ``<out_dir>/figures``.
+    """
+    ship_package(spark)
+    listed = lambda ranked, key, item, name: ranked.groupBy(F.col(key).cast("int").alias("contact_id" if name == "customer" else "product_id")) \
+        .agg(F.collect_list(item).alias(name))
+    for_customer = computed_once(f"{out_dir}/for_customer/k={k}", [users, items], lambda: listed(R.recommend(users, items, k), "user_id", "item_id", "customer"))
+    for_product = computed_once(f"{out_dir}/for_product/k={k}", [vectors], lambda: listed(SIM.all_similar_products(vectors, k), "query_id", "product_id", "product"))
+    CK.run_feed(spark, source, out_dir, max_files_per_trigger=max_files_per_trigger)
+    CK.run_quality(spark, out_dir, for_customer, for_product)
+    CK.current_quality(spark, out_dir).write.mode("overwrite").parquet(f"{out_dir}/figures")
+    return spark.read.parquet(f"{out_dir}/figures")
+
+
+def stream_suggestion_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether till suggestions are taken up in the same visit, from the scan feed."""
+    return watch_suggestions(
+        spark,
+        _checkout_source(sf_dir),
+        job_dir(spark, sf_dir, "stream_suggestion_quality"),
+        tables.user_factors(spark, sf_dir),
+        tables.item_factors(spark, sf_dir),
+        tables.product_vectors(spark, sf_dir),
+    )
+
+
+STREAM_SUGGESTION_QUALITY_SQL = f"""
+WITH req AS (SELECT *, timezone('UTC', event_time)::DATE AS scan_date FROM ({FIRST_COPIES_SQL}) WHERE contact_id IS NOT NULL),
+{CHECKOUT_LISTS_SQL},
+offered AS (
+  SELECT req.event_id, 'customer' AS source, cust.item_id AS offered_id FROM req JOIN cust ON cust.user_id = req.contact_id
+  UNION ALL SELECT req.event_id, 'product', prod.product_id FROM req JOIN prod ON prod.query_id = req.product_id),
+judged AS (
+  SELECT scan_date, source, event_id, bool_or(EXISTS (
+           SELECT 1 FROM req later WHERE later.product_id = offered_id AND later.contact_id = req.contact_id
+             AND later.shop_id = req.shop_id AND later.scan_date = req.scan_date AND later.event_time > req.event_time)) AS hit
+  FROM offered JOIN req USING (event_id) GROUP BY ALL)
+SELECT scan_date, source, count(*)::BIGINT AS lists, count_if(hit)::BIGINT AS hits, count_if(hit) / count(*)::DOUBLE AS hit_rate
+FROM judged GROUP BY ALL
+"""

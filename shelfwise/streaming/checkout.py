@@ -1,338 +1,177 @@
-"""Streaming jobs over the till-scan feed.
-
-Scans arrive as files, in arrival order; about one in a hundred is sent
-again later with the same ``event_id``, and some arrive days late. Every job
-here first reduces a micro-batch to the earliest copy of each event, then
-removes events already recorded by earlier batches, using an event log that
-the job keeps (``event_date=D/batch_id=N`` folders). Looking up earlier
-events reads only the log's date folders that the batch touches, because
-resent copies carry the same event time.
-
-Replays are safe: batch N compares only against batches before N and
-overwrites its own output, so after a restart at any point every event and
-every answer is recorded exactly once. State lives in tables, not in
-executor memory, so arbitrarily late events are still handled.
+"""Streaming jobs over the till-scan feed, on Spark's own streaming state.
+
+Scans arrive as files, in arrival order; about one in a hundred is sent again
+later with the same ``event_id``, and some arrive days late. A first stream,
+the feed, keeps the earliest copy of every event and appends it to a table. The
+other streams read that table: one counts purchases for baskets and customer
+histories, one watches whether customers take up what the till suggests.
+
+What a stream has to remember lies in Spark's state store, and its progress in
+its checkpoint. Tables written by a file sink list their finished files, so the
+next stream sees each row once, also after a restart. Each batch writes only
+the rows that it changes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from shelfwise.functions.columns import receipt_id, utc_date
-from shelfwise.sources import keyed_store
+from shelfwise.functions.columns import utc_date
+from shelfwise.operators.baskets import BASKET_KEY, order_id
 from shelfwise.sources.tables import CHECKOUT_SCHEMA
-from shelfwise.streaming.common import read_stream, run_batches
+from shelfwise.streaming.common import append_rows, newest_rows, read_stream, run_batches
 
-EVENT_COLUMNS = ["event_id", "event_time", "arrival_time", "shop_id", "contact_id", "product_id", "quantity"]
+EVENT_COLUMNS = CHECKOUT_SCHEMA.names
 
+# The ids seen so far are remembered in ranges of this length.
+_ID_RANGE = 1_000
 
-def earliest_copies(batch: DataFrame) -> DataFrame:
-    """One row per event_id: the copy with the earliest arrival_time."""
-    first = batch.groupBy("event_id").agg(
-        F.min_by(F.struct(*[c for c in EVENT_COLUMNS if c != "event_id"]), "arrival_time").alias("e")
-    )
-    return first.select("event_id", "e.*").withColumn("event_date", utc_date("event_time"))
 
+def first_copies(events: DataFrame) -> DataFrame:
+    """The earliest copy of every event of a stream, once.
 
-class EventLog:
-    """Deduplicated scans, kept as ``event_date=D/batch_id=N`` folders.
-
-    Looking up earlier events lists and reads only the date folders a batch
-    touches, so the cost of a micro-batch does not grow with the age of the
-    stream. Writing replaces exactly the batch's own folders.
+    Copies with one ``event_id`` may differ; all columns come from the one with
+    the earliest ``arrival_time`` of the first batch that holds any.
     """
+    fields = ", ".join(f"{f.name} {'long' if f.name.endswith('_time') else f.dataType.simpleString()}" for f in CHECKOUT_SCHEMA)
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path
-
-    def _date_paths(self, dates: list) -> list[str]:
-        fs, _, jvm = keyed_store._fs(self.spark, self.path)
-        paths = []
-        for d in sorted(set(dates)):
-            p = f"{self.path}/event_date={d}"
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(p)):
-                paths.append(p)
-        return paths
-
-    def earlier(self, batch_id: int, dates: list) -> DataFrame | None:
-        """Logged events of the given dates written by batches before ``batch_id``."""
-        if not dates or not keyed_store.exists(self.spark, self.path):
-            return None
-        paths = self._date_paths(dates)
-        if not paths:
-            return None
-        log = self.spark.read.option("basePath", self.path).parquet(*paths)
-        return log.where(F.col("batch_id") < batch_id)
-
-    def new_events(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Earliest copies of this batch's events that no earlier batch recorded."""
-        first = earliest_copies(batch)
-        dates = [r[0] for r in first.select("event_date").distinct().collect()]
-        prior = self.earlier(batch_id, dates)
-        if prior is None:
-            return first
-        return first.join(prior.select("event_date", "event_id"), ["event_date", "event_id"], "left_anti")
-
-    def write(self, events: DataFrame, batch_id: int) -> None:
-        (
-            events.withColumn("batch_id", F.lit(batch_id))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("event_date", "batch_id")
-            .parquet(self.path)
-        )
-
-    def read(self) -> DataFrame | None:
-        if not keyed_store.exists(self.spark, self.path):
-            return None
-        columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in CHECKOUT_SCHEMA)
-        return self.spark.read.schema(f"{columns}, event_date date, batch_id long").parquet(self.path)
-
-
-def run_checkout_stream(
-    spark: SparkSession,
-    source: str,
-    out_dir: str,
-    on_new_events: Callable[[DataFrame, int, EventLog], None] | None = None,
-    *,
-    max_files_per_trigger: int | None = None,
-    available_now: bool = True,
-):
-    """Run a scan stream: log new events per batch and hand them to
-    ``on_new_events(new_events, batch_id, log)`` before they are logged."""
-    log = EventLog(spark, f"{out_dir}/events")
-    stream = read_stream(spark, source, CHECKOUT_SCHEMA, "parquet", max_files_per_trigger)
+    def unseen(_, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        seen = list(state.get[0]) if state.exists else []
+        rows = pd.concat(batches).sort_values("arrival_time", kind="stable").drop_duplicates("event_id")
+        rows = rows[~rows["event_id"].isin(seen)]
+        if len(rows):
+            state.update((seen + rows["event_id"].tolist(),))
+        yield rows[EVENT_COLUMNS]
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            new = log.new_events(batch, batch_id).persist()
-            if on_new_events is not None:
-                on_new_events(new, batch_id, log)
-            log.write(new, batch_id)
-            new.unpersist()
-        finally:
-            batch.unpersist()
+    plain = events.withColumns({c: F.unix_micros(c) for c in ("event_time", "arrival_time")}).select(*EVENT_COLUMNS)
+    kept = plain.withColumn("ids", F.floor(F.col("event_id") / _ID_RANGE)).groupBy("ids").applyInPandasWithState(
+        unseen, fields, "seen array<long>", "append", GroupStateTimeout.NoTimeout)
+    return kept.withColumns({c: F.timestamp_micros(c) for c in ("event_time", "arrival_time")})
 
-    return run_batches(stream, handle, f"{out_dir}/_checkpoint", available_now=available_now)
 
+def run_feed(spark: SparkSession, source: str, out_dir: str, *, max_files_per_trigger: int | None = None, available_now: bool = True):
+    """Append the first copy of every scan landing at ``source`` to ``<out_dir>/events``."""
+    stream = read_stream(spark, source, CHECKOUT_SCHEMA, "parquet", max_files_per_trigger)
+    return append_rows(first_copies(stream), f"{out_dir}/events", f"{out_dir}/_checkpoint_events", available_now=available_now)
 
-# --- deduplicated feed ----------------------------------------------------------
 
+def feed_events(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The deduplicated scans written so far."""
+    return spark.read.schema(CHECKOUT_SCHEMA).parquet(f"{out_dir}/events")
 
-def deduplicated_events(spark: SparkSession, out_dir: str) -> DataFrame | None:
-    """The deduplicated feed: one row per event_id, earliest copy."""
-    log = EventLog(spark, f"{out_dir}/events").read()
-    return None if log is None else log.select(*EVENT_COLUMNS)
 
+def feed_stream(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The deduplicated scans as a stream, for the streams that build on them."""
+    return read_stream(spark, f"{out_dir}/events", CHECKOUT_SCHEMA)
 
-# --- baskets ------------------------------------------------------------------
 
+# --- purchases: baskets and histories ---------------------------------------------
 
-# Customer hash buckets per day of the basket table: a batch rewrites only
-# the (day, bucket) partitions it touches. A table keeps this count for life.
-BASKET_BUCKETS = 8
+HISTORY_KEY = ["contact_id"]
 
 
-def basket_rows(events: DataFrame) -> DataFrame:
-    """Baskets of carded customers from deduplicated events, with the columns
-    that place them in the basket table (day and customer bucket)."""
-    carded = events.where(F.col("contact_id").isNotNull())
-    keyed = carded.withColumn("order_id", receipt_id("event_time", "shop_id", "contact_id")).withColumn(
-        "cb", F.pmod(F.xxhash64("contact_id"), F.lit(BASKET_BUCKETS)).cast("int")
-    )
-    return keyed.groupBy("event_date", "cb", "order_id").agg(
-        F.array_sort(F.collect_list("product_id")).alias("products"),
-        F.count("*").alias("scans"),
-        F.min("event_time").alias("first_scan"),
-        F.max("event_time").alias("last_scan"),
-    )
+def run_purchases(spark: SparkSession, out_dir: str, keys: list[str], *, available_now: bool = True):
+    """Count the scans of carded customers per key and product.
 
+    Spark keeps the counts; each batch writes those it changed to
+    ``<out_dir>/purchases``. The shared card's long list thus costs a batch no
+    more than its new scans.
+    """
+    carded = feed_stream(spark, out_dir).where(F.col("contact_id").isNotNull()).withColumn("day", utc_date("event_time"))
+    counts = carded.groupBy(*keys, "product_id").agg(
+        F.count("*").alias("scans"), F.min("event_time").alias("first_scan"), F.max("event_time").alias("last_scan"))
 
-def _basket_versions(spark: SparkSession, path: str, dates: list | None = None) -> dict[tuple, list[int]]:
-    """Versions of every ``event_date=D/cb=b`` folder (only the given days, if any)."""
-    days = "*" if dates is None else "{" + ",".join(sorted({str(d) for d in dates})) + "}"
-    found: dict[tuple, list[int]] = {}
-    for p in keyed_store.glob_paths(spark, f"{path}/event_date={days}/cb=*/v=*"):
-        parts = p.rstrip("/").split("/")
-        day = parts[-3].split("=", 1)[1]
-        bucket, version = parts[-2].split("=", 1)[1], parts[-1].split("=", 1)[1]
-        if bucket.isdigit() and version.isdigit():
-            found.setdefault((day, int(bucket)), []).append(int(version))
-    return {k: sorted(vs) for k, vs in found.items()}
+    def write(changed: DataFrame, batch_id: int) -> None:
+        changed.write.mode("overwrite").parquet(f"{out_dir}/purchases/batch_id={batch_id}")
 
+    return run_batches(counts, write, f"{out_dir}/_checkpoint_purchases", available_now=available_now, output_mode="update")
 
-def _read_basket_versions(spark: SparkSession, path: str, chosen: dict[tuple, int]) -> DataFrame | None:
-    if not chosen:
-        return None
-    paths = [f"{path}/event_date={d}/cb={b}/v={v}" for (d, b), v in sorted(chosen.items())]
-    return spark.read.option("basePath", path).parquet(*paths).drop("v")
 
+def _purchase_lists(spark: SparkSession, out_dir: str, keys: list[str]) -> DataFrame | None:
+    """One row per key: its products (repeats kept, sorted), scans, first and last scan."""
+    counts = newest_rows(spark, f"{out_dir}/purchases", [*keys, "product_id"])
+    if counts is None:
+        return None
+    lists = counts.groupBy(*keys).agg(
+        F.array_sort(F.collect_list(F.struct("product_id", "scans"))).alias("counts"),
+        F.sum("scans").alias("scans"), F.min("first_scan").alias("first_scan"), F.max("last_scan").alias("last_scan"))
+    products = F.flatten(F.transform("counts", lambda c: F.array_repeat(c.product_id, c.scans.cast("int"))))
+    return lists.withColumn("products", products)
 
-def basket_updater(out_dir: str) -> Callable[[DataFrame, int, EventLog], None]:
-    """Merge a batch's new events into the basket table.
-
-    Baskets sit in ``event_date=D/cb=b`` partitions (day and customer hash
-    bucket), each with numbered versions. Batch N aggregates only its new
-    events, reads the newest version before N of just the partitions they
-    touch, merges, and writes those partitions as version N. A replayed batch
-    rebuilds the same versions, and a batch costs the baskets of the
-    partitions it touches, not every event of the days it touches.
-    """
 
-    def update(new: DataFrame, batch_id: int, log: EventLog) -> None:
-        spark = new.sparkSession
-        path = f"{out_dir}/baskets"
-        delta = basket_rows(new).withColumn("event_date", F.col("event_date").cast("string")).persist()
-        try:
-            touched = sorted({(r[0], r[1]) for r in delta.select("event_date", "cb").distinct().collect()})
-            if not touched:
-                return
-            versions = _basket_versions(spark, path, [d for d, _ in touched])
-            base_of = {}
-            for key in touched:
-                earlier = [v for v in versions.get(key, []) if v < batch_id]
-                if earlier:
-                    base_of[key] = earlier[-1]
-            base = _read_basket_versions(spark, path, base_of)
-            renamed = delta.select(
-                "event_date", "cb", "order_id",
-                F.col("products").alias("new_products"),
-                F.col("scans").alias("new_scans"),
-                F.col("first_scan").alias("new_first"),
-                F.col("last_scan").alias("new_last"),
-            )
-            if base is not None:
-                empty = F.array().cast("array<int>")
-                base = base.withColumn("event_date", F.col("event_date").cast("string"))
-                merged = base.join(renamed, ["event_date", "cb", "order_id"], "full_outer").select(
-                    "event_date",
-                    "cb",
-                    "order_id",
-                    F.array_sort(F.concat(F.coalesce("products", empty), F.coalesce("new_products", empty))).alias(
-                        "products"
-                    ),
-                    (F.coalesce("scans", F.lit(0)) + F.coalesce("new_scans", F.lit(0))).alias("scans"),
-                    F.least("first_scan", "new_first").alias("first_scan"),
-                    F.greatest("last_scan", "new_last").alias("last_scan"),
-                )
-            else:
-                merged = delta
-            (
-                merged.withColumn("v", F.lit(batch_id))
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("event_date", "cb", "v")
-                .parquet(path)
-            )
-        finally:
-            delta.unpersist()
+def current_baskets(spark: SparkSession, out_dir: str) -> DataFrame | None:
+    """All baskets as they stand, from counts kept by ``BASKET_KEY``."""
+    lists = _purchase_lists(spark, out_dir, BASKET_KEY)
+    return lists and lists.select(order_id().alias("order_id"), "products", "scans", "first_scan", "last_scan")
 
-    return update
 
+def current_histories(spark: SparkSession, out_dir: str) -> DataFrame | None:
+    """All customers' histories as they stand, from counts kept by ``HISTORY_KEY``."""
+    lists = _purchase_lists(spark, out_dir, HISTORY_KEY)
+    return lists and lists.select("contact_id", "products", F.col("scans").alias("events"), F.col("last_scan").alias("last_event_time"))
 
-def current_baskets(spark: SparkSession, out_dir: str) -> DataFrame | None:
-    """The basket table as it stands: the newest version of every partition."""
-    path = f"{out_dir}/baskets"
-    latest = {k: vs[-1] for k, vs in _basket_versions(spark, path).items() if vs}
-    baskets = _read_basket_versions(spark, path, latest)
-    return None if baskets is None else baskets.select("order_id", "products", "scans", "first_scan", "last_scan")
 
+# --- quality of suggestions ---------------------------------------------------------
 
-# --- customer histories ---------------------------------------------------------
+SOURCES = ["customer", "product"]
 
-# Hash buckets of the customer history table. A table keeps its bucket count
-# for life; larger tables want more buckets, so each batch rewrites less.
-HISTORY_BUCKETS = 64
 
+def taken_up(scans: DataFrame) -> DataFrame:
+    """How many suggestions were made and taken up, as a stream of changes.
 
-def _bucket_versions(spark: SparkSession, path: str) -> dict[int, list[int]]:
-    """Versions of every history bucket folder ``bucket=b/v=n``."""
-    found: dict[int, list[int]] = {}
-    for p in keyed_store.glob_paths(spark, f"{path}/bucket=*/v=*"):
-        parts = p.rstrip("/").split("/")
-        bucket, version = parts[-2].split("=", 1)[1], parts[-1].split("=", 1)[1]
-        if bucket.isdigit() and version.isdigit():
-            found.setdefault(int(bucket), []).append(int(version))
-    return {b: sorted(vs) for b, vs in found.items()}
+    ``scans`` has day, shop_id, contact_id, product_id, event_time and one array
+    of suggested products (or null) per entry of ``SOURCES``. A list is a hit
+    when the same customer scans one of its products later on the same day in
+    the same shop; scans may arrive in any order. Each visit remembers the last
+    scan of every product and the lists without a hit. Returns day, source, and
+    the ``lists`` and ``hits`` to add.
+    """
 
+    def follow(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        products, times, *waiting = state.get if state.exists else ([], [], [], [], [])
+        last, waiting = dict(zip(products, times)), list(zip(*waiting))
+        lists, hits = [0] * len(SOURCES), [0] * len(SOURCES)
+        for rows in batches:
+            for product, at, *suggested in rows[["product_id", "event_time", *SOURCES]].itertuples(index=False, name=None):
+                last[product] = max(at, last.get(product, at))
+                for source, items in enumerate(suggested):
+                    if items is not None and len(items):
+                        lists[source] += 1
+                        waiting.append((at, source, [int(i) for i in items]))
+        still = []
+        for at, source, items in waiting:
+            if any(last.get(item, at) > at for item in items):
+                hits[source] += 1
+            else:
+                still.append((at, source, items))
+        state.update(([int(p) for p in last], [int(t) for t in last.values()], *([list(c) for c in zip(*still)] or [[], [], []])))
+        changed = np.flatnonzero(np.add(lists, hits))
+        yield pd.DataFrame({"day": [key[0]] * len(changed), "source": [SOURCES[s] for s in changed], "lists": [lists[s] for s in changed], "hits": [hits[s] for s in changed]})
 
-def _read_versions(spark: SparkSession, path: str, chosen: dict[int, int]) -> DataFrame | None:
-    if not chosen:
-        return None
-    paths = [f"{path}/bucket={b}/v={v}" for b, v in sorted(chosen.items())]
-    return spark.read.option("basePath", path).parquet(*paths).drop("v")
+    remembered = "products array<int>, times array<long>, since array<long>, sources array<int>, suggested array<array<int>>"
+    return scans.withColumn("event_time", F.unix_micros("event_time")).groupBy("day", "shop_id", "contact_id").applyInPandasWithState(
+        follow, "day date, source string, lists long, hits long", remembered, "append", GroupStateTimeout.NoTimeout)
 
 
-def history_updater(out_dir: str, buckets: int = HISTORY_BUCKETS) -> Callable[[DataFrame, int, EventLog], None]:
-    """Merge a batch's new events into the customer history table keyed on
-    contact_id.
+def run_quality(spark: SparkSession, out_dir: str, for_customer: DataFrame, for_product: DataFrame, *, available_now: bool = True):
+    """Watch what customers do with suggestions; changes go to ``<out_dir>/quality``.
 
-    Customers are hashed into ``buckets`` folders, and each folder keeps
-    numbered versions. Batch N rewrites only the buckets its customers fall
-    in, as version N built from each bucket's newest version before N, so a
-    replayed batch rebuilds exactly the same versions and the cost of a batch
-    follows the customers it touches rather than the whole table.
+    ``for_customer`` (contact_id, customer) and ``for_product`` (product_id,
+    product) hold the suggested products, as fixed tables.
     """
-
-    def update(new: DataFrame, batch_id: int, log: EventLog) -> None:
-        spark = new.sparkSession
-        path = f"{out_dir}/histories"
-        bucket = F.pmod(F.xxhash64("contact_id"), F.lit(buckets)).cast("int")
-        carded = new.where(F.col("contact_id").isNotNull())
-        delta = carded.groupBy("contact_id").agg(
-            F.collect_list("product_id").alias("new_products"),
-            F.count("*").alias("new_events"),
-            F.max("event_time").alias("new_last"),
-        ).withColumn("bucket", bucket).persist()
-        try:
-            touched = sorted(r[0] for r in delta.select("bucket").distinct().collect())
-            if not touched:
-                return
-            versions = _bucket_versions(spark, path)
-            base_of = {}
-            for b in touched:
-                earlier = [v for v in versions.get(b, []) if v < batch_id]
-                if earlier:
-                    base_of[b] = earlier[-1]
-            base = _read_versions(spark, path, base_of)
-            empty = F.array().cast("array<int>")
-            if base is not None:
-                merged = base.join(delta, ["bucket", "contact_id"], "full_outer").select(
-                    "bucket",
-                    "contact_id",
-                    F.array_sort(F.concat(F.coalesce("products", empty), F.coalesce("new_products", empty))).alias("products"),
-                    (F.coalesce("events", F.lit(0)) + F.coalesce("new_events", F.lit(0))).alias("events"),
-                    F.greatest("last_event_time", "new_last").alias("last_event_time"),
-                )
-            else:
-                merged = delta.select(
-                    "bucket",
-                    "contact_id",
-                    F.array_sort("new_products").alias("products"),
-                    F.col("new_events").alias("events"),
-                    F.col("new_last").alias("last_event_time"),
-                )
-            (
-                merged.withColumn("v", F.lit(batch_id))
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("bucket", "v")
-                .parquet(path)
-            )
-        finally:
-            delta.unpersist()
-
-    return update
+    scans = feed_stream(spark, out_dir).where(F.col("contact_id").isNotNull()).withColumn("day", utc_date("event_time"))
+    suggested = scans.join(for_customer, "contact_id", "left").join(for_product, "product_id", "left")
+    return append_rows(taken_up(suggested), f"{out_dir}/quality", f"{out_dir}/_checkpoint_quality", available_now=available_now)
 
 
-def current_histories(spark: SparkSession, out_dir: str) -> DataFrame | None:
-    """The history table as it stands: the newest version of every bucket."""
-    path = f"{out_dir}/histories"
-    latest = {b: vs[-1] for b, vs in _bucket_versions(spark, path).items() if vs}
-    hist = _read_versions(spark, path, latest)
-    return None if hist is None else hist.drop("bucket")
+def current_quality(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Lists, hits and hit rate per day and source."""
+    changes = spark.read.schema("day date, source string, lists long, hits long").parquet(f"{out_dir}/quality")
+    totals = changes.groupBy(F.col("day").alias("scan_date"), "source").agg(F.sum("lists").alias("lists"), F.sum("hits").alias("hits"))
+    return totals.withColumn("hit_rate", F.col("hits") / F.col("lists"))

@@ -14,8 +14,10 @@ import hashlib
 import os
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _CHECKPOINT_CONF = "spark.checkpoint.dir"
 _OUTPUT_CONF = "shelfwise.output.dir"
@@ -48,7 +50,7 @@ def shared_root(spark: SparkSession) -> str:
 
 # Bumped whenever the layout of written tables or stream progress changes, so
 # a job never resumes from progress written by an incompatible layout.
-LAYOUT_VERSION = "v7"
+LAYOUT_VERSION = "v8"
 
 
 def dataset_tag(spark: SparkSession, dataset: str) -> str:
@@ -81,6 +83,25 @@ def written(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(target)
 
 
+def checksum(df: DataFrame) -> str:
+    """A short text that changes when any row of ``df`` does, whatever their order."""
+    hashes = F.xxhash64(*df.columns).cast("decimal(20,0)")
+    count, total = df.agg(F.count("*"), F.coalesce(F.sum(hashes), F.lit(0))).first()
+    return hashlib.sha256(f"{df.schema.simpleString()} {count} {total}".encode()).hexdigest()[:16]
+
+
+def computed_once(folder: str, inputs: list[DataFrame], compute: Callable[[], DataFrame]) -> DataFrame:
+    """The result of ``compute``, stored below ``folder`` under the checksum of its
+    inputs: while they stay the same it is read back, and computed anew once
+    they change."""
+    spark = inputs[0].sparkSession
+    target = f"{folder}/{'-'.join(map(checksum, inputs))}"
+    done = spark._jvm.org.apache.hadoop.fs.Path(f"{target}/_SUCCESS")
+    if not done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(done):
+        compute().write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
+
+
 _SHIPPED: set[str] = set()
 
 

@@ -74,6 +74,7 @@ CASES = [
     (stream_jobs, "stream_basket_assembly"),
     (stream_jobs, "stream_customer_histories"),
     (stream_jobs, "serve_checkout_stream"),
+    (stream_jobs, "stream_suggestion_quality"),
 ]
 
 

@@ -3,12 +3,14 @@ neither loses nor repeats anything."""
 
 from __future__ import annotations
 
+import os
 import tempfile
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from oracle import assert_same
+from shelfwise.operators.baskets import BASKET_KEY
 from shelfwise.plans import catalog_jobs, stream_jobs
 from shelfwise.sources import tables
 from shelfwise.operators.cleaning import clean_sales
@@ -46,13 +48,12 @@ def test_dedupe_survives_restart(spark, sf001):
     staged = _land(events, root, 3, "arrival_time")
     landing, out = f"{root}/landing", f"{root}/out"
     _move_in(spark, staged[0], landing, "a")
-    CK.run_checkout_stream(spark, landing, out, max_files_per_trigger=1)
+    CK.run_feed(spark, landing, out, max_files_per_trigger=1)
     _move_in(spark, staged[1], landing, "b")
     _move_in(spark, staged[2], landing, "c")
     # Restart: the checkpoint remembers file a.
-    CK.run_checkout_stream(spark, landing, out, max_files_per_trigger=1)
-    result = CK.deduplicated_events(spark, out)
-    assert_same(result, stream_jobs.STREAM_DEDUPE_CHECKOUT_EVENTS_SQL, sf001)
+    CK.run_feed(spark, landing, out, max_files_per_trigger=1)
+    assert_same(CK.feed_events(spark, out), stream_jobs.STREAM_DEDUPE_CHECKOUT_EVENTS_SQL, sf001)
 
 
 def test_histories_and_baskets_survive_restart(spark, sf001):
@@ -63,26 +64,40 @@ def test_histories_and_baskets_survive_restart(spark, sf001):
     hist_out, basket_out = f"{root}/hist", f"{root}/baskets"
     for i, path in enumerate(staged):
         _move_in(spark, path, landing, f"f{i}")
-        CK.run_checkout_stream(spark, landing, hist_out, CK.history_updater(hist_out), max_files_per_trigger=1)
-        CK.run_checkout_stream(spark, landing, basket_out, CK.basket_updater(basket_out), max_files_per_trigger=1)
-    hist = CK.current_histories(spark, hist_out).select("contact_id", "products", "events", "last_event_time")
-    assert_same(hist, stream_jobs.STREAM_CUSTOMER_HISTORIES_SQL, sf001)
-    baskets = CK.current_baskets(spark, basket_out)
-    assert_same(baskets, stream_jobs.STREAM_BASKET_ASSEMBLY_SQL, sf001)
+        for out, keys in ((hist_out, CK.HISTORY_KEY), (basket_out, BASKET_KEY)):
+            CK.run_feed(spark, landing, out, max_files_per_trigger=1)
+            CK.run_purchases(spark, out, keys)
+    assert_same(CK.current_histories(spark, hist_out), stream_jobs.STREAM_CUSTOMER_HISTORIES_SQL, sf001)
+    assert_same(CK.current_baskets(spark, basket_out), stream_jobs.STREAM_BASKET_ASSEMBLY_SQL, sf001)
+    # A batch writes the counts it changed, not whole histories.
+    written = spark.read.parquet(f"{hist_out}/purchases").groupBy("batch_id").count().collect()
+    assert len(written) == 3 and all(r["count"] <= events.count() / 3 + 1 for r in written)
 
 
 def test_replayed_batch_is_not_repeated(spark, sf001):
+    """A batch whose commit was lost is run again and replaces its own output."""
     root = tempfile.mkdtemp(prefix="stream-")
-    out = f"{root}/out"
-    log = CK.EventLog(spark, f"{out}/events")
-    batch = tables.checkout_events(spark, sf001)
-    for attempt in range(2):
-        # The same batch id handled twice, as after a failure before commit.
-        new = log.new_events(batch, 0)
-        log.write(new, 0)
-    again = log.new_events(batch, 1)
-    assert again.count() == 0
-    assert CK.deduplicated_events(spark, out).count() == batch.select("event_id").distinct().count()
+    source = tables.table_path(sf001, "checkout_events")
+    CK.run_feed(spark, source, root)
+    CK.run_purchases(spark, root, CK.HISTORY_KEY)
+    for stream in ("events", "purchases"):
+        for name in ("0", ".0.crc"):
+            os.remove(f"{root}/_checkpoint_{stream}/commits/{name}")
+    CK.run_feed(spark, source, root)
+    CK.run_purchases(spark, root, CK.HISTORY_KEY)
+    assert_same(CK.feed_events(spark, root), stream_jobs.STREAM_DEDUPE_CHECKOUT_EVENTS_SQL, sf001)
+    assert_same(CK.current_histories(spark, root), stream_jobs.STREAM_CUSTOMER_HISTORIES_SQL, sf001)
+
+
+def test_suggestion_quality_with_late_scans_and_restart(spark, sf001):
+    root = tempfile.mkdtemp(prefix="stream-")
+    lookups = tables.user_factors(spark, sf001), tables.item_factors(spark, sf001), tables.product_vectors(spark, sf001)
+    # Dealt by hash: later scans of a visit often arrive before earlier ones.
+    staged = _land(tables.checkout_events(spark, sf001).withColumn("o", F.hash("event_id")), root, 3, "o")
+    for i, path in enumerate(staged):
+        _move_in(spark, path, f"{root}/landing", f"f{i}")
+        figures = stream_jobs.watch_suggestions(spark, f"{root}/landing", f"{root}/out", *lookups)
+    assert_same(figures, stream_jobs.STREAM_SUGGESTION_QUALITY_SQL, sf001)
 
 
 def test_ingest_stream_survives_restart(spark, odd):
