@@ -6,18 +6,17 @@ candidate is the work itself, so the engine never turns it into rows: it
 multiplies blocks of vectors with NumPy inside Spark tasks and emits only the
 k best candidates per query.
 
-Two physical strategies, chosen by a size check on the candidate side:
-
-* **broadcast**: when ``candidates x dim x 8 bytes`` is at most
-  ``broadcast_limit_bytes`` (128 MB by default; every Python worker of an
-  executor holds its own copy), the candidate matrix is shipped once to
-  every executor and the query table is scored where it lies with
-  ``mapInArrow``; queries are never shuffled.
-* **blocked**: otherwise both sides are hashed into blocks of about
-  ``block_rows`` rows. Each query block meets each candidate block in one
-  cogrouped task; every task keeps the k best per query, and a window merges
-  the per-block lists. Task memory is bounded by the block size, whatever
-  the table sizes.
+Candidates are held in memory, so a size check decides how they travel:
+
+* Where ``candidates x dim x 8 bytes`` is at most ``broadcast_limit_bytes``
+  (128 MB by default; every Python worker of an executor holds its own copy),
+  the candidate matrix is shipped once to every executor and the query table is
+  scored where it lies with ``mapInArrow``.
+* Beyond that, the candidates are sorted by length, longest first, and shipped in
+  chunks below the limit, one after the other. No product of two vectors exceeds
+  the product of their lengths, so a query whose list is already better than a
+  chunk can offer skips it, and the search ends once all do. Queries stay where
+  they are; each round writes them with their lists.
 
 Ranking: score (optionally rounded) descending, then candidate id ascending.
 Ties at the k-th place are resolved exactly, never by sampling.
@@ -31,10 +30,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shelfwise.workspace import written
+
 RESULT_SCHEMA = T.StructType(
     [
         T.StructField("query_id", T.LongType()),
@@ -100,7 +101,17 @@ def _positions(sorted_ids: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray,
     return pos_c, found
 
 
-def _score_block(
+def _first_k(row: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(row, rank from 1, id, score) of the k best entries of every row."""
+    order = np.lexsort((ids, -scores, row))
+    row, ids, scores = row[order], ids[order], scores[order]
+    starts = np.flatnonzero(np.concatenate([[True], row[1:] != row[:-1]]))[: row.size]
+    rank = np.arange(1, row.size + 1) - np.repeat(starts, np.diff([*starts, row.size]))
+    kept = rank <= k
+    return row[kept], rank[kept].astype(np.int32), ids[kept], scores[kept]
+
+
+def _score_rows(
     q_ids: np.ndarray,
     q_mat: np.ndarray,
     excl_offsets: np.ndarray | None,
@@ -111,76 +122,41 @@ def _score_block(
     normalize: bool,
     exclude_self: bool,
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Top k of every query row against all candidates."""
-    out_q, out_r, out_c, out_s = [], [], [], []
+    """Top k of every query against all candidates, as (query's row, rank, id, score)."""
     n_c = cands.ids.size
-    if n_c == 0 or q_ids.size == 0:
-        empty = np.zeros(0, dtype=np.int64)
-        return empty, empty.astype(np.int32), empty, empty.astype(np.float64)
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0))]
     if normalize:
         q_mat = _unit_rows(q_mat)
-    step = max(1, _CHUNK_CELLS // n_c)
-    for start in range(0, q_ids.size, step):
+    step = max(1, _CHUNK_CELLS // max(n_c, 1))
+    for start in range(0, q_ids.size if n_c else 0, step):
         stop = min(q_ids.size, start + step)
-        ids = q_ids[start:stop]
         scores = q_mat[start:stop] @ cands.mat.T
-        if digits is not None:
-            scores = round_half_up(scores, digits)
         rows = np.arange(stop - start)
         if exclude_self:
-            pos, found = _positions(cands.ids, ids)
-            scores[rows[found], pos[found]] = -np.inf
+            pos, known = _positions(cands.ids, q_ids[start:stop])
+            scores[rows[known], pos[known]] = -np.inf
         if excl_offsets is not None:
-            lo, hi = excl_offsets[start], excl_offsets[stop]
-            vals = excl_values[lo:hi]
-            counts = np.diff(excl_offsets[start : stop + 1])
-            owner = np.repeat(rows, counts)
-            pos, found = _positions(cands.ids, vals)
-            scores[owner[found], pos[found]] = -np.inf
-        kk = min(k, n_c)
-        if kk < n_c:
-            part = np.argpartition(-scores, kk - 1, axis=1)[:, :kk]
-        else:
-            part = np.tile(np.arange(n_c), (rows.size, 1))
-        part_scores = np.take_along_axis(scores, part, axis=1)
-        kth = part_scores.min(axis=1)
-        # Rows whose k-th score is shared by candidates outside the partition
-        # need the exact id tie-break over every tied candidate.
-        tied = (scores >= kth[:, None]).sum(axis=1) > kk
-        plain = np.flatnonzero(~tied)
-        if plain.size:
-            p_idx = part[plain]
-            p_s = part_scores[plain]
-            order = np.lexsort((cands.ids[p_idx], -p_s), axis=1)
-            chosen = np.take_along_axis(p_idx, order, axis=1)
-            s = np.take_along_axis(p_s, order, axis=1)
-            keep = np.isfinite(s)
-            ranks = np.cumsum(keep, axis=1)
-            out_q.append(np.repeat(ids[plain], keep.sum(axis=1)))
-            out_r.append(ranks[keep].astype(np.int32))
-            out_c.append(cands.ids[chosen[keep]])
-            out_s.append(s[keep].astype(np.float64))
-        for r in np.flatnonzero(tied):
-            cand = np.flatnonzero(scores[r] >= kth[r])
-            s = scores[r, cand]
-            order = np.lexsort((cands.ids[cand], -s))[:kk]
-            chosen = cand[order]
-            s = scores[r, chosen]
-            keep = np.isfinite(s)
-            chosen, s = chosen[keep], s[keep]
-            out_q.append(np.full(chosen.size, ids[r], dtype=np.int64))
-            out_r.append(np.arange(1, chosen.size + 1, dtype=np.int32))
-            out_c.append(cands.ids[chosen])
-            out_s.append(s.astype(np.float64))
-    if not out_q:
-        empty = np.zeros(0, dtype=np.int64)
-        return empty, empty.astype(np.int32), empty, empty.astype(np.float64)
-    return (
-        np.concatenate(out_q),
-        np.concatenate(out_r),
-        np.concatenate(out_c),
-        np.concatenate(out_s),
-    )
+            owner = np.repeat(rows, np.diff(excl_offsets[start : stop + 1]))
+            pos, known = _positions(cands.ids, excl_values[excl_offsets[start] : excl_offsets[stop]])
+            scores[owner[known], pos[known]] = -np.inf
+        # Only candidates within one rounding step of the k-th score can end up
+        # in the list, so only they are rounded and sorted.
+        least = np.partition(scores, n_c - k, axis=1)[:, n_c - k] if k < n_c else np.full(rows.size, -np.inf)
+        slack = 0.0 if digits is None else 10.0**-digits
+        near = (scores >= (least - slack)[:, None]) & (scores > -np.inf)
+        row, place = np.nonzero(near)
+        score = scores[row, place]
+        if digits is not None:
+            score = round_half_up(score, digits)
+        row, rank, ids, score = _first_k(row, cands.ids[place], score, k)
+        found.append((row + start, rank, ids, score))
+    return tuple(np.concatenate(part) for part in zip(*found))
+
+
+def _score_block(q_ids: np.ndarray, *args) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """``_score_rows`` with the queries' ids in place of their rows."""
+    row, *rest = _score_rows(q_ids, *args)
+    return (q_ids[row], *rest)
 
 
 def _result_batch(q, r, c, s) -> pa.RecordBatch:
@@ -222,7 +198,6 @@ def top_k(
     normalize: bool = False,
     digits: int | None = 6,
     broadcast_limit_bytes: int = 128 << 20,
-    block_rows: int = 8192,
 ) -> DataFrame:
     """The k best candidates of every query.
 
@@ -271,41 +246,65 @@ def top_k(
 
         return q.mapInArrow(score_partition, RESULT_SCHEMA)
 
-    # Blocked strategy: bounded tasks over (query block, candidate block).
-    n_c = c.count()
-    n_q = q.count()
-    nqb = max(1, math.ceil(n_q / block_rows))
-    ncb = max(1, math.ceil(n_c / block_rows))
-    qb = q.withColumn("qb", F.pmod(F.xxhash64("qid"), F.lit(nqb))).withColumn(
-        "cb", F.explode(F.sequence(F.lit(0), F.lit(ncb - 1)).cast("array<long>"))
-    )
-    cb = c.withColumn("cb", F.pmod(F.xxhash64("cid"), F.lit(ncb))).withColumn(
-        "qb", F.explode(F.sequence(F.lit(0), F.lit(nqb - 1)).cast("array<long>"))
-    )
-    # Fresh column identities: both sides may come from the same table.
-    cb = cb.select(*[F.col(x).alias(x) for x in cb.columns])
-
-    def score_blocks(left: pa.Table, right: pa.Table) -> pa.Table:
-        if left.num_rows == 0 or right.num_rows == 0:
-            return pa.Table.from_batches([], schema=_result_batch([], [], [], []).schema)
-        cands = _Candidates(
-            right.column("cid").to_numpy().astype(np.int64),
-            _as_matrix(right.column("vec"), dim),
-            normalize,
-        )
-        q_ids = left.column("qid").to_numpy().astype(np.int64)
-        offs, vals = _exclusions(left, has_excl)
-        res = _score_block(
-            q_ids, _as_matrix(left.column("vec"), dim), offs, vals, cands, k, digits, normalize, exclude_self
-        )
-        return pa.Table.from_batches([_result_batch(*res)])
-
-    partial = qb.groupBy("qb", "cb").cogroup(cb.groupBy("qb", "cb")).applyInArrow(
-        score_blocks, RESULT_SCHEMA
-    )
-    w = Window.partitionBy("query_id").orderBy(F.desc("score"), F.asc("cand_id"))
-    return (
-        partial.withColumn("rank", F.row_number().over(w))
-        .where(F.col("rank") <= k)
-        .select("query_id", F.col("rank").cast("int"), "cand_id", "score")
-    )
+    return _by_chunks(q, c, k, dim, max(1, max_rows), has_excl, exclude_self, normalize, digits)
+
+
+# Candidates are sorted in so many finer pieces than chunks, which then fill up.
+_PIECES = 8
+
+
+def _chunks_by_length(candidates: DataFrame, rows_per_chunk: int) -> Iterator[tuple[float, DataFrame]]:
+    """The candidates in chunks of about ``rows_per_chunk`` rows, longest vectors
+    first, each with the largest length in it."""
+    length = F.sqrt(F.aggregate("vec", F.lit(0.0), lambda total, x: total + x.cast("double") * x))
+    pieces = _PIECES * math.ceil(candidates.count() / rows_per_chunk)
+    ordered = candidates.withColumn("length", length).repartitionByRange(pieces, F.desc("length"), "cid")
+    stored = written(ordered.withColumn("piece", F.spark_partition_id()), "candidates")
+    chunk, rows, longest = [], 0, 0.0
+    for piece in stored.groupBy("piece").agg(F.count("*").alias("rows"), F.max("length").alias("longest")).orderBy("piece").collect():
+        if chunk and rows + piece.rows > rows_per_chunk:
+            yield longest, stored.where(F.col("piece").isin(chunk)).select("cid", "vec")
+            chunk, rows = [], 0
+        longest = longest if chunk else piece.longest
+        chunk, rows = [*chunk, piece.piece], rows + piece.rows
+    yield longest, stored.where(F.col("piece").isin(chunk)).select("cid", "vec")
+
+
+def _by_chunks(
+    queries: DataFrame, candidates: DataFrame, k: int, dim: int, rows_per_chunk: int, has_excl: bool, exclude_self: bool, normalize: bool, digits: int | None,
+) -> DataFrame:
+    """``top_k`` for candidates that are too large for one broadcast."""
+    spark = queries.sparkSession
+    slack = 0.0 if digits is None else 10.0**-digits
+    length = F.lit(1.0) if normalize else F.sqrt(F.aggregate("vec", F.lit(0.0), lambda total, x: total + x.cast("double") * x))
+    state = queries.withColumns({"length": length, "ids": F.array().cast("array<long>"), "scores": F.array().cast("array<double>")})
+    for longest, chunk in _chunks_by_length(candidates, rows_per_chunk):
+        # What the chunk can offer at most, with room for rounding errors.
+        offer = F.col("length") * (1.0 if normalize else longest) * (1 + 1e-9) + slack
+        waiting = F.coalesce(offer >= F.try_element_at("scores", F.lit(k)), F.lit(True))
+        state = state.withColumn("waiting", waiting)
+        if state.where("waiting").isEmpty():
+            break
+        table = chunk.toArrow()
+        shared = spark.sparkContext.broadcast(_Candidates(table.column("cid").to_numpy().astype(np.int64), _as_matrix(table.column("vec"), dim), normalize))
+
+        def improve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                asked = np.flatnonzero(batch.column("waiting").to_numpy(zero_copy_only=False))
+                part = batch.take(pa.array(asked))
+                offs, vals = _exclusions(part, has_excl)
+                row, _, ids, scores = _score_rows(
+                    part.column("qid").to_numpy().astype(np.int64), _as_matrix(part.column("vec"), dim), offs, vals, shared.value, k, digits, normalize, exclude_self)
+                known = batch.column("ids")
+                owner = np.repeat(np.arange(batch.num_rows), known.value_lengths().to_numpy())
+                row, _, ids, scores = _first_k(
+                    np.concatenate([owner, asked[row]]), np.concatenate([known.flatten().to_numpy(), ids]),
+                    np.concatenate([batch.column("scores").flatten().to_numpy(), scores]), k)
+                ends = pa.array(np.searchsorted(row, np.arange(batch.num_rows + 1)), pa.int32())
+                lists = {"ids": pa.ListArray.from_arrays(ends, pa.array(ids, pa.int64())), "scores": pa.ListArray.from_arrays(ends, pa.array(scores, pa.float64()))}
+                yield pa.RecordBatch.from_arrays([lists.get(name, batch.column(name)) for name in batch.schema.names], names=batch.schema.names)
+
+        state = written(state.mapInArrow(improve, state.schema), "lists").drop("waiting")
+        shared.destroy()
+    return state.select(F.col("qid").alias("query_id"), F.posexplode(F.arrays_zip("ids", "scores")).alias("rank", "found")).select(
+        "query_id", (F.col("rank") + 1).alias("rank"), F.col("found.ids").alias("cand_id"), F.col("found.scores").alias("score"))

@@ -2,8 +2,14 @@
 
 from __future__ import annotations
 
+import csv
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shelfwise.operators import catalog as C
 from shelfwise.operators.cleaning import write_clean_and_quarantine
@@ -23,17 +29,43 @@ def ingest_sales(raw: DataFrame, out_dir: str, partition_by_month: bool = False)
     return back.drop("sale_month") if partition_by_month else back
 
 
+def _csv_header(spark: SparkSession, file: str) -> tuple[str, ...]:
+    """The column names in the first line of a CSV file; none if it is empty."""
+    jvm, conf = spark._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    path = jvm.org.apache.hadoop.fs.Path(file)
+    opened = path.getFileSystem(conf).open(path)
+    try:
+        codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(conf).getCodec(path)
+        plain = codec.createInputStream(opened) if codec else opened
+        line = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(plain, "UTF-8")).readLine()
+    finally:
+        opened.close()
+    return tuple(next(csv.reader([line.removeprefix("\ufeff")]))) if line else ()
+
+
 def read_sales_csv(spark: SparkSession, path: str) -> DataFrame:
     """Receipt lines from a CSV file or folder with header lines, all as text.
 
-    Columns are found by their name in the header, in any order that the files
-    share; files that disagree are an error. Empty fields are NULL. Quoted
-    fields may hold commas, quotes (doubled) and line breaks, so one file is
-    read by one task: export large tables as many files.
+    Columns are found by their name in each file's header, in any order; others
+    are ignored. Empty fields are NULL. Quoted fields may hold commas, quotes
+    (doubled) and line breaks, so one file is read by one task: export large
+    tables as many files. Only the first line of each file is read beforehand.
     """
-    lines = spark.read.csv(
-        path, header=True, enforceSchema=False, inferSchema=False, multiLine=True, quote='"', escape='"')
-    return lines.select(*[F.nullif(F.col(c), F.lit("")).alias(c) for c in tables.RAW_SALES_COLUMNS])
+    files = [unquote(file) for file in spark.read.text(path).inputFiles()]
+    with ThreadPoolExecutor(16) as pool:
+        headers = list(pool.map(lambda file: _csv_header(spark, file), files))
+    alike: dict[tuple[str, ...], list[str]] = {}
+    for file, header in zip(files, headers):
+        if header:
+            alike.setdefault(header, []).append(file)
+    parts = []
+    for header, members in alike.items():
+        if missing := set(tables.RAW_SALES_COLUMNS) - set(header):
+            raise ValueError(f"{members[0]} has no column {', '.join(sorted(missing))}")
+        schema = T.StructType([T.StructField(name, T.StringType()) for name in header])
+        lines = spark.read.schema(schema).csv(members, header=True, multiLine=True, quote='"', escape='"')
+        parts.append(lines.select(*[F.nullif(F.col(c), F.lit("")).alias(c) for c in tables.RAW_SALES_COLUMNS]))
+    return reduce(DataFrame.union, parts) if parts else spark.createDataFrame([], tables.RAW_SALES_SCHEMA)
 
 
 def ingest_sales_csv(spark: SparkSession, path: str, out_dir: str) -> DataFrame:

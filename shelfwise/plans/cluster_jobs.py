@@ -12,7 +12,7 @@ from shelfwise.operators import catalog as C
 from shelfwise.operators import clustering as K
 from shelfwise.operators import models as ML
 from shelfwise.sources import keyed_store, tables
-from shelfwise.workspace import job_dir
+from shelfwise.workspace import checksum, job_dir
 
 _POINTS_SQL = (
     "SELECT TRY_CAST(word AS INTEGER) AS product_id, CAST(vector AS DOUBLE[]) AS v FROM word_vectors "
@@ -198,9 +198,15 @@ def score_cluster_counts(vectors: DataFrame, counts: Iterable[int], out: str) ->
     return spark.read.parquet(out)
 
 
+def _sweep_folder(spark: SparkSession, sf_dir: str, vectors: DataFrame) -> str:
+    """Where the scores for just these vectors are stored."""
+    return f"{job_dir(spark, sf_dir, 'cluster_count_sweep')}/{checksum(vectors)}"
+
+
 def sweep_cluster_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Silhouette of K-means for every number of product clusters from 5 to 199."""
-    return score_cluster_counts(tables.word_vectors(spark, sf_dir), range(5, 200), job_dir(spark, sf_dir, "cluster_count_sweep"))
+    vectors = tables.word_vectors(spark, sf_dir)
+    return score_cluster_counts(vectors, range(5, 200), _sweep_folder(spark, sf_dir, vectors))
 
 
 def sweep_cluster_counts_subset(spark: SparkSession, sf_dir: str, counts: Iterable[int] = range(5, 200)) -> DataFrame:
@@ -230,9 +236,9 @@ SAVE_LOAD_CLUSTERS_SQL = "SELECT cluster_id, center, 21 AS k, 20 AS max_iter, 3:
 def best_cluster_counts(spark: SparkSession, sf_dir: str, n: int = 5) -> DataFrame:
     """The n numbers of clusters with the highest silhouette in the sweep,
     best first (smaller k on ties); position 1 is the chosen count. Uses the
-    scores that ``sweep_cluster_counts`` stored for this dataset, and runs the
+    scores that ``sweep_cluster_counts`` stored for these vectors, and runs the
     sweep where there are none."""
-    stored = f"{job_dir(spark, sf_dir, 'cluster_count_sweep')}"
+    stored = _sweep_folder(spark, sf_dir, tables.word_vectors(spark, sf_dir))
     finished = keyed_store.exists(spark, f"{stored}/_SUCCESS")
     scores = spark.read.parquet(stored) if finished else sweep_cluster_counts(spark, sf_dir)
     top = K.best_cluster_counts(scores, n)

@@ -90,13 +90,13 @@ def test_score_of_a_count_does_not_depend_on_others(spark, sf0001):
 def test_csv_columns_are_found_by_name(spark, tmp_path):
     # Made-up receipt lines: odd names must not move other columns.
     names = ['a, "b"', "back\\slash", "two\nlines", "", "\\"]
-    order = RAW_SALES_COLUMNS[::-1]
-    for part in range(2):
-        with open(tmp_path / f"{part}.csv", "w", newline="") as out:
+    for part, order in enumerate((RAW_SALES_COLUMNS[::-1], ["note", *RAW_SALES_COLUMNS[3:], *RAW_SALES_COLUMNS[:3]])):
+        with open(tmp_path / f"part {part}.csv", "w", newline="") as out:
             rows = csv.DictWriter(out, order)
             rows.writeheader()
             for i, name in enumerate(names):
                 rows.writerow(dict.fromkeys(RAW_SALES_COLUMNS, str(i + 1)) | {"sale_date_date": "2018-07-01", "name": name, "quantity": "0,5"})
+    (tmp_path / "empty.csv").touch()
     got = catalog_jobs.read_sales_csv(spark, str(tmp_path)).collect()
     assert sorted((r.product_id, r.name or "") for r in got) == sorted((str(i + 1), n) for i, n in enumerate(names) for _ in range(2))
     assert {r.quantity for r in got} == {"0,5"}

@@ -19,7 +19,7 @@ def _rows(df):
     return sorted(tuple(r) for r in df.collect())
 
 
-def test_blocked_topk_equals_broadcast(spark, sf001):
+def test_topk_in_chunks_equals_broadcast(spark, sf001):
     users = tables.user_factors(spark, sf001)
     items = tables.item_factors(spark, sf001)
     bought = R.purchased_items(tables.receipt_facts(spark, sf001)).withColumn("id", F.col("id").cast("bigint"))
@@ -27,20 +27,34 @@ def test_blocked_topk_equals_broadcast(spark, sf001):
     q = users.join(bought.select("id", F.col("items").alias("_excl")), "id", "left")
     from shelfwise.operators.topk import top_k
 
-    blocked = top_k(q, items, 5, exclude="_excl", broadcast_limit_bytes=0, block_rows=100)
+    blocked = top_k(q, items, 5, exclude="_excl", broadcast_limit_bytes=10_000)
     blocked = blocked.select(
         F.col("query_id").alias("user_id"), "rank", F.col("cand_id").cast("int").alias("item_id"), "score"
     )
     assert _rows(simple) == _rows(blocked)
 
 
-def test_blocked_neighbours_equal_broadcast(spark, sf001):
+def test_neighbours_in_chunks_equal_broadcast(spark, sf001):
     vectors = tables.product_vectors(spark, sf001)
     assert _rows(SIM.all_similar_products(vectors, 5)) == _rows(
-        SIM.all_similar_products(vectors, 5, broadcast_limit_bytes=0, block_rows=64)
+        SIM.all_similar_products(vectors, 5, broadcast_limit_bytes=80_000)
     )
 
 
+def test_topk_skips_chunks_of_short_candidates(spark, monkeypatch):
+    from shelfwise.operators import topk
+
+    candidates = spark.createDataFrame([(n, [float(1 + n // 10), 1.0]) for n in range(1000)], "id long, features array<double>")
+    users = spark.createDataFrame([(1, [1.0, 0.0]), (2, [0.5, 0.5]), (3, [0.0, 0.0])], "id long, features array<double>")
+    steps = []
+    monkeypatch.setattr(topk, "written", lambda df, label, write=topk.written: steps.append(label) or write(df, label))
+    asked = users.where("id < 3")
+    found = topk.top_k(asked, candidates, 3, broadcast_limit_bytes=1600)
+    assert _rows(found) == _rows(topk.top_k(asked, candidates, 3))
+    assert steps.count("lists") <= 3  # of more than ten chunks
+    assert _rows(topk.top_k(users, candidates, 3, broadcast_limit_bytes=1600)) == _rows(topk.top_k(users, candidates, 3))
+
+
 def test_copurchase_chunks_match_brute_force(spark, sf001):
     facts = tables.receipt_facts(spark, sf001)
     members = CP.basket_sets(facts)

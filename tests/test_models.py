@@ -132,6 +132,15 @@ def test_best_cluster_counts_follow_the_sweep(spark, sf0001):
     assert best[0].n_clusters == [r for r in sweep if r.chosen][0].n_clusters
 
 
+def test_changed_vectors_are_swept_again(spark, tmp_path):
+    rng = np.random.default_rng(4)
+    for groups in (6, 9):
+        centres = 20 * rng.normal(size=(groups, 4))
+        rows = [(str(n), (centres[n % groups] + rng.normal(size=4)).tolist()) for n in range(40)]
+        spark.createDataFrame(rows, "word string, vector array<float>").write.mode("overwrite").parquet(str(tmp_path / "word_vectors.parquet"))
+        assert cluster_jobs.best_cluster_counts(spark, str(tmp_path)).first().n_clusters == groups
+
+
 def test_sweep_recovers_planted_clusters(spark):
     # Made-up points: three well separated groups of twenty.
     rng = np.random.default_rng(1)
