@@ -163,10 +163,14 @@ def watch_suggestions(
     stopped. The figures are also stored as a table, ``<out_dir>/figures``.
     """
     ship_package(spark)
-    listed = lambda ranked, key, item, name: ranked.groupBy(F.col(key).cast("int").alias("contact_id" if name == "customer" else "product_id")) \
-        .agg(F.collect_list(item).alias(name))
-    for_customer = computed_once(f"{out_dir}/for_customer/k={k}", [users, items], lambda: listed(R.recommend(users, items, k), "user_id", "item_id", "customer"))
-    for_product = computed_once(f"{out_dir}/for_product/k={k}", [vectors], lambda: listed(SIM.all_similar_products(vectors, k), "query_id", "product_id", "product"))
+
+    def lists(ranked: DataFrame, key: str, name: str, item: str) -> DataFrame:
+        return ranked.groupBy(F.col(key).cast("int").alias(name)).agg(F.collect_list(item).alias("products"))
+
+    for_customer = computed_once(
+        f"{out_dir}/for_customer/k={k}", [users, items], lambda: lists(R.recommend(users, items, k), "user_id", "contact_id", "item_id"))
+    for_product = computed_once(
+        f"{out_dir}/for_product/k={k}", [vectors], lambda: lists(SIM.all_similar_products(vectors, k), "query_id", "product_id", "product_id"))
     CK.run_feed(spark, source, out_dir, max_files_per_trigger=max_files_per_trigger)
     CK.run_quality(spark, out_dir, for_customer, for_product)
     CK.current_quality(spark, out_dir).write.mode("overwrite").parquet(f"{out_dir}/figures")

@@ -15,10 +15,10 @@ the rows that it changes.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
-import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -119,59 +119,37 @@ def current_histories(spark: SparkSession, out_dir: str) -> DataFrame | None:
 
 # --- quality of suggestions ---------------------------------------------------------
 
-SOURCES = ["customer", "product"]
-
-
-def taken_up(scans: DataFrame) -> DataFrame:
-    """How many suggestions were made and taken up, as a stream of changes.
-
-    ``scans`` has day, shop_id, contact_id, product_id, event_time and one array
-    of suggested products (or null) per entry of ``SOURCES``. A list is a hit
-    when the same customer scans one of its products later on the same day in
-    the same shop; scans may arrive in any order. Each visit remembers the last
-    scan of every product and the lists without a hit. Returns day, source, and
-    the ``lists`` and ``hits`` to add.
+def run_quality(spark: SparkSession, out_dir: str, for_customer: DataFrame, for_product: DataFrame, *, available_now: bool = True):
+    """Watch whether customers take up suggestions.
+
+    ``for_customer`` (contact_id, products) and ``for_product`` (product_id,
+    products) hold the suggested products, as fixed tables. Every scan of a
+    carded customer that has a list is joined with the scans of a listed product
+    by the same customer on the same day in the same shop that happened later,
+    whichever arrives first. ``<out_dir>/quality`` gets one row per list, and
+    another one when it is taken up for the first time.
     """
 
-    def follow(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        products, times, *waiting = state.get if state.exists else ([], [], [], [], [])
-        last, waiting = dict(zip(products, times)), list(zip(*waiting))
-        lists, hits = [0] * len(SOURCES), [0] * len(SOURCES)
-        for rows in batches:
-            for product, at, *suggested in rows[["product_id", "event_time", *SOURCES]].itertuples(index=False, name=None):
-                last[product] = max(at, last.get(product, at))
-                for source, items in enumerate(suggested):
-                    if items is not None and len(items):
-                        lists[source] += 1
-                        waiting.append((at, source, [int(i) for i in items]))
-        still = []
-        for at, source, items in waiting:
-            if any(last.get(item, at) > at for item in items):
-                hits[source] += 1
-            else:
-                still.append((at, source, items))
-        state.update(([int(p) for p in last], [int(t) for t in last.values()], *([list(c) for c in zip(*still)] or [[], [], []])))
-        changed = np.flatnonzero(np.add(lists, hits))
-        yield pd.DataFrame({"day": [key[0]] * len(changed), "source": [SOURCES[s] for s in changed], "lists": [lists[s] for s in changed], "hits": [hits[s] for s in changed]})
-
-    remembered = "products array<int>, times array<long>, since array<long>, sources array<int>, suggested array<array<int>>"
-    return scans.withColumn("event_time", F.unix_micros("event_time")).groupBy("day", "shop_id", "contact_id").applyInPandasWithState(
-        follow, "day date, source string, lists long, hits long", remembered, "append", GroupStateTimeout.NoTimeout)
+    def scans() -> DataFrame:
+        return feed_stream(spark, out_dir).where(F.col("contact_id").isNotNull()).withColumn("day", utc_date("event_time"))
 
+    def offers() -> DataFrame:
+        listed = scans().join(for_customer.withColumnRenamed("products", "customer"), "contact_id", "left") \
+            .join(for_product.withColumnRenamed("products", "product"), "product_id", "left")
+        sources = F.explode(F.create_map(F.lit("customer"), "customer", F.lit("product"), "product")).alias("source", "products")
+        return listed.select("event_id", "event_time", *BASKET_KEY, sources).where(F.size("products") > 0)
 
-def run_quality(spark: SparkSession, out_dir: str, for_customer: DataFrame, for_product: DataFrame, *, available_now: bool = True):
-    """Watch what customers do with suggestions; changes go to ``<out_dir>/quality``.
-
-    ``for_customer`` (contact_id, customer) and ``for_product`` (product_id,
-    product) hold the suggested products, as fixed tables.
-    """
-    scans = feed_stream(spark, out_dir).where(F.col("contact_id").isNotNull()).withColumn("day", utc_date("event_time"))
-    suggested = scans.join(for_customer, "contact_id", "left").join(for_product, "product_id", "left")
-    return append_rows(taken_up(suggested), f"{out_dir}/quality", f"{out_dir}/_checkpoint_quality", available_now=available_now)
+    later = scans().select(*[F.col(c).alias(f"later_{c}") for c in ("event_time", "product_id", *BASKET_KEY)])
+    same_visit = reduce(Column.__and__, [F.col(c) == F.col(f"later_{c}") for c in BASKET_KEY])
+    taken = offers().withColumn("offered", F.explode("products")).join(
+        later, same_visit & (F.col("offered") == F.col("later_product_id")) & (F.col("later_event_time") > F.col("event_time")))
+    changes = offers().select("day", "source", F.lit(False).alias("taken")).union(
+        taken.dropDuplicates(["event_id", "source"]).select("day", "source", F.lit(True)))
+    return append_rows(changes, f"{out_dir}/quality", f"{out_dir}/_checkpoint_quality", available_now=available_now)
 
 
 def current_quality(spark: SparkSession, out_dir: str) -> DataFrame:
     """Lists, hits and hit rate per day and source."""
-    changes = spark.read.schema("day date, source string, lists long, hits long").parquet(f"{out_dir}/quality")
-    totals = changes.groupBy(F.col("day").alias("scan_date"), "source").agg(F.sum("lists").alias("lists"), F.sum("hits").alias("hits"))
+    changes = spark.read.schema("day date, source string, taken boolean").parquet(f"{out_dir}/quality")
+    totals = changes.groupBy(F.col("day").alias("scan_date"), "source").agg(F.count_if(~F.col("taken")).alias("lists"), F.count_if("taken").alias("hits"))
     return totals.withColumn("hit_rate", F.col("hits") / F.col("lists"))

@@ -50,7 +50,7 @@ def shared_root(spark: SparkSession) -> str:
 
 # Bumped whenever the layout of written tables or stream progress changes, so
 # a job never resumes from progress written by an incompatible layout.
-LAYOUT_VERSION = "v8"
+LAYOUT_VERSION = "v10"
 
 
 def dataset_tag(spark: SparkSession, dataset: str) -> str:
