@@ -6,8 +6,10 @@ other. Queries then search the graph greedily: the best nodes found so far are
 expanded to their neighbours until nothing better turns up. The longest vectors
 are far from all others in space but score high, so every query meets them.
 
-Equal vectors are one node. Nodes and queries are handled in bounded groups;
-vectors travel to a group once, however many of its lists name them.
+Pairs that have met before are not compared again: each round only looks at
+list entries that are new. Equal vectors are one node. Nodes and queries are
+handled in bounded groups; vectors travel to a group once, however many of its
+lists name them. A node is near few others, so it travels to few groups.
 """
 
 from __future__ import annotations
@@ -26,6 +28,7 @@ ROUNDS = 6
 TREES = 3
 LEAF_SIZE = 400
 GROUP_SIZE = 8_000
+GROUPS = 6  # at least, so that small tables keep several machines busy
 POOL = 200
 EXPANDED = 150
 SEARCH_ROUNDS = 8
@@ -115,13 +118,17 @@ def _with_vectors(lists: DataFrame, points: DataFrame, wanted: str, run: Callabl
     return lists.groupBy("group").cogroup(named.groupBy("to_group")).applyInArrow(run, _LISTS)
 
 
+def _groups(count: int) -> int:
+    return max(GROUPS, -(-count // GROUP_SIZE))
+
+
 def build_graph(points: DataFrame, count: int, width: int, keep: int = NEIGHBOURS, rounds: int = ROUNDS) -> DataFrame:
     """Neighbour lists (node, near, scores) of all ``points`` (node, vector)."""
-    parts = max(1, -(-count // GROUP_SIZE))
-    graph = written(_merged(_rough_lists(points, count, width, keep), parts, keep), "graph")
+    parts = _groups(count)
+    graph = written(_merged(_rough_lists(points, count, width, keep), parts, keep).withColumn("before", F.array().cast("array<long>")), "graph")
 
     def introduce(lists: pa.Table, vectors: pa.Table) -> pa.Table:
-        """Compare all that are near one node with each other."""
+        """Compare all that are near one node with those that are newly so."""
         nodes = vectors.column("node").to_numpy()
         order = np.argsort(nodes)
         nodes, matrix, worst = nodes[order], _matrix(vectors.column("vector"))[order], vectors.column("worst").to_numpy()[order]
@@ -134,14 +141,16 @@ def build_graph(points: DataFrame, count: int, width: int, keep: int = NEIGHBOUR
             owners, stops, other, score = _best(*(np.concatenate(c) for c in zip(best, *found)), keep)
             return np.repeat(owners, np.diff([0, *stops])), other, score
 
-        for low, high in zip(np.concatenate([[0], ends[:-1]]), ends):
+        for low, high, new in zip(np.concatenate([[0], ends[:-1]]), ends, lists.column("new").to_numpy()):
             circle = places[low:high]
-            scores = matrix[circle] @ matrix[circle].T
-            one, two = np.nonzero(scores > worst[circle][:, None])
-            apart = one != two
-            one, two = one[apart], two[apart]
-            found.append((circle[one].astype(np.int32), circle[two].astype(np.int32), scores[one, two]))
-            held += len(one)
+            scores = matrix[circle[:new]] @ matrix[circle].T
+            for better, owner_first in ((scores > worst[circle[:new]][:, None], True), (scores > worst[circle], False)):
+                one, two = np.nonzero(better)
+                apart = one != two
+                one, two = one[apart], two[apart]
+                pair = (circle[one], circle[two]) if owner_first else (circle[two], circle[one])
+                found.append((*(p.astype(np.int32) for p in pair), scores[one, two]))
+                held += len(one)
             if held > 3_000_000:
                 best, found, held = shrink(), [], 0
         if found:
@@ -149,15 +158,17 @@ def build_graph(points: DataFrame, count: int, width: int, keep: int = NEIGHBOUR
         return _lists(nodes[best[0]], nodes[best[1]], best[2], keep)
 
     for _ in range(rounds):
-        edges = graph.select("node", F.explode("near").alias("other"))
+        edges = graph.select("node", "before", F.explode("near").alias("other")).select("node", "other", (~F.array_contains("before", F.col("other"))).alias("new"))
         back = Window.partitionBy("other").orderBy(F.xxhash64("node", "other"))
-        known_by = edges.withColumn("n", F.row_number().over(back)).where(F.col("n") <= keep).select(F.col("other").alias("node"), F.col("node").alias("other"))
-        itself = graph.select("node", F.col("node").alias("other"))
-        circles = edges.union(known_by).union(itself).groupBy("node").agg(F.collect_set("other").alias("circle")) \
-            .select("node", "circle", F.pmod(F.xxhash64("node"), F.lit(parts)).alias("group"))
+        known_by = edges.withColumn("n", F.row_number().over(back)).where(F.col("n") <= keep).select(F.col("other").alias("node"), F.col("node").alias("other"), "new")
+        itself = graph.select("node", F.col("node").alias("other"), F.lit(False))
+        new, all_near = F.collect_set(F.when(F.col("new"), F.col("other"))), F.collect_set("other")
+        circles = edges.union(known_by).union(itself).groupBy("node").agg(new.alias("fresh"), all_near.alias("all")).where(F.size("fresh") > 0).select(
+            "node", F.concat("fresh", F.array_except("all", "fresh")).alias("circle"), F.size("fresh").alias("new"), F.pmod(F.xxhash64("node"), F.lit(parts)).alias("group"))
         worst = graph.select("node", F.when(F.size("near") < keep, F.lit(float("-inf"))).otherwise(F.element_at("scores", -1)).cast("float").alias("worst"))
         better = _with_vectors(circles, points.join(worst, "node"), "circle", introduce)
-        graph = written(_merged(graph.union(better), parts, keep), "graph")
+        merged = _merged(graph.select("node", "near", "scores").union(better), parts, keep)
+        graph = written(merged.join(graph.select("node", F.col("near").alias("before")), "node"), "graph")
     return graph
 
 
@@ -171,7 +182,7 @@ def search(
     expands those of a query's ``EXPANDED`` best nodes that were not expanded
     before, until there are none or ``rounds`` have passed.
     """
-    parts = max(1, -(-count // GROUP_SIZE))
+    parts = _groups(count)
     asked = queries.withColumn("group", F.pmod(F.xxhash64("query"), F.lit(parts)))
     found = asked.select(F.col("query").alias("node"), F.array("start").alias("near"), F.array(F.lit(0.0).cast("float")).alias("scores"))
     done = None
