@@ -12,6 +12,7 @@ from shelfwise.plans import (
     cluster_jobs,
     factor_jobs,
     model_jobs,
+    offer_jobs,
     sales_reports,
     similarity_jobs,
     stream_jobs,
@@ -69,6 +70,7 @@ CASES = [
     (model_jobs, "save_load_vectors"),
     (basket_jobs, "copurchase_pair_counts"),
     (basket_jobs, "copurchase_top_partners"),
+    (offer_jobs, "complete_open_baskets"),
     (stream_jobs, "stream_ingest_raw_sales"),
     (stream_jobs, "stream_dedupe_checkout_events"),
     (stream_jobs, "stream_basket_assembly"),
