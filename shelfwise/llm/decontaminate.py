@@ -17,6 +17,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.llm.columns import unused
+
 WINDOW = 5
 MIN_COVERAGE = 0.8
 MIN_LITERALS = 2
@@ -138,7 +140,8 @@ def _consistent(places: Column, window: int) -> Column:
 
 def without_leaks(docs: DataFrame, leaks: DataFrame) -> DataFrame:
     """The rows of ``docs`` in which no benchmark item was found."""
-    keyed = docs.withColumn("text_hash", F.xxhash64("text"))
-    hit = leaks.select(F.col("doc_id").alias("leak_id"), F.col("text_hash").alias("leak_hash")).distinct()
-    same_row = keyed["doc_id"].eqNullSafe(F.col("leak_id")) & (keyed["text_hash"] == F.col("leak_hash"))
+    text_hash = unused("text_hash", docs)
+    keyed = docs.withColumn(text_hash, F.xxhash64("text"))
+    hit = leaks.select(F.col("doc_id").alias(unused("leak_id", keyed)), F.col("text_hash").alias(unused("leak_hash", keyed))).distinct()
+    same_row = keyed["doc_id"].eqNullSafe(hit[hit.columns[0]]) & (keyed[text_hash] == hit[hit.columns[1]])
     return keyed.join(hit, same_row, "left_anti").select(docs.columns)

@@ -119,6 +119,8 @@ class LanguageModel:
     def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
         """A language for each text, and the runner-up's share of the cost."""
         texts = [t or "" for t in texts]
+        if not self.languages:
+            return [None if any(map(str.isalpha, t)) else UNDETERMINED for t in texts], np.zeros(len(texts))
         costs = self.phrases(texts) * np.array(self.costs)
         best = costs.argmin(axis=1)
         first = costs[np.arange(len(texts)), best]
@@ -144,35 +146,38 @@ def fit(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS, sample_chars: int =
 
     A model is fitted on a bounded sample: for each language the
     ``sample_docs`` texts with the smallest hashes (equal texts once), with an
-    equal share of ``sample_chars`` characters from each. The number of
-    languages is taken to be small.
+    equal share of ``sample_chars`` characters from each, from a place that
+    depends on the hash. The number of languages is taken to be small. Without
+    usable rows the model knows no language.
     """
-    usable = labelled.where("lang is not null and text is not null and text != ''").select(
-        "lang", "text", F.xxhash64("text").alias("h"))
+    share = max(1, sample_chars // sample_docs)
+    usable = labelled.where("lang is not null and text is not null and text != ''").withColumn("h", F.xxhash64("text"))
     chosen = usable.select("lang", "h").distinct()
     # First within shares of a language, so that its last ranking has few rows.
     for keys in (["lang", F.pmod("h", F.lit(_SHARES))], ["lang"]):
         order = Window.partitionBy(*keys).orderBy("h")
         chosen = chosen.withColumn("n", F.row_number().over(order)).where(F.col("n") <= sample_docs)
-    share = max(1, sample_chars // sample_docs)
-    rows = usable.join(chosen.drop("n"), ["lang", "h"]).groupBy("lang", "h").agg(F.min(F.substring("text", 1, share)).alias("text")).collect()
+    # Only the few chosen texts leave their place, cut to what is used.
+    hashes = sorted({row.h for row in chosen.select("h").collect()})
+    start = F.pmod("h", F.greatest(F.length("text") - share, F.lit(0)) + 1).cast("int") + 1
+    stretch = F.substring(F.col("text"), start, F.lit(share)).alias("text")
+    rows = usable.where(F.col("h").isin(hashes)).select("lang", "h", stretch).groupBy("lang", "h").agg(F.min("text").alias("text")).collect() if hashes else []
     texts: dict[str, list[str]] = {}
     for row in sorted(rows, key=lambda r: (r.lang, r.h)):
         texts.setdefault(row.lang, []).append(row.text)
-    if not texts:
-        raise ValueError("no labelled text to learn a language from")
     return LanguageModel({lang: "\n".join(parts) for lang, parts in texts.items()})
 
 
-def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add ``lang_pred`` and ``score`` to every row of ``docs``.
+def identify(docs: DataFrame, model: LanguageModel, language: str = "lang_pred", score: str = "score") -> DataFrame:
+    """Add two columns, ``lang_pred`` and ``score`` or as named, to every row of ``docs``.
 
-    Only the column ``text`` is used, in full. ``lang_pred`` is ``und`` with
+    Only the column ``text`` is used, in full. The language is ``und`` with
     score 0 where the text is null or has no letter. The score is from 0.5 (two
-    languages fit equally well; the first by name is taken) towards 1.
-    Columns of these names in ``docs`` are replaced.
+    languages fit equally well; the first by name is taken) towards 1. A model
+    without languages gives null and 0 for texts with letters. Columns of these
+    names in ``docs`` are replaced.
     """
-    docs = docs.drop("lang_pred", "score")
+    docs = docs.drop(language, score)
     ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
     at = docs.columns.index("text")
@@ -188,11 +193,11 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 languages, scores = shared.value.predict(part.column(at).to_pylist())
                 yield pa.RecordBatch.from_arrays(
                     [*part.columns, pa.array(languages, pa.string()), pa.array(scores, pa.float64())],
-                    names=[*part.schema.names, "lang_pred", "score"],
+                    names=[*part.schema.names, language, score],
                 )
 
     fields = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in docs.schema)
-    return docs.mapInArrow(run, f"{fields}lang_pred string, score double")
+    return docs.mapInArrow(run, f"{fields}`{language}` string, `{score}` double")
 
 
 def held_out(doc_id: Column) -> Column:

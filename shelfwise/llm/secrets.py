@@ -1,10 +1,11 @@
 """Find credentials in texts and tell them from look-alikes.
 
 Long runs of letters, digits and key characters with a digit among them are
-candidates, and so is whatever is assigned to a name such as password. A random forest then decides which are secrets, from the length,
-the transitions between kinds of characters, the share covered by words of the
-corpus, the path of the document and the words around. Everything runs in
-Spark's own functions and MLlib.
+candidates, and so is whatever is assigned to a name such as password or stands
+before the @ of a url. A random forest, trained on labelled findings, then decides
+which are secrets, from the length, the transitions between kinds of characters,
+the share covered by words of the corpus, the path of the document and the words
+around. Everything runs in Spark's own functions and MLlib.
 """
 
 from __future__ import annotations
@@ -18,19 +19,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from shelfwise.llm.findings import made_findings
 from shelfwise.workspace import written
 
 MIN_LENGTH = 16
 TRAINING_ROWS = 20_000
 SHARE_ROWS = 500
-TREES, DEPTH, SEED = 30, 6, 7
+TREES, DEPTH, SEED = 40, 10, 7
 WORD_FEATURES = 64
 REDACTED = "<secret>"
 
 # Names that credentials are assigned to, in code and configuration files.
 _NAME = r"(?:token|secret|password|passwd|pwd|api_?key|access_?key|private_?key|credentials?|auth)[\"']?"
 _SIGN = r"(?::=|=>|=|:)"
-_ASSIGNED = rf"(?i){_NAME}\s*{_SIGN}\s*[\"']?$"
 
 # Assigned values may be short or without digits: in quotes, right after the
 # sign (as in urls and .env files), or alone on the rest of the line.
@@ -40,6 +41,7 @@ _VALUES = "|".join([
     rf"(?<=[\"'])(?<=(?i:{_NAME}){_GAP}{_SIGN}{_GAP}[\"'])[^\"'<>\r\n]++(?=[\"'])",
     rf"(?<=[=:>])(?<=(?i:{_NAME}){_SIGN}){_VALUE}",
     rf"(?<=[=:> \t])(?<=(?i:{_NAME}){_GAP}{_SIGN}{_GAP}){_VALUE}(?=[ \t]*+(?:[\r\n]|\z))",
+    r"(?<=:)(?<=://[^\s/:@]{1,40}:)[^\s/@]++(?=@)",
 ])
 
 # '=' only pads the end of a key; before a value it is an assignment.
@@ -91,12 +93,6 @@ def with_word_share(candidates: DataFrame, docs: DataFrame) -> DataFrame:
     return candidates.join(shares, "candidate", "left").fillna(0.0, ["word_share"])
 
 
-def label_by_assignment(candidates: DataFrame) -> DataFrame:
-    """Labels for corpora without reviewed findings: a candidate counts as a
-    secret where it is assigned to a name such as token or password."""
-    return candidates.withColumn("label", F.col("before").rlike(_ASSIGNED).cast("double"))
-
-
 def _numbers() -> dict[str, Column]:
     """Length, and shares of the length."""
     share = lambda pattern: F.regexp_count("candidate", F.lit(pattern)) / F.length("candidate")
@@ -107,6 +103,9 @@ def _numbers() -> dict[str, Column]:
         "letter_digit_changes": share("[0-9](?=[A-Za-z])|[A-Za-z](?=[0-9])"),
         "case_changes": share("[a-z](?=[A-Z])|[A-Z](?=[a-z])"),
         "vowel_changes": share("(?i)[aeiou](?=[b-df-hj-np-tv-z])|[b-df-hj-np-tv-z](?=[aeiou])"),
+        "lower": share("[a-z]"),
+        "marks": share("[^A-Za-z0-9._/ -]"),
+        "dots": share("[.]"),
         "different": F.size(F.array_distinct(F.split("candidate", ""))) / F.length("candidate"),
         "words": F.col("word_share"),
     }
@@ -143,31 +142,40 @@ def fit(labelled: DataFrame, training_rows: int = TRAINING_ROWS) -> SecretModel:
     """Train on candidates with ``word_share`` and ``label`` (1 for a secret).
 
     The forest is fitted on a bounded sample: of each label, at most about half
-    of ``training_rows`` different candidates. They are dealt over shares by
+    of ``training_rows`` different findings. They are dealt over shares by
     hash, and each share gives the ``SHARE_ROWS`` with the smallest hashes, so
     Spark cuts every share down before it shuffles the candidates.
     """
-    different = labelled.where("label is not null").dropDuplicates(["candidate", "label"])
+    different = labelled.where("label is not null").dropDuplicates(["candidate", "before", "after", "label"])
     shares = max(1, -(-training_rows // (2 * SHARE_ROWS)))
-    dealt = different.withColumn("hash", F.xxhash64("candidate")).withColumn("share", F.pmod("hash", F.lit(shares)))
-    order = Window.partitionBy("label", "share").orderBy("hash", "candidate")
+    dealt = different.withColumn("hash", F.xxhash64("candidate", "before", "after")).withColumn("share", F.pmod("hash", F.lit(shares)))
+    order = Window.partitionBy("label", "share").orderBy("hash", "candidate", "before", "after")
     sample = written(dealt.withColumn("place", F.row_number().over(order)).where(F.col("place") <= SHARE_ROWS).drop("place", "hash", "share"), "findings")
     labels = [row.label for row in sample.select("label").distinct().collect()]
     if len(labels) < 2:
         return SecretModel(None, labels[0] if labels else 0.0)
-    forest = RandomForestClassifier(numTrees=TREES, maxDepth=DEPTH, seed=SEED, featuresCol="features", labelCol="label")
+    forest = RandomForestClassifier(numTrees=TREES, maxDepth=DEPTH, seed=SEED, featureSubsetStrategy="onethird", featuresCol="features", labelCol="label")
     return SecretModel(forest.fit(_features(sample)))
 
 
 def scan(docs: DataFrame, model: SecretModel | None = None, threshold: float = 0.5) -> DataFrame:
     """All candidates of ``docs`` with their probability and ``is_secret``.
 
-    Without a model, one is trained on these candidates with the labels of
-    ``label_by_assignment``. The candidates themselves are returned as SHA-256
+    Without a model, one is trained on ``made_findings``, with the words of
+    ``docs`` as its dictionary. The candidates themselves are returned as SHA-256
     digests, so that a report of findings does not spread them.
     """
-    candidates = written(with_word_share(written(find_candidates(docs), "candidates"), docs), "candidates")
-    model = model or fit(label_by_assignment(candidates))
+    candidates = find_candidates(docs)
+    if model is None:
+        known = made_findings(docs.sparkSession)
+        labels = known.select("doc_id", F.col("value").alias("candidate"), "label")
+        examples = find_candidates(known).join(labels, ["doc_id", "candidate"])
+        both = candidates.withColumn("label", F.lit(None).cast("double")).unionByName(examples)
+        candidates = written(with_word_share(written(both, "candidates"), docs), "candidates")
+        model = fit(candidates.where("label is not null"))
+        candidates = candidates.where("label is null").drop("label")
+    else:
+        candidates = written(with_word_share(written(candidates, "candidates"), docs), "candidates")
     return model.probability(candidates).select(
         "doc_id", "text_hash", "n", "start", F.length("candidate").alias("length"), F.sha2("candidate", 256).alias("candidate_sha256"),
         "probability", (F.col("probability") >= threshold).alias("is_secret"))

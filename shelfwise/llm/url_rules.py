@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwise.llm.columns import unused
+
 ASCII_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 DEFAULT_VERDICT = "allow"
 
@@ -80,5 +82,6 @@ def judge(urls: DataFrame, rules: DataFrame, default: str = DEFAULT_VERDICT, sha
         .withColumn("top", F.when(F.col("height") > 0, F.last(opening, ignorenulls=True).over(top))) \
         .where("host is not null and top is not null") \
         .groupBy("host", "path").agg(F.max("top").alias("top"))
-    return marked.join(found, ["host", "path"], "left") \
-        .withColumn("rule", F.col("top.rule")).withColumn("verdict", F.coalesce("top.rule_verdict", F.lit(default))).drop("top")
+    best = unused("top", marked)
+    return marked.join(found.withColumnRenamed("top", best), ["host", "path"], "left") \
+        .withColumn("rule", F.col(best).rule).withColumn("verdict", F.coalesce(F.col(best).rule_verdict, F.lit(default))).drop(best)

@@ -38,7 +38,7 @@ def test_longest_rule_decides(spark):
     rules = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("a.example.org", "/es/x", "allow"), ("com", "/de", "block"), ("com", "/de", "allow")]
     urls = ["http://org/", "https://Example.ORG/es/1?q", "http://a.example.org/es/xy#t", "http://b.a.example.org/es/x", "http://nexample.org/es/", "http://x.com/de/",
             "http://x.com", None, "", "no scheme", "http://x.org", "http://x.org?/", "a://b://c.com/de", "http://x.com/de/"]
-    table = spark.createDataFrame([(n, u) for n, u in enumerate(urls)], "page_id long, url string")
+    table = spark.createDataFrame([(n, u, "x", 1) for n, u in enumerate(urls)], "page_id long, url string, top string, share int")
     found = url_rules.judge(table, spark.createDataFrame(rules, "host string, path string, verdict string")).collect()
     assert {r.page_id: r.rule for r in found} == {
         0: "org/", 1: "example.org/es/", 2: "a.example.org/es/x", 3: "a.example.org/es/x", 4: "org/", 5: "com/de", 6: None, 7: None, 8: None, 9: None, 10: None, 11: None,
