@@ -14,15 +14,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm import bpe, decontaminate, language, secrets, simhash
+from shelfwise.llm.columns import unused
 from shelfwise.llm.jobs import ranks_path, read
 from shelfwise.workspace import written
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that have no language (null, or without any letter), and fill in
-    a missing lang. Learns from the texts that have one."""
-    found = language.identify(docs, language.fit(docs)).where(F.col("lang_pred") != language.UNDETERMINED)
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    a missing lang. Learns from the texts that have one; where none has, texts
+    with letters stay as they are."""
+    found, score = unused("lang_pred", docs), unused("score", docs)
+    judged = language.identify(docs, language.fit(docs), found, score).where(F.coalesce(F.col(found) != language.UNDETERMINED, F.lit(True)))
+    return judged.withColumn("lang", F.coalesce("lang", found)).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
