@@ -35,7 +35,7 @@ def _shrink(codes: np.ndarray) -> bytes:
     return zstandard.ZstdCompressor(level=1).compress(planes.tobytes())
 
 
-def _restore(data: bytes) -> np.ndarray:
+def restore(data: bytes) -> np.ndarray:
     planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), dtype=np.uint8).reshape(4, -1)
     return np.ascontiguousarray(planes.T).view("<u4").ravel()
 
@@ -132,7 +132,7 @@ def _bundle(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
         [pa.array(blocks[starts]), pa.array(sizes.astype(np.int32)), pa.array(data, pa.binary())], names=["block", "rows", "data"])
 
 
-def _unbundle(data: bytes, rows: int, kinds: dict[str, str]) -> pa.Table:
+def unbundle(data: bytes, rows: int, kinds: dict[str, str]) -> pa.Table:
     """Undo ``_bundle`` for one row; ``kinds`` has the NumPy type of each value
     column, or ``binary``."""
     data = zstandard.ZstdDecompressor().decompress(data)
@@ -150,6 +150,13 @@ def _unbundle(data: bytes, rows: int, kinds: dict[str, str]) -> pa.Table:
     return pa.table(columns)
 
 
+def word_values(bundles: pa.Table, kinds: dict[str, str]) -> dict[str, pa.Array]:
+    """The value columns of one block's words, in order of position."""
+    parts = [unbundle(d, n, kinds) for d, n in zip(bundles.column("data").to_pylist(), bundles.column("rows").to_pylist())]
+    values = pa.concat_tables(parts).sort_by("pos").combine_chunks() if parts else unbundle(zstandard.ZstdCompressor().compress(b""), 0, kinds)
+    return {n: values.column(n).combine_chunks() for n in kinds}
+
+
 def reassemble(
     packed: DataFrame,
     bundles: DataFrame,
@@ -168,12 +175,10 @@ def reassemble(
     def run(left: pa.Table, right: pa.Table) -> pa.Table:
         if left.num_rows != 1:
             raise ValueError("the packed table changed between two readings; write it to files first")
-        codes = _restore(left.column("codes")[0].as_py())
-        parts = [_unbundle(d, n, kinds) for d, n in zip(right.column("data").to_pylist(), right.column("rows").to_pylist())]
-        if len(codes) and int(codes.max()) + 1 != sum(p.num_rows for p in parts):
+        codes = restore(left.column("codes")[0].as_py())
+        if len(codes) and int(codes.max()) + 1 != sum(right.column("rows").to_pylist()):
             raise ValueError("the packed table changed between two readings; write it to files first")
-        values = pa.concat_tables(parts).sort_by("pos").combine_chunks() if parts else _unbundle(zstandard.ZstdCompressor().compress(b""), 0, kinds)
-        columns = {n: values.column(n).combine_chunks() for n in kinds}
+        columns = word_values(right, kinds)
         return build(left.column("ids")[0].values, left.column("lengths")[0].values.to_numpy(), codes, columns)
 
     texts = packed.select("block", "ids", "lengths", "codes")
