@@ -2,9 +2,11 @@
 
 Used for "best products for a customer" (factor dot products) and "most
 similar products" (vector cosine). Scoring every query against every
-candidate is the work itself, so the engine never turns it into rows: it
-multiplies blocks of vectors with NumPy inside Spark tasks and emits only the
-k best candidates per query.
+candidate would grow with the product of both tables, so the engine sorts the
+candidates by length and multiplies blocks of them with NumPy inside Spark
+tasks. Length and range of values of a block bound its scores: a query leaves
+out every block that cannot change its list, and the lists stay exact. Only the
+k best candidates per query are emitted.
 
 Candidates are held in memory, so a size check decides how they travel:
 
@@ -45,8 +47,8 @@ RESULT_SCHEMA = T.StructType(
     ]
 )
 
-# Score matrix entries computed at once inside a task (about 32 MB of doubles).
-_CHUNK_CELLS = 1 << 22
+# Candidates whose scores are bounded together.
+_BLOCK = 256
 
 
 def _as_matrix(arr: pa.Array | pa.ChunkedArray, dim: int) -> np.ndarray:
@@ -82,13 +84,22 @@ def round_half_up(values: np.ndarray, digits: int) -> np.ndarray:
 
 
 class _Candidates:
-    """Candidate vectors sorted by id, ready for scoring."""
+    """Candidate vectors in blocks, longest first, with the bounds of each block."""
 
     def __init__(self, ids: np.ndarray, mat: np.ndarray, normalize: bool):
-        order = np.argsort(ids, kind="stable")
+        if normalize:
+            mat = _unit_rows(mat)
+        lengths = np.sqrt(np.einsum("ij,ij->i", mat, mat))
+        order = np.lexsort((ids, -lengths))
         self.ids = ids[order].astype(np.int64)
-        mat = mat[order]
-        self.mat = _unit_rows(mat) if normalize else mat
+        self.mat = mat[order]
+        self.by_id = np.argsort(self.ids, kind="stable")
+        self.sorted_ids = self.ids[self.by_id]
+        self.starts = np.arange(0, ids.size, _BLOCK)
+        self.longest = lengths[order][self.starts]
+        if ids.size:
+            self.high = np.maximum.reduceat(self.mat, self.starts, axis=0)
+            self.low = np.minimum.reduceat(self.mat, self.starts, axis=0)
 
 
 def _positions(sorted_ids: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -121,36 +132,71 @@ def _score_rows(
     digits: int | None,
     normalize: bool,
     exclude_self: bool,
+    known: tuple[np.ndarray, np.ndarray, np.ndarray] | None = None,
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Top k of every query against all candidates, as (query's row, rank, id, score)."""
-    n_c = cands.ids.size
-    found = [(np.zeros(0, np.int64), np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0))]
+    """Top k of every query against all candidates, as (query's row, rank, id, score).
+
+    ``known`` gives entries (row, id, score) found earlier among other candidates.
+    A query scores only the blocks that can still change its list.
+    """
     if normalize:
         q_mat = _unit_rows(q_mat)
-    step = max(1, _CHUNK_CELLS // max(n_c, 1))
-    for start in range(0, q_ids.size if n_c else 0, step):
-        stop = min(q_ids.size, start + step)
-        scores = q_mat[start:stop] @ cands.mat.T
-        rows = np.arange(stop - start)
-        if exclude_self:
-            pos, known = _positions(cands.ids, q_ids[start:stop])
-            scores[rows[known], pos[known]] = -np.inf
-        if excl_offsets is not None:
-            owner = np.repeat(rows, np.diff(excl_offsets[start : stop + 1]))
-            pos, known = _positions(cands.ids, excl_values[excl_offsets[start] : excl_offsets[stop]])
-            scores[owner[known], pos[known]] = -np.inf
-        # Only candidates within one rounding step of the k-th score can end up
-        # in the list, so only they are rounded and sorted.
-        least = np.partition(scores, n_c - k, axis=1)[:, n_c - k] if k < n_c else np.full(rows.size, -np.inf)
-        slack = 0.0 if digits is None else 10.0**-digits
-        near = (scores >= (least - slack)[:, None]) & (scores > -np.inf)
-        row, place = np.nonzero(near)
-        score = scores[row, place]
-        if digits is not None:
-            score = round_half_up(score, digits)
-        row, rank, ids, score = _first_k(row, cands.ids[place], score, k)
-        found.append((row + start, rank, ids, score))
-    return tuple(np.concatenate(part) for part in zip(*found))
+    rows = np.arange(q_ids.size)
+    best = np.full((rows.size, k), -np.inf)
+    best_ids = np.zeros((rows.size, k), np.int64)
+
+    def enter(row: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
+        changed = np.unique(row)
+        at, place = np.nonzero(best[changed] > -np.inf)
+        row, rank, ids, scores = _first_k(
+            np.concatenate([changed[at], row]), np.concatenate([best_ids[changed[at], place], ids]), np.concatenate([best[changed[at], place], scores]), k)
+        best[row, rank - 1], best_ids[row, rank - 1] = scores, ids
+
+    if known is not None:
+        enter(*known)
+    barred = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
+    for owner, ids in ((rows, q_ids if exclude_self else None), (None if excl_offsets is None else np.repeat(rows, np.diff(excl_offsets)), excl_values)):
+        if ids is not None and cands.ids.size:
+            pos, found = _positions(cands.sorted_ids, ids)
+            barred.append((owner[found], cands.by_id[pos[found]]))
+    barred_row, barred_place = (np.concatenate(part) for part in zip(*barred))
+    order = np.argsort(barred_place, kind="stable")
+    barred_row, barred_place = barred_row[order], barred_place[order]
+
+    lengths = np.sqrt(np.einsum("ij,ij->i", q_mat, q_mat))
+    for row in np.flatnonzero(lengths == 0):  # all scores are 0: the smallest ids win
+        barred_ids = cands.ids[barred_place[barred_row == row]]
+        first_ids = cands.sorted_ids[: k + barred_ids.size]
+        first_ids = first_ids[~np.isin(first_ids, barred_ids)]
+        enter(np.full(first_ids.size, row), first_ids, np.zeros(first_ids.size))
+    above, below = np.maximum(q_mat, 0.0), np.minimum(q_mat, 0.0)
+    # Room for rounding to digits and for the last bits of a sum.
+    slack = (0.0 if digits is None else 10.0**-digits) + 1e-12 * lengths * cands.longest.max(initial=0.0)
+    for block, start in enumerate(cands.starts):
+        least = best[:, k - 1] - slack
+        waiting = np.flatnonzero((lengths != 0) & ~(lengths * cands.longest[block] < least))
+        if not waiting.size:
+            break
+        asked = waiting[~(above[waiting] @ cands.high[block] + below[waiting] @ cands.low[block] < least[waiting])]
+        if not asked.size:
+            continue
+        mat = cands.mat[start : start + _BLOCK]
+        scores = q_mat[asked] @ mat.T
+        first, last = np.searchsorted(barred_place, [start, start + len(mat)])
+        at = np.minimum(np.searchsorted(asked, barred_row[first:last]), asked.size - 1)
+        here = asked[at] == barred_row[first:last]
+        scores[at[here], barred_place[first:last][here] - start] = -np.inf
+        hopeful = np.flatnonzero(scores.max(axis=1) >= least[asked])
+        asked, scores = asked[hopeful], scores[hopeful]
+        if k < len(mat):
+            least[asked] = np.maximum(least[asked], np.partition(scores, len(mat) - k, axis=1)[:, len(mat) - k] - slack[asked])
+        row, place = np.nonzero((scores >= least[asked][:, None]) & (scores > -np.inf))
+        if row.size:
+            # Summed in one order, so that equal vectors get equal scores.
+            score = np.einsum("ij,ij->i", q_mat[asked[row]], mat[place])
+            enter(asked[row], cands.ids[start + place], score if digits is None else round_half_up(score, digits))
+    row, place = np.nonzero(best > -np.inf)
+    return row, (place + 1).astype(np.int32), best_ids[row, place], best[row, place]
 
 
 def _score_block(q_ids: np.ndarray, *args) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -290,16 +336,12 @@ def _by_chunks(
 
         def improve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                asked = np.flatnonzero(batch.column("waiting").to_numpy(zero_copy_only=False))
-                part = batch.take(pa.array(asked))
-                offs, vals = _exclusions(part, has_excl)
-                row, _, ids, scores = _score_rows(
-                    part.column("qid").to_numpy().astype(np.int64), _as_matrix(part.column("vec"), dim), offs, vals, shared.value, k, digits, normalize, exclude_self)
+                offs, vals = _exclusions(batch, has_excl)
                 known = batch.column("ids")
                 owner = np.repeat(np.arange(batch.num_rows), known.value_lengths().to_numpy())
-                row, _, ids, scores = _first_k(
-                    np.concatenate([owner, asked[row]]), np.concatenate([known.flatten().to_numpy(), ids]),
-                    np.concatenate([batch.column("scores").flatten().to_numpy(), scores]), k)
+                row, _, ids, scores = _score_rows(
+                    batch.column("qid").to_numpy().astype(np.int64), _as_matrix(batch.column("vec"), dim), offs, vals, shared.value, k, digits, normalize, exclude_self,
+                    (owner, known.flatten().to_numpy(), batch.column("scores").flatten().to_numpy()))
                 ends = pa.array(np.searchsorted(row, np.arange(batch.num_rows + 1)), pa.int32())
                 lists = {"ids": pa.ListArray.from_arrays(ends, pa.array(ids, pa.int64())), "scores": pa.ListArray.from_arrays(ends, pa.array(scores, pa.float64()))}
                 yield pa.RecordBatch.from_arrays([lists.get(name, batch.column(name)) for name in batch.schema.names], names=batch.schema.names)

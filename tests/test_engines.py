@@ -6,6 +6,7 @@ from __future__ import annotations
 import itertools
 from collections import Counter, defaultdict
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from shelfwise.operators import copurchase as CP
@@ -55,6 +56,19 @@ def test_topk_skips_chunks_of_short_candidates(spark, monkeypatch):
     assert _rows(topk.top_k(users, candidates, 3, broadcast_limit_bytes=1600)) == _rows(topk.top_k(users, candidates, 3))
 
 
+def test_queries_leave_out_candidates_that_are_too_short():
+    from shelfwise.operators import topk
+
+    rng = np.random.default_rng(1)
+    vectors = rng.random((5000, 4)) * np.where(np.arange(5000) < 100, 10.0, 0.1)[:, None]
+    candidates = topk._Candidates(np.arange(5000), vectors, False)
+    asked = rng.random((50, 4)) + 0.1
+    candidates.mat[1000:] = np.nan  # no product of these may be needed
+    row, rank, ids, scores = topk._score_rows(np.arange(50), asked, None, None, candidates, 5, None, False, False)
+    want = np.argsort(-(asked @ vectors.T), axis=1)[:, :5]
+    assert (ids.reshape(50, 5) == want).all()
+
+
 def test_copurchase_chunks_match_brute_force(spark, sf001):
     facts = tables.receipt_facts(spark, sf001)
     members = CP.basket_sets(facts)
