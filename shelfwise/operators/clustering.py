@@ -1,6 +1,7 @@
 """Product clusters: K-means fits, nearest-centre assignment and silhouette.
 
-K-means itself is MLlib's. Assignment and silhouette work from a centre table
+A single K-means is MLlib's; many numbers of clusters are fitted together
+(``joint_kmeans``). Assignment and silhouette work from a centre table
 of k rows, which is the only thing shipped to executors (k is a model
 parameter, so its size is bounded by the model, not by the data):
 
@@ -16,7 +17,6 @@ parameter, so its size is bounded by the model, not by the data):
 from __future__ import annotations
 
 from collections.abc import Iterator
-from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shelfwise.operators.joint_kmeans import Centres, blocks, cluster_sums, fit_all
 from shelfwise.operators.topk import _as_matrix
 from shelfwise.workspace import ship_package
 
@@ -172,15 +173,6 @@ def model_centres(model: KMeansModel, spark) -> DataFrame:
     return spark.createDataFrame(rows, "cluster_id INT, center ARRAY<DOUBLE>")
 
 
-_PART_SCHEMA = T.StructType(
-    [
-        T.StructField("model", T.IntegerType()),
-        T.StructField("cluster", T.IntegerType()),
-        T.StructField("n", T.LongType()),
-        T.StructField("q", T.DoubleType()),
-        T.StructField("s", T.ArrayType(T.DoubleType())),
-    ]
-)
 _SUM_SCHEMA = T.StructType(
     [
         T.StructField("model", T.IntegerType()),
@@ -190,11 +182,6 @@ _SUM_SCHEMA = T.StructType(
 )
 
 
-def _nearest_by_expansion(x: np.ndarray, xx: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    d2 = xx[:, None] - 2.0 * (x @ centres.T) + np.einsum("ij,ij->i", centres, centres)[None, :]
-    return np.argmin(d2, axis=1)
-
-
 def silhouettes_of_models(points: DataFrame, centre_sets: list[np.ndarray], *, vec: str = "vector") -> list[float]:
     """Mean silhouette (squared Euclidean) of the nearest-centre assignment of
     every model in ``centre_sets``, in two passes over the points whatever
@@ -208,70 +195,19 @@ def silhouettes_of_models(points: DataFrame, centre_sets: list[np.ndarray], *, v
     dim = centre_sets[0].shape[1]
     shared = spark.sparkContext.broadcast(centre_sets)
     pts = points.select(F.col(vec).cast("array<double>").alias("v"))
-
-    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        models = shared.value
-        totals = [(np.zeros(len(c), np.int64), np.zeros(len(c)), np.zeros((len(c), dim))) for c in models]
-        for batch in batches:
-            x = _as_matrix(batch.column("v"), dim)
-            xx = np.einsum("ij,ij->i", x, x)
-            for centres, (n, q, sums) in zip(models, totals):
-                own = _nearest_by_expansion(x, xx, centres)
-                n += np.bincount(own, minlength=len(n))
-                q += np.bincount(own, weights=xx, minlength=len(n))
-                np.add.at(sums, own, x)
-        # One set of sums per task, however many batches it read.
-        for m, (n, q, sums) in enumerate(totals):
-            used = np.flatnonzero(n)
-            if used.size:
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(np.full(used.size, m, dtype=np.int32)),
-                        pa.array(used.astype(np.int32)),
-                        pa.array(n[used]),
-                        pa.array(q[used]),
-                        pa.array(list(sums[used]), type=pa.list_(pa.float64())),
-                    ],
-                    names=["model", "cluster", "n", "q", "s"],
-                )
-
-    stats = (
-        pts.mapInArrow(partial_sums, _PART_SCHEMA)
-        .select("model", "cluster", "n", "q", array_to_vector("s").alias("s"))
-        .groupBy("model", "cluster")
-        .agg(F.sum("n").alias("n"), F.sum("q").alias("q"), _vector_sum("s").alias("s"))
-        .select("model", "cluster", "n", "q", vector_to_array("s").alias("s"))
-        .toArrow()
-    )
-    per_model: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]] = {}
-    model_ids = stats.column("model").to_numpy()
-    clusters = stats.column("cluster").to_numpy()
-    ns = stats.column("n").to_numpy().astype(np.float64)
-    qs = stats.column("q").to_numpy()
-    ss = _as_matrix(stats.column("s"), dim)
-    for m in range(len(centre_sets)):
-        k = centre_sets[m].shape[0]
-        rows = np.flatnonzero(model_ids == m)
-        n, q, s = np.zeros(k), np.zeros(k), np.zeros((k, dim))
-        n[clusters[rows]] = ns[rows]
-        q[clusters[rows]] = qs[rows]
-        s[clusters[rows]] = ss[rows]
-        per_model[m] = (n, q, s)
+    per_model = cluster_sums(pts, centre_sets)
     shared_stats = spark.sparkContext.broadcast(per_model)
 
     def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        models = shared.value
+        models = [Centres(c) for c in shared.value]
         stats_by_model = shared_stats.value
-        for batch in batches:
-            if batch.num_rows == 0:
-                continue
-            x = _as_matrix(batch.column("v"), dim)
-            xx = np.einsum("ij,ij->i", x, x)
+        for x, short, lengths, _ in blocks(batches, dim):
+            xx = lengths**2
             rows = np.arange(x.shape[0])
             totals, counts = [], []
             for m, centres in enumerate(models):
                 n, q, s = stats_by_model[m]
-                own = _nearest_by_expansion(x, xx, centres)
+                own = centres.nearest(x, short, lengths)
                 total = n[None, :] * xx[:, None] - 2.0 * (x @ s.T) + q[None, :]
                 n_own = n[own]
                 a = np.maximum(np.where(n_own > 1, total[rows, own] / np.maximum(n_own - 1, 1), 0.0), 0.0)
@@ -309,27 +245,20 @@ def sweep(
     vec: str = "vector",
     max_iter: int = MAX_ITER,
     seed: int = SEED,
-    parallelism: int | None = None,
 ) -> list[tuple[int, float]]:
     """(k, silhouette of the fitted model's nearest-centre assignment) for every k.
 
-    The vectors are persisted once for all fits; fits run concurrently, each
-    as its own set of Spark jobs, as MLlib's tuning utilities do; all models
-    are then scored together in two passes over the vectors.
+    The vectors are dealt evenly and persisted once; every pass over them serves
+    all models, both while they are fitted and when they are scored.
     """
-    if parallelism is None:
-        # Small fits are bound by job latency, so run more of them than cores.
-        parallelism = min(32, max(4, 2 * points.sparkSession.sparkContext.defaultParallelism))
-    cached = points.select(F.col(vec).cast("array<double>").alias("vector")).persist()
+    if not ks:
+        return []
+    spark = points.sparkSession
+    ship_package(spark)
+    dealt = points.select(F.col(vec).cast("array<double>").alias("v")).repartition(spark.sparkContext.defaultParallelism)
+    cached = dealt.sortWithinPartitions(F.xxhash64("v")).persist()
     try:
-        def centres_of(k: int) -> np.ndarray:
-            model = fit_kmeans(cached, k, max_iter=max_iter, seed=seed)
-            return np.array([np.asarray(c, dtype=np.float64) for c in model.clusterCenters()])
-
-        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            centre_sets = list(pool.map(centres_of, ks))
-        scores = silhouettes_of_models(cached, centre_sets) if ks else []
-        return list(zip(ks, scores))
+        return list(zip(ks, silhouettes_of_models(cached, fit_all(cached, ks, max_iter, seed), vec="v")))
     finally:
         cached.unpersist()
 

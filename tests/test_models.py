@@ -153,6 +153,18 @@ def test_sweep_recovers_planted_clusters(spark):
     assert max(scores, key=scores.get) == 3
 
 
+def test_jobs_of_a_sweep_do_not_follow_the_number_of_counts(spark):
+    rng = np.random.default_rng(2)
+    points = spark.createDataFrame([(rng.normal(size=3).tolist(),) for _ in range(400)], "vector array<double>")
+    sc, jobs = spark.sparkContext, []
+    for ks in ([20], list(range(17, 33))):
+        sc.setJobGroup(f"sweep-{len(ks)}", "")
+        assert [k for k, _ in K.sweep(points, ks, max_iter=3)] == ks
+        jobs.append(len(sc.statusTracker().getJobIdsForGroup(f"sweep-{len(ks)}")))
+    sc.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < jobs[1] <= jobs[0] + 3
+
+
 def test_sub_clusters_can_cover_every_product(spark, sf001):
     import tempfile
 
