@@ -43,27 +43,42 @@ def _csv_header(spark: SparkSession, file: str) -> tuple[str, ...]:
     return tuple(next(csv.reader([line.removeprefix("\ufeff")]))) if line else ()
 
 
+# A line that is a whole record, once doubled quotes are taken out: fields without
+# quotes or quoted from end to end.
+_WHOLE_RECORD = r'^(?:"[^"\r]*+"|[^",\r]*+)(?:,(?:"[^"\r]*+"|[^",\r]*+))*+\r?$'
+# Readers differ on lines of nothing but white space.
+_ONLY_SPACES = r"^[\x00-\x20]*[\x00-\x0c\x0e-\x20][\x00-\x20]*$"
+
+
+def _files_with_long_records(spark: SparkSession, files: list[str]) -> set[str]:
+    """The files that hold anything but one record per line."""
+    lines = spark.read.text(files, lineSep="\n")
+    whole = F.replace("value", F.lit('""'), F.lit("")).rlike(_WHOLE_RECORD) & ~F.col("value").rlike(_ONLY_SPACES)
+    return {unquote(r.file) for r in lines.where(~whole).select(F.input_file_name().alias("file")).distinct().collect()}
+
+
 def read_sales_csv(spark: SparkSession, path: str) -> DataFrame:
     """Receipt lines from a CSV file or folder with header lines, all as text.
 
     Columns are found by their name in each file's header, in any order; others
     are ignored. Empty fields are NULL. Quoted fields may hold commas, quotes
-    (doubled) and line breaks, so one file is read by one task: export large
-    tables as many files. Only the first line of each file is read beforehand.
+    (doubled) and line breaks. A file with a line break inside a field is read by
+    one task, so export such tables as many files; others are split by size.
     """
     files = [unquote(file) for file in spark.read.text(path).inputFiles()]
     with ThreadPoolExecutor(16) as pool:
         headers = list(pool.map(lambda file: _csv_header(spark, file), files))
-    alike: dict[tuple[str, ...], list[str]] = {}
+    alike: dict[tuple[tuple[str, ...], bool], list[str]] = {}
+    whole = _files_with_long_records(spark, files) if files else set()
     for file, header in zip(files, headers):
         if header:
-            alike.setdefault(header, []).append(file)
+            alike.setdefault((header, file in whole), []).append(file)
     parts = []
-    for header, members in alike.items():
+    for (header, multi_line), members in alike.items():
         if missing := set(tables.RAW_SALES_COLUMNS) - set(header):
             raise ValueError(f"{members[0]} has no column {', '.join(sorted(missing))}")
         schema = T.StructType([T.StructField(name, T.StringType()) for name in header])
-        lines = spark.read.schema(schema).csv(members, header=True, multiLine=True, quote='"', escape='"')
+        lines = spark.read.schema(schema).csv(members, header=True, multiLine=multi_line, quote='"', escape='"')
         parts.append(lines.select(*[F.nullif(F.col(c), F.lit("")).alias(c) for c in tables.RAW_SALES_COLUMNS]))
     return reduce(DataFrame.union, parts) if parts else spark.createDataFrame([], tables.RAW_SALES_SCHEMA)
 

@@ -100,3 +100,18 @@ def test_csv_columns_are_found_by_name(spark, tmp_path):
     got = catalog_jobs.read_sales_csv(spark, str(tmp_path)).collect()
     assert sorted((r.product_id, r.name or "") for r in got) == sorted((str(i + 1), n) for i, n in enumerate(names) for _ in range(2))
     assert {r.quantity for r in got} == {"0,5"}
+
+
+def test_large_csv_files_are_split(spark, tmp_path):
+    # Made-up receipt lines, with commas and quotes in names.
+    line = ["2018-07-01", "1", "2", "3", 'a, ""b""', "4", "5", "6", "0,5"]
+    text = ",".join(f'"{v}"' for v in line) + "\n"
+    (tmp_path / "plain.csv").write_text(",".join(RAW_SALES_COLUMNS) + "\n" + text * 3000)
+    default = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        found = catalog_jobs.read_sales_csv(spark, str(tmp_path))
+        assert found.rdd.getNumPartitions() > 5
+        assert {tuple(r) for r in found.collect()} == {tuple(v.replace('""', '"') for v in line)} and found.count() == 3000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", default)
