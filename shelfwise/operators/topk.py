@@ -49,6 +49,8 @@ RESULT_SCHEMA = T.StructType(
 
 # Candidates whose scores are bounded together.
 _BLOCK = 256
+# Between these lengths, products of vectors neither overflow nor vanish in single precision.
+_SHORTEST, _LONGEST = 1e-12, 1e15
 
 
 def _as_matrix(arr: pa.Array | pa.ChunkedArray, dim: int) -> np.ndarray:
@@ -112,6 +114,11 @@ def _positions(sorted_ids: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray,
     return pos_c, found
 
 
+def _taken(values: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """The given ascending rows, without a copy where that is all of them."""
+    return values if rows.size == len(values) else values[rows]
+
+
 def _first_k(row: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """(row, rank from 1, id, score) of the k best entries of every row."""
     order = np.lexsort((ids, -scores, row))
@@ -137,7 +144,8 @@ def _score_rows(
     """Top k of every query against all candidates, as (query's row, rank, id, score).
 
     ``known`` gives entries (row, id, score) found earlier among other candidates.
-    A query scores only the blocks that can still change its list.
+    A query scores only the blocks that can still change its list. Single precision
+    finds what may enter a list, with room for its errors; doubles give the scores.
     """
     if normalize:
         q_mat = _unit_rows(q_mat)
@@ -172,24 +180,32 @@ def _score_rows(
     above, below = np.maximum(q_mat, 0.0), np.minimum(q_mat, 0.0)
     # Room for rounding to digits and for the last bits of a sum.
     slack = (0.0 if digits is None else 10.0**-digits) + 1e-12 * lengths * cands.longest.max(initial=0.0)
+    blur = (q_mat.shape[1] + 4) * 2.0**-23 * lengths
+    short = q_mat.astype(np.float32) if ((lengths == 0) | (lengths >= _SHORTEST) & (lengths <= _LONGEST)).all() else None
     for block, start in enumerate(cands.starts):
         least = best[:, k - 1] - slack
         waiting = np.flatnonzero((lengths != 0) & ~(lengths * cands.longest[block] < least))
         if not waiting.size:
             break
-        asked = waiting[~(above[waiting] @ cands.high[block] + below[waiting] @ cands.low[block] < least[waiting])]
+        asked = waiting
+        if not normalize:  # directions alone spread over all values, which then bound nothing
+            asked = waiting[~(_taken(above, waiting) @ cands.high[block] + _taken(below, waiting) @ cands.low[block] < least[waiting])]
         if not asked.size:
             continue
         mat = cands.mat[start : start + _BLOCK]
-        scores = q_mat[asked] @ mat.T
+        if short is not None and _SHORTEST <= cands.longest[block] <= _LONGEST:
+            scores, error = _taken(short, asked) @ mat.T.astype(np.float32), blur * cands.longest[block]
+        else:
+            scores, error = _taken(q_mat, asked) @ mat.T, np.zeros(rows.size)
         first, last = np.searchsorted(barred_place, [start, start + len(mat)])
         at = np.minimum(np.searchsorted(asked, barred_row[first:last]), asked.size - 1)
         here = asked[at] == barred_row[first:last]
         scores[at[here], barred_place[first:last][here] - start] = -np.inf
+        least -= error
         hopeful = np.flatnonzero(scores.max(axis=1) >= least[asked])
         asked, scores = asked[hopeful], scores[hopeful]
         if k < len(mat):
-            least[asked] = np.maximum(least[asked], np.partition(scores, len(mat) - k, axis=1)[:, len(mat) - k] - slack[asked])
+            least[asked] = np.maximum(least[asked], np.partition(scores, len(mat) - k, axis=1)[:, len(mat) - k] - slack[asked] - 2 * error[asked])
         row, place = np.nonzero((scores >= least[asked][:, None]) & (scores > -np.inf))
         if row.size:
             # Summed in one order, so that equal vectors get equal scores.

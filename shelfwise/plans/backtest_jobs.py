@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -80,9 +82,12 @@ def backtest_till_suggestions(spark: SparkSession, sf_dir: str) -> DataFrame:
     best = basket_members(past).groupBy("product_id").count().orderBy(F.desc("count"), "product_id").limit(4).collect()
     popular = F.array(*[F.lit(r.product_id) for r in best]).cast("array<int>")
     rated = ratings(past.withColumn("quantity", F.lit(1.0)))
-    users, items = ML.factor_tables(ML.fit_als(rated))
+    # Neither fit has tasks for a whole cluster, so they share it.
+    with ThreadPoolExecutor(2) as pool:
+        embedded = pool.submit(lambda: written(ML.embedding_table(ML.fit_embeddings(ML.training_sentences(past))), "past-vectors"))
+        users, items = ML.factor_tables(ML.fit_als(rated))
+        vectors = embedded.result()
     asked = users.join(members.select(F.col("contact_id").alias("id")).distinct(), "id", "left_semi")
-    vectors = written(ML.embedding_table(ML.fit_embeddings(ML.training_sentences(past))), "past-vectors")
     return compare_suggestions(members, {
         "popular": scanned.select("product_id", F.posexplode(popular).alias("rank", "suggested")),
         "copurchase": CP.top_partners(past, 3).select("product_id", "rank", F.col("partner_id").alias("suggested")),

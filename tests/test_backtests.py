@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import csv
+from threading import Barrier
 
 import numpy as np
 
 from oracle import duckdb_rows
+from shelfwise.operators import models
 from shelfwise.operators.fold_in import fold_in, solve_non_negative
 from shelfwise.operators.models import factor_tables, fit_als
 from shelfwise.operators.recommend import recommend
@@ -72,6 +74,14 @@ def test_backtest_counts(spark, sf001):
     assert all(r.hits <= r.answered <= r.trials and r.hit_rate == r.hits / r.trials for r in rows.values())
 
 
+def test_backtest_fits_both_models_at_once(spark, sf0001, monkeypatch):
+    both = Barrier(2, timeout=60)
+    for name in ("fit_als", "fit_embeddings"):
+        fit = getattr(models, name)
+        monkeypatch.setattr(models, name, lambda *a, fit=fit, **b: (both.wait(), fit(*a, **b))[1])
+    assert backtest_jobs.backtest_till_suggestions(spark, sf0001).count() == 4
+
+
 def test_clusters_of_trained_products(spark, sf001):
     got = cluster_jobs.cluster_trained_products(spark, sf001).collect()
     often = duckdb_rows("SELECT product_id FROM receipt_facts GROUP BY 1 HAVING count(*) >= 5", sf001)[1]

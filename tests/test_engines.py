@@ -133,3 +133,17 @@ def test_no_candidates_give_no_rows(spark, sf001):
     users = tables.user_factors(spark, sf001)
     none = tables.item_factors(spark, sf001).where(F.lit(False))
     assert R.recommend(users, none, 3).count() == 0
+
+
+def test_scores_closer_than_single_precision_are_told_apart():
+    from shelfwise.operators import topk
+
+    rng = np.random.default_rng(4)
+    base = rng.standard_normal((6, 20))
+    near = np.repeat(base, 100, axis=0) * (1 + rng.permutation(600)[:, None] * 1e-12)
+    for size in (1.0, 1e-20, 1e30):  # the last two lie outside of single precision
+        ids = rng.permutation(600)
+        row, rank, _, score = topk._score_rows(np.arange(6), base * size, None, None, topk._Candidates(ids, near * size, False), 5, None, False, False)
+        scores = np.einsum("qd,cd->qc", base * size, near * size)
+        assert row.tolist() == np.repeat(np.arange(6), 5).tolist() and rank.tolist() == [1, 2, 3, 4, 5] * 6
+        np.testing.assert_allclose(score.reshape(6, 5), -np.sort(-scores, axis=1)[:, :5], rtol=1e-13)
