@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import math
+import time
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 from pyspark.sql import functions as F
 
+from shelfwise import workspace
 from shelfwise.operators import clustering as K
 from shelfwise.operators import models as ML
 from shelfwise.plans import cluster_jobs, model_jobs
@@ -171,3 +174,13 @@ def test_sub_clusters_can_cover_every_product(spark, sf001):
     out = tempfile.mkdtemp(prefix="clusters-")
     rows = cluster_jobs.two_level_clusters(tables.product_vectors(spark, sf001), out, assign_all=True).collect()
     assert all(r.sub_cluster is not None and 0 <= r.sub_cluster < 8 for r in rows)
+
+
+def test_threads_ship_the_package_once(spark, monkeypatch):
+    archive, added = workspace._package_archive(), []
+    monkeypatch.setattr(workspace, "_SHIPPED", set())
+    monkeypatch.setattr(workspace, "_package_archive", lambda: (time.sleep(0.5), archive)[1])
+    monkeypatch.setattr(type(spark.sparkContext), "addPyFile", lambda _, path: added.append(path))
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(workspace.ship_package, [spark] * 4))
+    assert len(added) == 1
