@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfwise.operators.joint_kmeans import Centres, blocks, cluster_sums, fit_all
+from shelfwise.operators.joint_kmeans import Models, Reach, arrange, cluster_sums, fit_all, groups, landmarks
 from shelfwise.operators.topk import _as_matrix
 from shelfwise.workspace import ship_package
 
@@ -182,32 +182,40 @@ _SUM_SCHEMA = T.StructType(
 )
 
 
-def silhouettes_of_models(points: DataFrame, centre_sets: list[np.ndarray], *, vec: str = "vector") -> list[float]:
+def silhouettes_of_models(points: DataFrame, centre_sets: list[np.ndarray], *, vec: str = "vector", marks: np.ndarray | None = None) -> list[float]:
     """Mean silhouette (squared Euclidean) of the nearest-centre assignment of
     every model in ``centre_sets``, in two passes over the points whatever
     the number of models: one for per-cluster sums, one for the scores. The
-    centre sets are bounded by the models' k, not by the data."""
+    centre sets are bounded by the models' k, not by the data. ``marks`` are the
+    landmarks by which the points were arranged, if they were."""
     spark = points.sparkSession
     ship_package(spark)
     total_cells = sum(c.size for c in centre_sets)
     if total_cells > MAX_CENTRE_CELLS:
         raise ValueError("centre sets exceed the shipping bound")
-    dim = centre_sets[0].shape[1]
+    marks = np.zeros((1, centre_sets[0].shape[1])) if marks is None else marks
     shared = spark.sparkContext.broadcast(centre_sets)
     pts = points.select(F.col(vec).cast("array<double>").alias("v"))
-    per_model = cluster_sums(pts, centre_sets)
+    per_model = cluster_sums(pts, centre_sets, marks)
     shared_stats = spark.sparkContext.broadcast(per_model)
 
     def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        models = [Centres(c) for c in shared.value]
-        stats_by_model = shared_stats.value
-        for x, short, lengths, _ in blocks(batches, dim):
+        models = Models(shared.value)
+        nearest = Reach(marks, shared.value)
+        # The mean squared distance from a cluster is that from its mean plus its variance.
+        means = [s / np.maximum(n, 1)[:, None] for n, _, s in shared_stats.value]
+        spreads = [
+            np.where(n > 0, q / np.maximum(n, 1) - np.einsum("ij,ij->i", mean, mean), np.inf)
+            for (n, q, _), mean in zip(shared_stats.value, means)
+        ]
+        second = Reach(marks, means, 2, spreads)
+        for x, short, lengths, away in groups(batches, marks):
             xx = lengths**2
             rows = np.arange(x.shape[0])
             totals, counts = [], []
-            for m, centres in enumerate(models):
-                n, q, s = stats_by_model[m]
-                own = centres.nearest(x, short, lengths)
+            near = nearest.within(away) | second.within(away)
+            for stats, (among, own) in zip(shared_stats.value, models.nearest(x, short, lengths, near)):
+                n, q, s = (v[among] for v in stats)
                 total = n[None, :] * xx[:, None] - 2.0 * (x @ s.T) + q[None, :]
                 n_own = n[own]
                 a = np.maximum(np.where(n_own > 1, total[rows, own] / np.maximum(n_own - 1, 1), 0.0), 0.0)
@@ -221,7 +229,7 @@ def silhouettes_of_models(points: DataFrame, centre_sets: list[np.ndarray], *, v
                 counts.append(x.shape[0])
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array(np.arange(len(models), dtype=np.int32)),
+                    pa.array(np.arange(len(shared.value), dtype=np.int32)),
                     pa.array(totals),
                     pa.array(np.array(counts, dtype=np.int64)),
                 ],
@@ -248,8 +256,9 @@ def sweep(
 ) -> list[tuple[int, float]]:
     """(k, silhouette of the fitted model's nearest-centre assignment) for every k.
 
-    The vectors are dealt evenly and persisted once; every pass over them serves
-    all models, both while they are fitted and when they are scored.
+    The vectors are dealt evenly, those that lie together side by side, and
+    persisted; every pass over them serves all models, both while they are fitted
+    and when they are scored.
     """
     if not ks:
         return []
@@ -258,7 +267,13 @@ def sweep(
     dealt = points.select(F.col(vec).cast("array<double>").alias("v")).repartition(spark.sparkContext.defaultParallelism)
     cached = dealt.sortWithinPartitions(F.xxhash64("v")).persist()
     try:
-        return list(zip(ks, silhouettes_of_models(cached, fit_all(cached, ks, max_iter, seed), vec="v")))
+        marks = landmarks(cached, seed)
+        arranged = arrange(cached, marks).persist()
+        try:
+            fitted = fit_all(arranged, ks, max_iter, seed, marks)
+            return list(zip(ks, silhouettes_of_models(arranged, fitted, vec="v", marks=marks)))
+        finally:
+            arranged.unpersist()
     finally:
         cached.unpersist()
 

@@ -8,10 +8,12 @@ from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from shelfwise import workspace
 from shelfwise.operators import clustering as K
+from shelfwise.operators import joint_kmeans as J
 from shelfwise.operators import models as ML
 from shelfwise.plans import cluster_jobs, model_jobs
 from shelfwise.sources import tables
@@ -156,6 +158,42 @@ def test_sweep_recovers_planted_clusters(spark):
     assert max(scores, key=scores.get) == 3
 
 
+def test_points_are_compared_with_centres_near_them_only():
+    # Made-up points: twelve groups far apart, with centres of three models among them.
+    rng = np.random.default_rng(7)
+    groups = 1000 + 30 * rng.normal(size=(12, 8))
+    x = np.repeat(groups, 50, axis=0) + rng.normal(size=(600, 8))
+    models = [x[rng.choice(600, k, replace=False)] + 0.1 for k in (3, 40, 90)]
+    batch = pa.record_batch([pa.array(x.tolist())], names=["v"])
+    reach, ready, looked_at, seen = J.Reach(groups, models), J.Models(models), 0, 0
+    for part, short, lengths, away in J.groups([batch], groups):
+        for centres, (among, own) in zip(models, ready.nearest(part, short, lengths, reach.within(away))):
+            exact = ((part[:, None] - centres) ** 2).sum(axis=2)
+            assert (among[own] == exact.argmin(axis=1)).all()
+            looked_at += len(part) * len(among)
+        seen += len(part)
+    assert seen == 600 and looked_at < 600 * 133 / 4
+
+
+def test_scores_of_a_sweep_are_exact_silhouettes(spark):
+    # Made-up points in eight groups, one of them a single point, and some repeated.
+    rng = np.random.default_rng(8)
+    x = np.repeat(20 * rng.normal(size=(8, 5)), [1, 20, 20, 20, 20, 20, 20, 20], axis=0) + rng.normal(size=(141, 5))
+    x = np.concatenate([x, x[:30]])
+    points = spark.createDataFrame([(v.tolist(),) for v in x], "v array<double>").repartition(3)
+    marks = J.landmarks(points, 3)
+    models = J.fit_all(J.arrange(points, marks), [2, 8, 30], 5, 3, marks)
+    square = ((x[:, None] - x) ** 2).sum(axis=2)
+    for centres, score in zip(models, K.silhouettes_of_models(points, models, vec="v", marks=marks)):
+        own = ((x[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
+        want = []
+        for i, c in enumerate(own):
+            others = min(square[i, own == o].mean() for o in set(own) - {c})
+            a = square[i, own == c].sum() / max((own == c).sum() - 1, 1)
+            want.append((others - a) / max(others, a) if (own == c).sum() > 1 else 0.0)
+        assert abs(score - np.mean(want)) < 1e-9
+
+
 def test_jobs_of_a_sweep_do_not_follow_the_number_of_counts(spark):
     rng = np.random.default_rng(2)
     points = spark.createDataFrame([(rng.normal(size=3).tolist(),) for _ in range(400)], "vector array<double>")
